@@ -65,6 +65,16 @@ def _agg_in(agg: RunningAgg, col: Column | None = None) -> Column:
     raise ValueError(f"unknown running aggregate kind {agg.kind!r}")
 
 
+def _block_total(agg: RunningAgg, running: Column, order: Column) -> Column:
+    if agg.kind == "count":
+        return F.max(running)
+    if agg.kind == "sum":
+        return F.max_by(running, order)
+    if agg.kind == "max":
+        return F.max(running)
+    return F.min(running)
+
+
 def running_aggregates(
     df: DataFrame,
     keys: list[str],
@@ -75,43 +85,47 @@ def running_aggregates(
 ) -> DataFrame:
     """Add each row's running aggregates over its key's rows up to and including it.
 
-    ``order`` must be unique within a key. Blocks come from ``block_of`` if
-    given (it must not decrease along ``order``), else from
-    ``floor(order / block_size)``.
+    ``order`` must be unique within a key (a struct of columns works). Blocks
+    come from ``block_of`` if given (it must not decrease along ``order``),
+    else from ``floor(order / block_size)``.
+
+    The rows are shuffled once, by (key, block): the within-block window, the
+    per-block totals and the final join all run on that partitioning (Spark
+    reuses the exchange), and only the small per-block totals move again.
     """
     blk = block_of if block_of is not None else _block(F.col(order), block_size)
     rows = df.withColumn("_blk", blk)
 
-    per_block = rows.groupBy(*keys, "_blk").agg(
-        *[_agg_in(a).alias(f"_b_{a.name}") for a in aggs]
+    within = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1
+    windowed = rows.select("*", *[_agg_in(a).over(within).alias(f"_r_{a.name}") for a in aggs])
+
+    # Block totals are read off the running values of each block's last row,
+    # so they come from the already partitioned, windowed rows.
+    per_block = windowed.groupBy(*keys, "_blk").agg(
+        *[_block_total(a, F.col(f"_r_{a.name}"), F.col(order)).alias(f"_b_{a.name}") for a in aggs]
     )
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
         *keys,
         "_blk",
         *[_agg_in(a, F.col(f"_b_{a.name}")).over(before).alias(f"_o_{a.name}") for a in aggs],
     )
 
-    within = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = rows.join(offsets, on=[*keys, "_blk"], how="inner")
-    out = running
+    out = windowed.join(offsets, on=[*keys, "_blk"], how="inner")
     for a in aggs:
-        cur = _agg_in(a).over(within)
-        off = F.col(f"_o_{a.name}")
-        if a.kind in ("count", "sum"):
-            value = F.coalesce(off, F.lit(0)) + cur if a.kind == "count" else (
-                F.when(off.isNull(), cur).when(cur.isNull(), off).otherwise(off + cur)
-            )
+        cur, off = F.col(f"_r_{a.name}"), F.col(f"_o_{a.name}")
+        if a.kind == "count":
+            value = F.coalesce(off, F.lit(0)) + cur
+        elif a.kind == "sum":
+            value = F.when(off.isNull(), cur).when(cur.isNull(), off).otherwise(off + cur)
         elif a.kind == "max":
             value = F.greatest(off, cur)
         else:
             value = F.least(off, cur)
         out = out.withColumn(a.name, value)
-    return out.drop("_blk", *[f"_o_{a.name}" for a in aggs])
+    return out.drop("_blk", *[f"_o_{a.name}" for a in aggs], *[f"_r_{a.name}" for a in aggs])
 
 
 def previous_value(
@@ -128,27 +142,30 @@ def previous_value(
 
     ``prev_name`` is null for a key's first row (and when the predecessor's
     value is null). With ``has_prev_name`` a boolean column tells the two
-    apart. ``order`` must be unique within a key.
+    apart. ``order`` must be unique within a key (a struct of columns works).
+    Key columns must not be null.
     """
     blk = block_of if block_of is not None else _block(F.col(order), block_size)
     rows = df.withColumn("_blk", blk)
 
-    last_in_block = rows.groupBy(*keys, "_blk").agg(
-        F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_last")
+    within = Window.partitionBy(*keys, "_blk").orderBy(order)
+    windowed = rows.select(
+        "*",
+        F.row_number().over(within).alias("_rn"),
+        F.lag(value).over(within).alias("_lag"),
     )
-    by_block = Window.partitionBy(*keys).orderBy("_blk")
-    carried = last_in_block.select(
-        *keys,
-        "_blk",
-        F.lag("_last").over(by_block).alias("_carry"),
+
+    last_in_block = windowed.groupBy(*keys, "_blk").agg(
+        F.max_by(F.struct(F.col(value).alias("v")), F.col("_rn")).alias("_last")
     )
+    by_block = Window.partitionBy(*keys).orderBy("_blk")
+    carried = last_in_block.select(*keys, "_blk", F.lag("_last").over(by_block).alias("_carry"))
 
-    within = Window.partitionBy(*keys, "_blk").orderBy(order)
-    joined = rows.join(carried, on=[*keys, "_blk"], how="inner")
-    first_in_block = F.row_number().over(within) == 1
-    prev = F.when(first_in_block, F.col("_carry.v")).otherwise(F.lag(value).over(within))
-    has_prev = F.when(first_in_block, F.col("_carry").isNotNull()).otherwise(F.lit(True))
+    joined = windowed.join(carried, on=[*keys, "_blk"], how="inner")
+    first = F.col("_rn") == 1
+    prev = F.when(first, F.col("_carry.v")).otherwise(F.col("_lag"))
+    has_prev = F.when(first, F.col("_carry").isNotNull()).otherwise(F.lit(True))
     out = joined.withColumn(prev_name, prev)
     if has_prev_name:
         out = out.withColumn(has_prev_name, has_prev)
-    return out.drop("_blk", "_carry")
+    return out.drop("_blk", "_carry", "_rn", "_lag")

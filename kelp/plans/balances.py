@@ -30,6 +30,7 @@ from kelp.functions.transactions import decode_transaction_values
 from kelp.operators.ordered import count_rows, max_of, previous_value, running_aggregates, sum_of
 from kelp.operators.records import drop_redeliveries
 from kelp.sources.logs import read_log
+from kelp.sources.outputs import materialize
 
 TRANSACTIONS_TABLE = "bank_transactions"
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -143,7 +144,7 @@ def running_balance_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     accepted transactions with ``seq`` at or below this one. Each key's last
     row equals its full balance. Hot accounts are split into ``seq`` blocks.
     """
-    accepted = accepted_transactions(spark, source_dir)
+    accepted = materialize(accepted_transactions(spark, source_dir))
     running = running_aggregates(
         accepted,
         ["key"],
@@ -207,7 +208,7 @@ def account_sessions(spark: SparkSession, source_dir: str, gap_ms: int = SESSION
     spread over many tasks; the final per-session aggregate combines
     map-side.
     """
-    accepted = accepted_transactions(spark, source_dir)
+    accepted = materialize(accepted_transactions(spark, source_dir))
     rows = accepted.select(
         "key", "seq", "amount",
         F.floor(F.unix_micros("time") / F.lit(1000)).cast("bigint").alias("t"),

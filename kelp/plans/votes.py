@@ -29,7 +29,7 @@ from kelp.operators.ordered import count_rows, previous_value, running_aggregate
 from kelp.operators.records import drop_reread_records
 from kelp.plans.duckdb_text import duck_lower as _duck_lower
 from kelp.sources.logs import read_log
-from kelp.sources.outputs import fresh_dir
+from kelp.sources.outputs import fresh_dir, materialize
 
 VOTES_TABLE = "colour_votes"
 CHANGELOG_TABLE = "preference_changelog"
@@ -137,7 +137,7 @@ def current_preference_updates(spark: SparkSession, source_dir: str) -> DataFram
     (``running_aggregates``), which with three colours must not run as one
     window per colour.
     """
-    kept = kept_votes(read_votes(spark, source_dir))
+    kept = materialize(kept_votes(read_votes(spark, source_dir)))
     with_old = previous_value(kept, ["user"], "seq", "colour", "old")
     steps = with_old.select(
         "seq",

@@ -67,13 +67,28 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a log table from its start with its fixed schema.
 
     The schema is given rather than inferred, so a schema drift in the files
-    fails loudly instead of silently changing types.
+    fails loudly instead of silently changing types. Filters and column
+    selections applied later still reach the parquet scan.
     """
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    return spread(reader.parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A log stored as a few large row groups is read by as many tasks as it
+    has row groups, so per-row work before the first shuffle (JSON decoding,
+    parsing) would run on a few cores. Such a scan is redistributed
+    round-robin; a scan with enough splits (any large log) is left alone.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_log_stream(

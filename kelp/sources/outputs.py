@@ -51,6 +51,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    For an intermediate result that later steps read more than once (for
+    example decoded transactions feeding both a window and an aggregate): it
+    is written to the session's checkpoint folder, which survives the loss of
+    an executor, and read back from there.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

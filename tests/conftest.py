@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     checkpoints = tempfile.mkdtemp(prefix="kelp-test-checkpoints-")
     session = (
         SparkSession.builder.master("local[*]")
@@ -28,8 +31,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", checkpoints)
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -51,3 +52,18 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def tables(spark, tmp_path):
+    """Write small log tables into a fresh folder laid out like the real ones."""
+    from kelp.sources.logs import SCHEMAS
+
+    def write(**named_rows) -> str:
+        for name, rows in named_rows.items():
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(
+                str(tmp_path / f"{name}.parquet")
+            )
+        return str(tmp_path)
+
+    return write

@@ -58,3 +58,11 @@ def assert_same_rows(actual, expected, label: str = "") -> None:
         raise AssertionError(
             f"{label}: {len(a)} rows vs {len(e)} expected; missing {missing!r}; unexpected {extra!r}"
         )
+
+
+def log_rows(values, key=None, start=None, partition=0):
+    """Envelope rows ``(seq, log_partition, key, value, ts)`` for plain values."""
+    import datetime as _dt
+
+    base = start or _dt.datetime(2026, 3, 1)
+    return [(i, partition, key, v, base + _dt.timedelta(minutes=i)) for i, v in enumerate(values)]
