@@ -30,7 +30,7 @@ from kelp.functions.transactions import decode_transaction_values
 from kelp.operators.ordered import count_rows, max_of, previous_value, running_aggregates, sum_of
 from kelp.operators.records import drop_redeliveries
 from kelp.sources.logs import read_log
-from kelp.sources.outputs import materialize
+from kelp.sources.outputs import append_log, materialize, write_table
 
 TRANSACTIONS_TABLE = "bank_transactions"
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -227,6 +227,22 @@ def account_sessions(spark: SparkSession, source_dir: str, gap_ms: int = SESSION
     ).drop("session")
 
 
+def run_account_balance(spark: SparkSession, source_dir: str, out_path: str, quarantine_path: str) -> None:
+    """Write balances as keyed JSON records, and the quarantine of unusable records."""
+    write_table(balance_json_records(spark, source_dir), out_path)
+    write_table(rejected_transactions(spark, source_dir), quarantine_path)
+
+
+def run_write_events(spark: SparkSession, source_dir: str, out_path: str, quarantine_path: str) -> None:
+    """Append the cleaned, typed transaction log to ``out_path``.
+
+    Re-running over the same input adds nothing: records whose ``seq`` is
+    already in the output are skipped. Rejects go to the quarantine.
+    """
+    append_log(write_events(spark, source_dir), out_path, ["seq"])
+    append_log(rejected_transactions(spark, source_dir), quarantine_path, ["seq"])
+
+
 # Reference SQL (DuckDB) for the balance jobs. The decoding rules as SQL:
 # well-formed JSON object, members matched exactly, amount coerced, time an
 # ISO-8601 instant with Z or an offset, floored to milliseconds.

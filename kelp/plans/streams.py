@@ -28,11 +28,22 @@ def _work(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def run_word_count_stream(
-    spark: SparkSession, source_dir: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    quarantine: str | None = None,
 ) -> None:
-    """Word counts over the text log; publishes changed words per batch."""
+    """Word counts over the text log; publishes changed words per batch.
+
+    With ``quarantine``, null-valued lines are appended there by a second
+    query with its own checkpoint (``<checkpoint>-quarantine``).
+    """
     stream = read_log_stream(spark, source_dir, "text_lines", max_files_per_trigger)
     jobs.run_to_end(jobs.word_counts(stream), sink, checkpoint, "update")
+    if quarantine:
+        jobs.run_quarantine(jobs.line_rejects(stream), quarantine, checkpoint + "-quarantine")
 
 
 def published_word_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -50,10 +61,18 @@ def word_count_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_vote_count_stream(
-    spark: SparkSession, source_dir: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    quarantine: str | None = None,
 ) -> None:
+    """Vote tally over the vote log; with ``quarantine``, rejects go there."""
     stream = read_log_stream(spark, source_dir, "colour_votes", max_files_per_trigger)
     jobs.run_to_end(jobs.vote_counts(stream), sink, checkpoint, "update")
+    if quarantine:
+        jobs.run_quarantine(jobs.vote_rejects(stream), quarantine, checkpoint + "-quarantine")
 
 
 def vote_count_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,10 +128,16 @@ def run_balance_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     after_write: Callable[[int], None] | None = None,
+    quarantine: str | None = None,
 ) -> None:
-    """Balances over the transaction log, published exactly once per batch."""
+    """Balances over the transaction log, published exactly once per batch.
+
+    With ``quarantine``, rejected records are appended there.
+    """
     stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger)
     jobs.run_to_end(jobs.balances(stream), sink, checkpoint, "update", after_write=after_write)
+    if quarantine:
+        jobs.run_quarantine(jobs.transaction_rejects(stream), quarantine, checkpoint + "-quarantine")
 
 
 def published_balances(spark: SparkSession, sink: str) -> DataFrame:

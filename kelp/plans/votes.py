@@ -29,7 +29,7 @@ from kelp.operators.ordered import count_rows, previous_value, running_aggregate
 from kelp.operators.records import drop_reread_records
 from kelp.plans.duckdb_text import duck_lower as _duck_lower
 from kelp.sources.logs import read_log
-from kelp.sources.outputs import fresh_dir, materialize
+from kelp.sources.outputs import fresh_dir, materialize, write_table
 
 VOTES_TABLE = "colour_votes"
 CHANGELOG_TABLE = "preference_changelog"
@@ -236,6 +236,25 @@ def votes_join_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select("seq", "user", "colour", "stored")
 
 
+def run_vote_count(spark: SparkSession, source_dir: str, out_path: str, quarantine_path: str) -> None:
+    """Write the vote tally and the quarantine of votes without a colour field."""
+    raw = read_votes(spark, source_dir)
+    write_table(accepted_votes(raw).groupBy("colour").agg(F.count(F.lit(1)).alias("count")), out_path)
+    write_table(vote_rejects(raw, comma_filter=False), quarantine_path)
+
+
+def run_current_preference_count(
+    spark: SparkSession, source_dir: str, out_path: str, quarantine_path: str, staged_path: str | None = None
+) -> None:
+    """Stage cleaned votes keyed by user, count users per current colour from
+    the staged log, and write the quarantine of votes without a colour."""
+    path = staged_path or fresh_dir(spark, "staged-votes")
+    stage_votes(spark, source_dir, path)
+    staged = spark.read.parquet(path).select("seq", F.col("key").alias("user"), F.col("value").alias("colour"))
+    write_table(users_per_colour(staged), out_path)
+    write_table(rejected_votes(spark, source_dir), quarantine_path)
+
+
 # Reference SQL (DuckDB). Vote fields: trailing commas removed, then the first
 # and second comma fields, lower-cased (with the same two patches of DuckDB's
 # lower() as the word counts).

@@ -23,6 +23,7 @@ from kelp.operators.ordered import running_aggregates, sum_of
 from kelp.operators.records import drop_reread_records, flag_records
 from kelp.plans.duckdb_text import duck_tokens as _duck_tokens, duck_upper as _duck_upper
 from kelp.sources.logs import read_log
+from kelp.sources.outputs import append_log, write_table
 
 TEXT_TABLE = "text_lines"
 
@@ -155,6 +156,18 @@ def flag_messages(spark: SparkSession, source_dir: str, marker: str = "important
     return flag_records(lines, marker).select("seq", "key", "value")
 
 
+def run_word_count(spark: SparkSession, source_dir: str, out_path: str, quarantine_path: str) -> None:
+    """Write the word counts and the quarantine of null-valued lines."""
+    lines = read_lines(spark, source_dir)
+    write_table(count_words(lines), out_path)
+    write_table(line_rejects(lines), quarantine_path)
+
+
+def run_flag_messages(spark: SparkSession, source_dir: str, out_path: str, marker: str = "important") -> None:
+    """Append flagged records to an output log; records already there are skipped."""
+    append_log(flag_messages(spark, source_dir, marker), out_path, ["seq"])
+
+
 # Reference SQL (DuckDB) for the word counts.
 WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count

@@ -92,6 +92,36 @@ def balances(stream: DataFrame) -> DataFrame:
     )
 
 
+def line_rejects(stream: DataFrame) -> DataFrame:
+    """Quarantine rows of a text stream: null values."""
+    lines = stream.select("seq", "value").dropDuplicates(["seq"])
+    return lines.where(F.col("value").isNull()).select("seq", F.lit("null_value").alias("reason"))
+
+
+def vote_rejects(stream: DataFrame) -> DataFrame:
+    """Quarantine rows of a vote stream: null values, or no colour field."""
+    from kelp.plans.votes import vote_rejects as rejects
+
+    return rejects(stream.select("seq", "value").dropDuplicates(["seq"]), comma_filter=False)
+
+
+def transaction_rejects(stream: DataFrame) -> DataFrame:
+    """Quarantine rows of a transaction stream, with the first failing rule."""
+    return decode_transactions(stream).where(F.col("reason").isNotNull()).select("seq", "reason")
+
+
+def run_quarantine(rejects: DataFrame, path: str, checkpoint: str) -> None:
+    """Append a stream's rejects to a parquet quarantine (exactly once) and stop."""
+    query = (
+        rejects.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(path)
+    )
+    query.awaitTermination()
+
+
 def publish(
     result: DataFrame,
     sink: str,

@@ -125,3 +125,13 @@ def test_redelivery_dedup_keeps_one_copy_per_send(spark, sf_small):
     assert got.groupBy("producer_id", "producer_seq").count().where("count > 1").count() == 0
     sends = read_log(spark, sf_small, "bank_transactions").select("producer_id", "producer_seq").distinct()
     assert got.count() <= sends.count()
+
+
+def test_stream_quarantine_collects_null_lines(spark, odd_dir, work):
+    sink, ckpt, quarantine = work("sink", "ckpt", "quarantine")
+    streams.run_word_count_stream(spark, odd_dir, sink, ckpt, quarantine=quarantine)
+    got = sorted(r.seq for r in spark.read.parquet(quarantine).collect())
+    expected = sorted(
+        r.seq for r in words.line_rejects(words.read_lines(spark, odd_dir)).collect()
+    )
+    assert got == expected and got
