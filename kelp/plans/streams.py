@@ -16,7 +16,12 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from pyspark.sql import functions as F
+
+from kelp.functions.votes import ALLOWED_COLOURS
+from kelp.plans.votes import accepted_votes
 from kelp.sources.logs import read_log_stream
 from kelp.sources.outputs import fresh_dir
 from kelp.streaming import jobs
@@ -181,3 +186,52 @@ def redelivery_dedup_within_watermark(spark: SparkSession, source_dir: str) -> D
     return spark.read.schema(
         "seq long, key string, value string, ts timestamp, producer_id long, producer_seq long"
     ).parquet(out)
+
+
+STAGED_SCHEMA = "seq long, key string, value string, ts timestamp"
+
+
+def run_stage_through_stream(
+    spark: SparkSession,
+    source_dir: str,
+    staged: str,
+    table_sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Stage cleaned votes keyed by user, then maintain the user table from the staged log.
+
+    Two queries, each with its own progress under ``checkpoint``: the first
+    appends kept votes (with their original ``seq``) to the staged log, the
+    second reads the staged log as a stream and publishes each changed
+    user's latest vote.
+    """
+    votes = read_log_stream(spark, source_dir, "colour_votes", max_files_per_trigger)
+    kept = accepted_votes(votes.select("seq", "value", "ts").dropDuplicates(["seq"]), keep=("seq", "ts"))
+    kept = kept.where(F.col("colour").isin(list(ALLOWED_COLOURS)))
+    stage = (
+        kept.select("seq", F.col("user").alias("key"), F.col("colour").alias("value"), "ts")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", os.path.join(checkpoint, "stage"))
+        .trigger(availableNow=True)
+        .start(staged)
+    )
+    stage.awaitTermination()
+    staged_stream = spark.readStream.schema(STAGED_SCHEMA).parquet(staged)
+    table = staged_stream.groupBy(F.col("key").alias("user")).agg(
+        F.max(F.struct("seq", F.col("value").alias("colour"))).alias("latest")
+    ).select("user", F.col("latest.colour").alias("colour"), F.col("latest.seq").alias("seq"))
+    jobs.run_to_end(table, table_sink, os.path.join(checkpoint, "table"), "update")
+
+
+def published_user_table(spark: SparkSession, table_sink: str) -> DataFrame:
+    """The user table as published: each user's latest staged vote."""
+    schema = T.StructType(
+        [
+            T.StructField("user", T.StringType()),
+            T.StructField("colour", T.StringType()),
+            T.StructField("seq", T.LongType()),
+        ]
+    )
+    return jobs.read_updated(spark, table_sink, ["user"], schema)

@@ -171,11 +171,11 @@ def fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both branches of one cleaned vote stream: ``branch, colour, count``.
 
     Branch ``votes`` counts every accepted vote per colour; branch ``users``
-    counts users per current allowed colour. The branches share the scan
-    and the de-duplication exchange (Spark reuses it), so the input is read
-    and cleaned once. ``run_fan_out`` writes each branch to its own output.
+    counts users per current allowed colour. The input is read and cleaned
+    once into a checkpointed table that both branches aggregate.
+    ``run_fan_out`` writes each branch to its own output.
     """
-    cleaned = accepted_votes(read_votes(spark, source_dir))
+    cleaned = materialize(accepted_votes(read_votes(spark, source_dir)))
     votes = cleaned.groupBy("colour").agg(F.count(F.lit(1)).alias("count"))
     users = users_per_colour(cleaned.where(F.col("colour").isin(list(ALLOWED_COLOURS))))
     return votes.select(F.lit("votes").alias("branch"), "colour", "count").unionByName(

@@ -30,20 +30,21 @@ COMPLETE_MARKER = "_COMPLETE"
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run) is a fresh folder under the system temp folder taken
-    and recorded in the session, so later calls agree.
+    Uses the cluster's checkpoint folder: the SparkContext's, else the
+    session's ``spark.checkpoint.dir`` (which then becomes the SparkContext's
+    too, so ``DataFrame.checkpoint`` can use it). Only when neither is set (a
+    local run) is a fresh folder under the system temp folder taken.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    local = tempfile.mkdtemp(prefix="kelp-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="kelp-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    sc.setCheckpointDir(configured)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

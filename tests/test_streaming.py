@@ -135,3 +135,11 @@ def test_stream_quarantine_collects_null_lines(spark, odd_dir, work):
         r.seq for r in words.line_rejects(words.read_lines(spark, odd_dir)).collect()
     )
     assert got == expected and got
+
+
+def test_stage_through_stream_equals_batch(spark, odd_dir, work):
+    src, staged, sink, ckpt = work("src", "staged", "sink", "ckpt")
+    stage(spark, odd_dir, "colour_votes", src, [0.5])
+    streams.run_stage_through_stream(spark, src, staged, sink, ckpt, max_files_per_trigger=1)
+    got = streams.published_user_table(spark, sink)
+    assert_same_rows(spark_rows(got), spark_rows(votes.stage_through(spark, odd_dir)), "stage through")
