@@ -25,6 +25,7 @@ from kelp.plans.votes import accepted_votes
 from kelp.sources.logs import read_log_stream
 from kelp.sources.outputs import fresh_dir
 from kelp.streaming import jobs
+from kelp.streaming.state import users_per_colour_stream
 
 
 def _work(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -235,3 +236,44 @@ def published_user_table(spark: SparkSession, table_sink: str) -> DataFrame:
         ]
     )
     return jobs.read_updated(spark, table_sink, ["user"], schema)
+
+
+CLEANED_VOTES_SCHEMA = "seq long, user string, colour string"
+
+
+def run_fan_out_stream(
+    spark: SparkSession,
+    source_dir: str,
+    cleaned: str,
+    votes_sink: str,
+    users_sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Clean the vote stream once, then feed two results from the cleaned log.
+
+    The cleaning query appends accepted votes to ``cleaned``; the ``votes``
+    branch counts every vote per colour and the ``users`` branch keeps users
+    per current allowed colour, each reading ``cleaned`` as a stream and
+    publishing to its own sink with its own checkpoint.
+    """
+    votes = read_log_stream(spark, source_dir, "colour_votes", max_files_per_trigger)
+    clean = (
+        accepted_votes(votes.select("seq", "value").dropDuplicates(["seq"]))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", os.path.join(checkpoint, "clean"))
+        .trigger(availableNow=True)
+        .start(cleaned)
+    )
+    clean.awaitTermination()
+    tally = spark.readStream.schema(CLEANED_VOTES_SCHEMA).parquet(cleaned)
+    jobs.run_to_end(
+        tally.groupBy("colour").agg(F.count(F.lit(1)).alias("count")),
+        votes_sink,
+        os.path.join(checkpoint, "votes"),
+        "update",
+    )
+    users = spark.readStream.schema(CLEANED_VOTES_SCHEMA).parquet(cleaned)
+    kept = users.where(F.col("colour").isin(list(ALLOWED_COLOURS)))
+    jobs.run_to_end(users_per_colour_stream(kept), users_sink, os.path.join(checkpoint, "users"), "update")

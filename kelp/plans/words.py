@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.functions.text import lower_text, space_tokens
-from kelp.operators.ordered import running_aggregates, sum_of
+from kelp.operators.aggregates import totals_per_flush
 from kelp.operators.records import drop_reread_records, flag_records
 from kelp.plans.duckdb_text import duck_tokens as _duck_tokens, duck_upper as _duck_upper
 from kelp.sources.logs import read_log
@@ -130,21 +130,14 @@ def coalesced_updates(spark: SparkSession, source_dir: str, width: int = 100_000
     records with ``seq`` below ``(n + 1) * width``. Each word's last row
     equals its word-count total.
 
-    Per-flush counts combine map-side; the running total per word is the
-    hot-key-safe ``running_aggregates`` over one row per (word, flush).
+    Per-flush counts combine map-side; the running total per word runs over
+    one row per (word, flush) (``kelp.operators.aggregates.totals_per_flush``).
     """
     lines = read_lines(spark, source_dir)
-    flush = F.floor(F.col("seq") / F.lit(width)).cast("bigint")
-    per_flush = (
-        lines.where(F.col("value").isNotNull())
-        .select(flush.alias("flush"), F.explode(space_tokens(lower_text(F.col("value")))).alias("word"))
-        .groupBy("flush", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    running = running_aggregates(
-        per_flush, ["word"], "flush", [sum_of("n", "count")], block_size=1024
+    tokens = lines.where(F.col("value").isNotNull()).select(
+        "seq", F.explode(space_tokens(lower_text(F.col("value")))).alias("word")
     )
-    return running.select("flush", "word", F.col("count").cast("bigint").alias("count"))
+    return totals_per_flush(tokens, "word", "seq", width)
 
 
 def flag_messages(spark: SparkSession, source_dir: str, marker: str = "important") -> DataFrame:

@@ -143,3 +143,14 @@ def test_stage_through_stream_equals_batch(spark, odd_dir, work):
     streams.run_stage_through_stream(spark, src, staged, sink, ckpt, max_files_per_trigger=1)
     got = streams.published_user_table(spark, sink)
     assert_same_rows(spark_rows(got), spark_rows(votes.stage_through(spark, odd_dir)), "stage through")
+
+
+def test_fan_out_stream_equals_batch(spark, odd_dir, work):
+    from kelp.streaming import jobs
+
+    src, cleaned, vsink, usink, ckpt = work("src", "cleaned", "vsink", "usink", "ckpt")
+    stage(spark, odd_dir, "colour_votes", src, [0.5])
+    streams.run_fan_out_stream(spark, src, cleaned, vsink, usink, ckpt, max_files_per_trigger=1)
+    got = [("votes", *r) for r in spark_rows(jobs.read_updated(spark, vsink, ["colour"], jobs.COLOUR_COUNT_SCHEMA))]
+    got += [("users", *r) for r in spark_rows(jobs.read_updated(spark, usink, ["colour"], jobs.COLOUR_COUNT_SCHEMA))]
+    assert_same_rows(got, spark_rows(votes.fan_out(spark, odd_dir)), "fan out")
