@@ -169,3 +169,57 @@ def previous_value(
     if has_prev_name:
         out = out.withColumn(has_prev_name, has_prev)
     return out.drop("_blk", "_carry", "_rn", "_lag")
+
+
+def session_numbers(
+    df: DataFrame,
+    keys: list[str],
+    time: str,
+    tiebreak: str,
+    gap: int,
+    block_of: Column,
+    name: str = "session",
+) -> DataFrame:
+    """Number each key's sessions: a new one starts where ``time`` jumps by more than ``gap``.
+
+    ``time`` is a number (for example epoch milliseconds); rows of a key are
+    taken in (``time``, ``tiebreak``) order and numbered 1, 2, ... per key.
+    ``block_of`` must not decrease along ``time`` (for example a day bucket).
+
+    One shuffle, by (key, block): a window finds starts inside each block;
+    one summary row per block (first and last time, starts inside) is enough
+    to decide whether a block's first row starts a session and how many
+    sessions came before, and is joined back.
+    """
+    rows = df.withColumn("_blk", block_of)
+    within = Window.partitionBy(*keys, "_blk").orderBy(time, tiebreak)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lagged = rows.select(
+        "*",
+        F.row_number().over(within).alias("_rn"),
+        F.lag(time).over(within).alias("_lag"),
+    )
+    starts = lagged.withColumn(
+        "_start", ((F.col("_rn") > 1) & (F.col(time) - F.col("_lag") > gap)).cast("long")
+    ).withColumn("_starts_so_far", F.sum("_start").over(upto))
+
+    blocks = starts.groupBy(*keys, "_blk").agg(
+        F.max(F.when(F.col("_rn") == 1, F.col(time))).alias("_first"),
+        F.max_by(F.col(time), F.col("_rn")).alias("_last"),
+        F.sum("_start").alias("_inner"),
+    )
+    by_block = Window.partitionBy(*keys).orderBy("_blk")
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    opening = blocks.withColumn("_prev_last", F.lag("_last").over(by_block)).withColumn(
+        "_opens", (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)).cast("long")
+    )
+    offsets = opening.select(
+        *keys,
+        "_blk",
+        "_opens",
+        F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(before), F.lit(0)).alias("_offset"),
+    )
+    numbered = starts.join(offsets, on=[*keys, "_blk"], how="inner").withColumn(
+        name, F.col("_offset") + F.col("_opens") + F.col("_starts_so_far")
+    )
+    return numbered.drop("_blk", "_rn", "_lag", "_start", "_starts_so_far", "_opens", "_offset")

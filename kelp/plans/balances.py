@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.functions.transactions import decode_transaction_values
-from kelp.operators.ordered import count_rows, max_of, previous_value, running_aggregates, sum_of
+from kelp.operators.ordered import count_rows, max_of, running_aggregates, session_numbers, sum_of
 from kelp.operators.records import drop_redeliveries
 from kelp.sources.logs import read_log
 from kelp.sources.outputs import append_log, materialize, write_table
@@ -202,23 +202,17 @@ def account_sessions(spark: SparkSession, source_dir: str, gap_ms: int = SESSION
     session_end, count, amount``; ``session_end`` is the last time plus the
     gap.
 
-    Session starts come from the predecessor's time (``previous_value``) and
-    session ids from a running count of starts (``running_aggregates``),
-    both split into day buckets of transaction time, so a busy account is
-    spread over many tasks; the final per-session aggregate combines
-    map-side.
+    Sessions are numbered by ``session_numbers`` in day buckets of
+    transaction time (one shuffle; a busy account is spread over many
+    tasks); the per-session aggregate then combines map-side.
     """
     accepted = materialize(accepted_transactions(spark, source_dir))
     rows = accepted.select(
         "key", "seq", "amount",
         F.floor(F.unix_micros("time") / F.lit(1000)).cast("bigint").alias("t"),
-    ).withColumn("_o", F.struct("t", "seq"))
-    day = F.floor(F.col("t") / F.lit(_DAY_MS)).cast("bigint")
-    with_prev = previous_value(rows, ["key"], "_o", "t", "prev_t", block_of=day)
-    starts = with_prev.withColumn(
-        "is_start", (F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap_ms)).cast("bigint")
     )
-    numbered = running_aggregates(starts, ["key"], "_o", [sum_of("is_start", "session")], block_of=day)
+    day = F.floor(F.col("t") / F.lit(_DAY_MS)).cast("bigint")
+    numbered = session_numbers(rows, ["key"], "t", "seq", gap_ms, day)
     return numbered.groupBy("key", "session").agg(
         F.timestamp_millis(F.min("t")).alias("session_start"),
         F.timestamp_millis(F.max("t") + gap_ms).alias("session_end"),

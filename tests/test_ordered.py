@@ -88,3 +88,23 @@ def test_blocks_do_not_change_results(spark, sf_mid):
     last = small.groupBy("key").agg(F.max("n").alias("n"))
     totals = balances.balances(accepted).select("key", F.col("count").alias("n"))
     assert last.exceptAll(totals).count() == 0
+
+
+def test_session_numbers_match_brute_force(spark):
+    from kelp.operators.ordered import session_numbers
+
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["hot", "hot", "hot", "x", "y"]), rnd.randrange(0, 5000)) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, key string, t long")
+    got = session_numbers(df, ["key"], "t", "seq", 40, F.floor(F.col("t") / 97).cast("long"))
+    actual = {r.seq: r.session for r in got.collect()}
+    expected = {}
+    for key in {k for _, k, _ in rows}:
+        ordered = sorted((t, s) for s, k, t in rows if k == key)
+        session, prev = 0, None
+        for t, s in ordered:
+            if prev is None or t - prev > 40:
+                session += 1
+            expected[s] = session
+            prev = t
+    assert actual == expected
