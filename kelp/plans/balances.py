@@ -44,12 +44,14 @@ def read_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decode_transactions(tx: DataFrame) -> DataFrame:
     """Typed view of non-skipped records: ``seq, key, producer_id,
-    producer_seq, amount, time, reason`` (reason null when usable)."""
+    producer_seq, amount, time, reason`` (reason null when usable), plus the
+    record's ``ts`` when the input has it."""
+    extra = [c for c in ("ts",) if c in tx.columns]
     kept = tx.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        "seq", "key", "producer_id", "producer_seq", "value"
+        "seq", "key", "producer_id", "producer_seq", "value", *extra
     )
     return decode_transaction_values(kept).select(
-        "seq", "key", "producer_id", "producer_seq", "amount", "time", "reason"
+        "seq", "key", "producer_id", "producer_seq", "amount", "time", "reason", *extra
     )
 
 
@@ -242,7 +244,7 @@ def run_write_events(spark: SparkSession, source_dir: str, out_path: str, quaran
 # ISO-8601 instant with Z or an offset, floored to milliseconds.
 _INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
-_DECODED = f"""
+DECODED_TRANSACTIONS_SQL = f"""
 SELECT seq, key, producer_id, producer_seq, value,
   CASE
     WHEN NOT json_valid(value) OR value = '' THEN 'bad_json'
@@ -269,7 +271,7 @@ SELECT seq, key,
     ELSE 0 END AS amount,
   CAST(floor(epoch_us(CAST(json_extract_string(value, '$."time"') AS TIMESTAMPTZ)) / 1000) AS BIGINT) AS time_ms
 FROM (SELECT *, row_number() OVER (PARTITION BY producer_id, producer_seq ORDER BY seq) AS copy
-      FROM ({_DECODED}) WHERE reason IS NULL)
+      FROM ({DECODED_TRANSACTIONS_SQL}) WHERE reason IS NULL)
 WHERE copy = 1
 """
 
@@ -283,7 +285,7 @@ WRITE_EVENTS_SQL = f"""
 SELECT seq, key, amount, make_timestamp(time_ms * 1000) AS time FROM ({_ACCEPTED})
 """
 
-REJECTED_TRANSACTIONS_SQL = f"SELECT seq, reason FROM ({_DECODED}) WHERE reason IS NOT NULL"
+REJECTED_TRANSACTIONS_SQL = f"SELECT seq, reason FROM ({DECODED_TRANSACTIONS_SQL}) WHERE reason IS NOT NULL"
 
 RUNNING_BALANCE_UPDATES_SQL = f"""
 SELECT seq, key, count(*) OVER w AS count, CAST(sum(amount) OVER w AS BIGINT) AS balance,

@@ -51,7 +51,7 @@ def kept_votes(votes: DataFrame, allowed=ALLOWED_COLOURS, trim: bool = False, ke
     return accepted_votes(votes, trim, keep).where(F.col("colour").isin(list(allowed)))
 
 
-def vote_rejects(votes: DataFrame, comma_filter: bool = True) -> DataFrame:
+def vote_rejects(votes: DataFrame, comma_filter: bool = True, keep=("seq",)) -> DataFrame:
     """Quarantine of votes that cannot be split into user and colour.
 
     ``null_value`` for a null value; ``no_colour`` when no comma remains once
@@ -62,7 +62,7 @@ def vote_rejects(votes: DataFrame, comma_filter: bool = True) -> DataFrame:
     f = vote_fields(F.col("value"))
     no_colour = (~f.has_colour) & (f.has_comma if comma_filter else F.lit(True))
     reason = F.when(f.is_null, F.lit("null_value")).when(no_colour, F.lit("no_colour"))
-    return votes.select("seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return votes.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def users_per_colour(kept: DataFrame, allowed=ALLOWED_COLOURS) -> DataFrame:

@@ -77,16 +77,19 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(reader.parquet(table_path(base_dir, name)))
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def spread(df: DataFrame, bytes_per_partition: int = 128 << 10) -> DataFrame:
+    """Spread a scan that yields fewer splits than its size warrants.
 
     A log stored as a few large row groups is read by as many tasks as it
     has row groups, so per-row work before the first shuffle (JSON decoding,
     parsing) would run on a few cores. Such a scan is redistributed
-    round-robin; a scan with enough splits (any large log) is left alone.
+    round-robin into one partition per ``bytes_per_partition`` of input, at
+    most the cluster's default parallelism. Scans that already have that many
+    splits (any large log) and small tables are left alone.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(df.sparkSession.sparkContext.defaultParallelism, size // bytes_per_partition)
+    if target > 1 and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
