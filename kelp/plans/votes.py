@@ -232,7 +232,7 @@ def votes_join_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     votes = accepted_votes(read_votes(spark, source_dir, ("seq", "value", "ts")), keep=("seq", "ts"))
     changelog = read_log(spark, source_dir, CHANGELOG_TABLE).select("seq", "key", "value", "ts")
-    joined = asof_join(votes, changelog, "user", "key", "ts", "ts", "seq", "value", "stored")
+    joined = asof_join(votes, changelog, "user", "key", "ts", "ts", "seq", "value", "stored", left_order="seq")
     return joined.select("seq", "user", "colour", "stored")
 
 

@@ -66,7 +66,10 @@ def test_asof_join_matches_brute_force(spark):
     ]
     ldf = spark.createDataFrame(left, "id long, user string, ts timestamp")
     rdf = spark.createDataFrame(right, "seq long, key string, value string, ts timestamp")
-    got = asof_join(ldf, rdf, "user", "key", "ts", "ts", "seq", "value", "stored", bucket_micros=3_600_000_000)
+    got = asof_join(
+        ldf, rdf, "user", "key", "ts", "ts", "seq", "value", "stored",
+        left_order="id", bucket_micros=3_600_000_000, block_size=7,
+    )
     actual = {r.id: r.stored for r in got.collect()}
     expected = {}
     for i, user, ts in left:
