@@ -195,7 +195,9 @@ def hourly_account_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def account_sessions(spark: SparkSession, source_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def account_sessions(
+    spark: SparkSession, source_dir: str, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = 60_000
+) -> DataFrame:
     """Activity sessions per account.
 
     Each account's transaction times (ms) are sorted; a session starts where
@@ -204,17 +206,18 @@ def account_sessions(spark: SparkSession, source_dir: str, gap_ms: int = SESSION
     session_end, count, amount``; ``session_end`` is the last time plus the
     gap.
 
-    Sessions are numbered by ``session_numbers`` in day buckets of
-    transaction time (one shuffle; a busy account is spread over many
-    tasks); the per-session aggregate then combines map-side.
+    Sessions are numbered by ``session_numbers`` in ``bucket_ms`` buckets of
+    transaction time (one shuffle; a window holds one account's rows of one
+    minute, and the cross-bucket window one row per active minute); the
+    per-session aggregate then combines map-side.
     """
     accepted = materialize(accepted_transactions(spark, source_dir))
     rows = accepted.select(
         "key", "seq", "amount",
         F.floor(F.unix_micros("time") / F.lit(1000)).cast("bigint").alias("t"),
     )
-    day = F.floor(F.col("t") / F.lit(_DAY_MS)).cast("bigint")
-    numbered = session_numbers(rows, ["key"], "t", "seq", gap_ms, day)
+    bucket = F.floor(F.col("t") / F.lit(bucket_ms)).cast("bigint")
+    numbered = session_numbers(rows, ["key"], "t", "seq", gap_ms, bucket)
     return numbered.groupBy("key", "session").agg(
         F.timestamp_millis(F.min("t")).alias("session_start"),
         F.timestamp_millis(F.max("t") + gap_ms).alias("session_end"),
