@@ -20,7 +20,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,8 +128,9 @@ def read_latest_updates(
     """Current table of a published update log: each key's latest record.
 
     Only completed batches are read; within them the record from the highest
-    batch id wins. One shuffle by key; the window sees one key's updates,
-    which number at most one per batch.
+    batch id wins. A grouped ``max_by`` over the batch id combines map-side,
+    so a key updated in every batch of a long-running stream costs one row
+    per task before the shuffle.
     """
     batches = completed_batches(spark, path)
     if not batches:
@@ -140,9 +141,8 @@ def read_latest_updates(
     if schema is not None:
         reader = reader.schema(T.StructType(schema.fields).add("batch_id", T.LongType()))
     df = reader.parquet(*batches)
-    w = Window.partitionBy(*key_cols).orderBy(F.col("batch_id").desc())
-    return (
-        df.withColumn("_rank", F.row_number().over(w))
-        .where("_rank = 1")
-        .drop("_rank", "batch_id")
+    values = [c for c in df.columns if c not in key_cols and c != "batch_id"]
+    latest = df.groupBy(*key_cols).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_latest")
     )
+    return latest.select(*key_cols, *[F.col(f"_latest.{c}").alias(c) for c in values])
