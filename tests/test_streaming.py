@@ -154,3 +154,14 @@ def test_fan_out_stream_equals_batch(spark, odd_dir, work):
     got = [("votes", *r) for r in spark_rows(jobs.read_updated(spark, vsink, ["colour"], jobs.COLOUR_COUNT_SCHEMA))]
     got += [("users", *r) for r in spark_rows(jobs.read_updated(spark, usink, ["colour"], jobs.COLOUR_COUNT_SCHEMA))]
     assert_same_rows(got, spark_rows(votes.fan_out(spark, odd_dir)), "fan out")
+
+
+def test_stream_reads_a_folder_given_as_uri(spark, odd_dir, work):
+    src, sink, ckpt = work("src", "sink", "ckpt")
+    stage(spark, odd_dir, "text_lines", src, [0.5])
+    streams.run_word_count_stream(spark, "file:" + src, "file:" + sink, ckpt)
+    assert_same_rows(
+        spark_rows(streams.published_word_counts(spark, "file:" + sink)),
+        spark_rows(words.word_count(spark, odd_dir)),
+        "stream from a URI folder",
+    )
