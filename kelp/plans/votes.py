@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kelp.functions.votes import ALLOWED_COLOURS, vote_fields
 from kelp.operators.changelog import apply_tombstones
 from kelp.operators.joins import asof_join
-from kelp.operators.ordered import count_rows, previous_value, running_aggregates, sum_of
+from kelp.operators.ordered import previous_value, running_aggregates, sum_of
 from kelp.operators.records import drop_reread_records
 from kelp.plans.duckdb_text import duck_lower as _duck_lower
 from kelp.sources.logs import read_log

@@ -126,6 +126,17 @@ def read_log_stream(
     )
 
 
+def to_kafka_records(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Shape keyed records for Spark's Kafka sink: ``key`` and ``value`` as UTF-8 bytes.
+
+    A null value stays null, which Kafka stores as a tombstone.
+    """
+    return df.select(
+        F.col(key).cast("string").cast("binary").alias("key"),
+        F.col(value).cast("string").cast("binary").alias("value"),
+    )
+
+
 def from_kafka_records(df: DataFrame) -> DataFrame:
     """Map Kafka's record layout onto the log envelope.
 
