@@ -190,6 +190,21 @@ def export_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return log.select("seq", "key", F.when(F.col("value").isNotNull(), record).alias("value"))
 
 
+def json_text(value: Column) -> Column:
+    """Compact JSON text of a VARIANT value, numbers written as a JSON reader reads them.
+
+    A number written with a fraction or exponent is a floating-point value
+    (``47.00`` reads as ``47.0``). The VARIANT keeps such a number as a
+    decimal with its trailing zeros dropped, so a whole decimal that fits in
+    BIGINT (integers that fit are stored as integers) gets its ``.0`` back.
+    """
+    whole_decimal = F.schema_of_variant(value).rlike("^DECIMAL\\([0-9]+,0\\)$") & F.try_variant_get(
+        value, "$", "bigint"
+    ).isNotNull()
+    text = F.to_json(value)
+    return F.when(whole_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def ingest_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decoded JSON payloads of the transaction log.
 
@@ -203,7 +218,7 @@ def ingest_json(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = parse_json_documents(log)
 
     def member(name: str) -> Column:
-        return F.to_json(F.try_variant_get(F.col("doc"), f"$.{name}", "variant"))
+        return json_text(F.try_variant_get(F.col("doc"), f"$.{name}", "variant"))
 
     return docs.where(F.col("value").isNull() | F.col("kind").isNotNull()).select(
         "seq",
