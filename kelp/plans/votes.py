@@ -116,6 +116,15 @@ def extract_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return accepted_votes(read_votes(spark, source_dir))
 
 
+def allowed_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted votes for an allowed colour (green, red, blue): ``seq, user, colour``.
+
+    The allow-list filter of the users-per-colour job on its own; untrimmed,
+    so ``' red'`` is not allowed.
+    """
+    return kept_votes(read_votes(spark, source_dir))
+
+
 def rejected_votes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of votes the users-per-colour jobs cannot split.
 
@@ -325,3 +334,7 @@ SELECT c.colour, count(cur.usr) AS count
 FROM (SELECT DISTINCT colour FROM allowed) c LEFT JOIN cur USING (colour)
 GROUP BY c.colour
 """
+
+ALLOWED_VOTES_SQL = f"""
+SELECT seq, usr AS "user", colour FROM ({_FIELDS}) WHERE colour IN ('green', 'red', 'blue')
+"""

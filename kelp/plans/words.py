@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kelp.functions.text import lower_text, space_tokens
 from kelp.operators.aggregates import totals_per_flush
-from kelp.operators.records import drop_reread_records, flag_records
+from kelp.operators.records import drop_reread_records, filter_contains, flag_records
 from kelp.plans.duckdb_text import duck_tokens as _duck_tokens, duck_upper as _duck_upper
 from kelp.sources.logs import read_log
 from kelp.sources.outputs import append_log, write_table
@@ -140,6 +140,16 @@ def coalesced_updates(spark: SparkSession, source_dir: str, width: int = 100_000
     return totals_per_flush(tokens, "word", "seq", width)
 
 
+def marked_lines(spark: SparkSession, source_dir: str, marker: str = "important") -> DataFrame:
+    """Text records whose value holds ``marker`` (case-sensitive), unchanged.
+
+    Columns ``seq, key, value``. The filter step of ``flag_messages`` on its
+    own: ``unimportant`` matches, ``Important`` does not.
+    """
+    lines = read_lines(spark, source_dir, ("seq", "key", "value"))
+    return filter_contains(lines, "value", marker).select("seq", "key", "value")
+
+
 def flag_messages(spark: SparkSession, source_dir: str, marker: str = "important") -> DataFrame:
     """Text records holding ``marker`` (case-sensitive), upper-cased.
 
@@ -220,3 +230,8 @@ WHERE value IS NOT NULL AND contains(value, 'important')
 WORD_COUNT_RECORDS_SQL = f"""
 SELECT encode(word) AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM ({WORD_COUNT_SQL})
 """
+
+MARKED_LINES_SQL = """
+SELECT seq, key, value FROM (SELECT DISTINCT seq, key, value FROM text_lines)
+WHERE contains(value, 'important')
+"""

@@ -8,9 +8,9 @@ from kelp.plans import balances, tables, votes, words
 CASES = [
     (words, "word_count"), (words, "word_count_nonempty"), (words, "tokenize_lines"),
     (words, "daily_word_count"), (words, "merge_streams"), (words, "coalesced_updates"),
-    (words, "flag_messages"), (words, "word_count_records"),
+    (words, "flag_messages"), (words, "word_count_records"), (words, "marked_lines"),
     (votes, "vote_count"), (votes, "current_preference_count"), (votes, "current_preference_count_trimmed"),
-    (votes, "extract_pairs"), (votes, "rejected_votes"), (votes, "current_preference_updates"),
+    (votes, "extract_pairs"), (votes, "allowed_votes"), (votes, "rejected_votes"), (votes, "current_preference_updates"),
     (votes, "fan_out"), (votes, "stage_through"), (votes, "votes_join_preferences"),
     (balances, "account_balance"), (balances, "balance_json_records"), (balances, "running_balance_updates"),
     (balances, "write_events"), (balances, "rejected_transactions"), (balances, "hourly_account_totals"),
