@@ -59,9 +59,8 @@ def flag_records(df: DataFrame, marker: str = "important", value_col: str = "val
 
     Null values never match and are dropped.
     """
-    return filter_contains(df.where(F.col(value_col).isNotNull()), value_col, marker).withColumn(
-        value_col, upper_text(F.col(value_col))
-    )
+    kept = filter_contains(df.where(F.col(value_col).isNotNull()), value_col, marker)
+    return map_values(kept, upper_text(F.col(value_col)), value_col)
 
 
 def map_values(df: DataFrame, expr: Column, value_col: str = "value") -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.functions.transactions import decode_transaction_values
+from kelp.operators.aggregates import aggregate_by_key
 from kelp.operators.ordered import count_rows, max_of, running_aggregates, session_numbers, sum_of
 from kelp.operators.records import drop_redeliveries
 from kelp.sources.logs import read_log
@@ -78,10 +79,15 @@ def epoch_floor(time: Column) -> Column:
 
 def balances(accepted: DataFrame) -> DataFrame:
     """Per-account ``key, count, balance, time`` from accepted transactions."""
-    return accepted.groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum("amount").cast("bigint").alias("balance"),
-        epoch_floor(F.max("time")).alias("time"),
+    return aggregate_by_key(
+        accepted,
+        {
+            "count": F.count(F.lit(1)),
+            "balance": F.sum("amount").cast("bigint"),
+            "time": epoch_floor(F.max("time")),
+        },
+        key="key",
+        value=None,
     )
 
 

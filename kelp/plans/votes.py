@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.functions.votes import ALLOWED_COLOURS, vote_fields
+from kelp.operators.aggregates import count_by_key
 from kelp.operators.changelog import apply_tombstones
 from kelp.operators.joins import asof_join
 from kelp.operators.ordered import previous_value, running_aggregates, sum_of
-from kelp.operators.records import drop_reread_records
+from kelp.operators.records import drop_reread_records, filter_allowed
 from kelp.plans.duckdb_text import duck_lower as _duck_lower
 from kelp.sources.logs import read_log
 from kelp.sources.outputs import fresh_dir, materialize, write_table
@@ -48,7 +49,7 @@ def accepted_votes(votes: DataFrame, trim: bool = False, keep=("seq",)) -> DataF
 
 def kept_votes(votes: DataFrame, allowed=ALLOWED_COLOURS, trim: bool = False, keep=("seq",)) -> DataFrame:
     """Accepted votes for an allowed colour."""
-    return accepted_votes(votes, trim, keep).where(F.col("colour").isin(list(allowed)))
+    return filter_allowed(accepted_votes(votes, trim, keep), "colour", allowed)
 
 
 def vote_rejects(votes: DataFrame, comma_filter: bool = True, keep=("seq",)) -> DataFrame:
@@ -97,7 +98,7 @@ def vote_count(spark: SparkSession, source_dir: str) -> DataFrame:
     ``'red'`` are different colours; case does not matter.
     """
     votes = accepted_votes(read_votes(spark, source_dir))
-    return votes.groupBy("colour").agg(F.count(F.lit(1)).alias("count"))
+    return count_by_key(votes, key="colour", value=None)
 
 
 def current_preference_count(spark: SparkSession, source_dir: str, trim: bool = False) -> DataFrame:

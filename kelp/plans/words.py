@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.functions.text import lower_text, space_tokens
-from kelp.operators.aggregates import totals_per_flush
+from kelp.operators.aggregates import count_by_key, totals_per_flush
 from kelp.operators.records import drop_reread_records, filter_contains, flag_records
 from kelp.plans.duckdb_text import duck_tokens as _duck_tokens, duck_upper as _duck_upper
 from kelp.sources.logs import read_log
@@ -48,12 +48,10 @@ def tokens_of(lines: DataFrame, drop_empty: bool = False, keep=("seq",)) -> Data
 
 def count_words(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
     """Occurrences of each distinct token over all lines."""
-    return (
-        lines.where(F.col("value").isNotNull())
-        .select(F.explode(space_tokens(lower_text(F.col("value")), drop_empty)).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
+    tokens = lines.where(F.col("value").isNotNull()).select(
+        F.explode(space_tokens(lower_text(F.col("value")), drop_empty)).alias("word")
     )
+    return count_by_key(tokens, key="word", value=None)
 
 
 def word_count(spark: SparkSession, source_dir: str) -> DataFrame:
