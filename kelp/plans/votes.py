@@ -194,23 +194,16 @@ def fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_fan_out(spark: SparkSession, source_dir: str, votes_out: str, users_out: str) -> None:
-    """Clean the votes once (persisted) and write each branch to its own output."""
-    cleaned = accepted_votes(read_votes(spark, source_dir)).persist()
-    try:
-        cleaned.groupBy("colour").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(votes_out)
-        users_per_colour(cleaned.where(F.col("colour").isin(list(ALLOWED_COLOURS)))).write.mode(
-            "overwrite"
-        ).parquet(users_out)
-    finally:
-        cleaned.unpersist()
+    """Clean the votes once (checkpointed) and write each branch to its own new output."""
+    cleaned = materialize(accepted_votes(read_votes(spark, source_dir)))
+    write_table(count_by_key(cleaned, key="colour", value=None), votes_out)
+    write_table(users_per_colour(filter_allowed(cleaned, "colour", ALLOWED_COLOURS)), users_out)
 
 
 def stage_votes(spark: SparkSession, source_dir: str, staged_path: str) -> None:
-    """Write kept votes as a log keyed by user, carrying each vote's ``seq``."""
+    """Write kept votes to a new location as a log keyed by user, carrying each vote's ``seq``."""
     kept = kept_votes(read_votes(spark, source_dir, ("seq", "value", "ts")), keep=("seq", "ts"))
-    kept.select("seq", F.col("user").alias("key"), F.col("colour").alias("value"), "ts").write.mode(
-        "overwrite"
-    ).parquet(staged_path)
+    write_table(kept.select("seq", F.col("user").alias("key"), F.col("colour").alias("value"), "ts"), staged_path)
 
 
 def read_staged_table(spark: SparkSession, staged_path: str) -> DataFrame:

@@ -6,10 +6,11 @@ Three sink shapes:
   input adds nothing new, because rows whose key columns are already present
   are skipped (a left anti join against what the folder holds).
 - ``write_batch_updates`` / ``read_latest_updates``: an updating result is
-  published as batches of keyed records under ``batch_id=N/``. A batch is
-  written to its own folder with overwrite and gets a ``_COMPLETE`` marker
-  afterwards, so replaying a batch after a failure replaces it instead of
-  doubling it, and readers skip batches without the marker.
+  published as batches of keyed records under ``batch_id=N/``. Each attempt
+  at a batch writes its own ``attempt=<id>/`` folder and then a
+  ``_COMPLETE`` marker in it; readers take one completed attempt per batch
+  id and skip unfinished ones. A batch replayed after a failure therefore
+  never counts twice, and nothing is deleted.
 - ``checkpoint_root``: the shared folder for checkpoints and staged tables,
   taken from the session's ``spark.checkpoint.dir``.
 """
@@ -86,40 +87,56 @@ def append_log(df: DataFrame, path: str, key_cols: list[str]) -> None:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a whole result to a new location (overwrite)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a whole result to a new location; an existing one is an error."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def write_batch_updates(batch_df: DataFrame, batch_id: int, path: str) -> None:
-    """Publish one micro-batch of keyed updates, idempotent by batch id.
+    """Publish one micro-batch of keyed updates, exactly once per batch id.
 
-    The batch goes to ``<path>/batch_id=<N>`` with overwrite, then the marker
-    file is written. A batch replayed after a crash overwrites its own folder,
-    so it never counts twice.
+    The attempt goes to ``<path>/batch_id=<N>/attempt=<id>`` and is marked
+    complete once written. A replay of the batch (same input and state, so
+    the same rows) adds another attempt; readers use one.
     """
     spark = batch_df.sparkSession
-    target = os.path.join(path, f"batch_id={batch_id}")
-    batch_df.write.mode("overwrite").parquet(target)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, COMPLETE_MARKER))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(marker, True).close()
+    target = os.path.join(path, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+    batch_df.write.mode("errorifexists").parquet(target)
+    marker, fs = _fs(spark, os.path.join(target, COMPLETE_MARKER))
+    fs.create(marker, False).close()
 
 
 def completed_batches(spark: SparkSession, path: str) -> list[str]:
-    """Folders of published batches that carry the completion marker."""
+    """One completed attempt folder per published batch id, in batch order.
+
+    When a batch has several completed attempts (a replay after a failure
+    that struck after the marker), the first in name order is used; they
+    hold the same rows.
+    """
     if not _exists(spark, path):
         return []
+    root, fs = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMPLETE_MARKER)):
-                done.append(status.getPath().toString())
-    return sorted(done)
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=")):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory()
+            and a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), COMPLETE_MARKER))
+        )
+        if attempts:
+            done.append((int(name.split("=", 1)[1]), attempts[0]))
+    return [attempt for _, attempt in sorted(done)]
 
 
 def read_latest_updates(
@@ -139,8 +156,10 @@ def read_latest_updates(
         return spark.createDataFrame([], schema)
     reader = spark.read.option("basePath", path)
     if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields).add("batch_id", T.LongType()))
-    df = reader.parquet(*batches)
+        reader = reader.schema(
+            T.StructType(schema.fields).add("batch_id", T.LongType()).add("attempt", T.StringType())
+        )
+    df = reader.parquet(*batches).drop("attempt")
     values = [c for c in df.columns if c not in key_cols and c != "batch_id"]
     latest = df.groupBy(*key_cols).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_latest")

@@ -83,16 +83,23 @@ def test_balance_stream_survives_failure_between_write_and_commit(spark, odd_dir
     )
 
 
-def test_readers_skip_batches_without_marker(spark, work, tables):
+def test_readers_skip_unfinished_attempts_and_use_one_per_batch(spark, work):
     from kelp.sources.outputs import read_latest_updates
 
     (sink,) = work("sink")
-    schema = "word string, count long"
-    spark.createDataFrame([("a", 1)], schema).write.parquet(os.path.join(sink, "batch_id=0"))
-    open(os.path.join(sink, "batch_id=0", "_COMPLETE"), "w").close()
-    spark.createDataFrame([("a", 99)], schema).write.parquet(os.path.join(sink, "batch_id=1"))
-    got = read_latest_updates(spark, sink, ["word"], spark.createDataFrame([], schema).schema)
-    assert [tuple(r) for r in got.collect()] == [("a", 1)]
+    schema = spark.createDataFrame([], "word string, count long").schema
+
+    def attempt(batch, name, rows, complete):
+        folder = os.path.join(sink, f"batch_id={batch}", f"attempt={name}")
+        spark.createDataFrame(rows, schema).write.parquet(folder)
+        if complete:
+            open(os.path.join(folder, "_COMPLETE"), "w").close()
+
+    attempt(0, "a", [("a", 1), ("b", 1)], True)
+    attempt(0, "b", [("a", 1), ("b", 1)], True)  # a replayed batch: same rows again
+    attempt(1, "a", [("a", 99)], False)  # crashed before its marker
+    got = read_latest_updates(spark, sink, ["word"], schema)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1), ("b", 1)]
 
 
 def test_preference_stream_with_batches_out_of_order(spark, odd_dir, work):

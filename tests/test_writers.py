@@ -36,3 +36,21 @@ def test_flag_messages_append_is_idempotent(spark, odd_dir, tmp_path):
     words.run_flag_messages(spark, odd_dir, out)
     words.run_flag_messages(spark, odd_dir, out)
     assert spark.read.parquet(out).count() == words.flag_messages(spark, odd_dir).count()
+
+
+def test_fan_out_writes_each_branch(spark, odd_dir, tmp_path):
+    votes_out, users_out = str(tmp_path / "votes"), str(tmp_path / "users")
+    votes.run_fan_out(spark, odd_dir, votes_out, users_out)
+    written = [("votes", *r) for r in spark.read.parquet(votes_out).collect()]
+    written += [("users", *r) for r in spark.read.parquet(users_out).collect()]
+    assert sorted(written) == sorted(tuple(r) for r in votes.fan_out(spark, odd_dir).collect())
+
+
+def test_writers_never_replace_an_existing_output(spark, odd_dir, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    out, quarantine = str(tmp_path / "counts"), str(tmp_path / "rejects")
+    words.run_word_count(spark, odd_dir, out, quarantine)
+    with pytest.raises(AnalysisException):
+        words.run_word_count(spark, odd_dir, out, str(tmp_path / "other"))
