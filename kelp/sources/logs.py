@@ -95,9 +95,14 @@ def spread(df: DataFrame, bytes_per_partition: int = 128 << 10) -> DataFrame:
     most the cluster's default parallelism. Scans that already have that many
     splits (any large log) and small tables are left alone.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    target = min(df.sparkSession.sparkContext.defaultParallelism, size // bytes_per_partition)
-    if target > 1 and df.rdd.getNumPartitions() < target:
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        target = min(df.sparkSession.sparkContext.defaultParallelism, size // bytes_per_partition)
+        splits = df.rdd.getNumPartitions()
+    except AttributeError:
+        # A session without access to plan statistics: leave the scan as it is.
+        return df
+    if target > 1 and splits < target:
         return df.repartition(target)
     return df
 
