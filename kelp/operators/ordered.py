@@ -89,9 +89,11 @@ def running_aggregates(
     come from ``block_of`` if given (it must not decrease along ``order``),
     else from ``floor(order / block_size)``.
 
-    The rows are shuffled once, by (key, block): the within-block window, the
-    per-block totals and the final join all run on that partitioning (Spark
-    reuses the exchange), and only the small per-block totals move again.
+    The rows are shuffled by (key, block) for the within-block window; the
+    per-block totals are read off that windowed result, and only those small
+    totals move again (by key) before being joined back. The input is read
+    by both the window and the totals, so an input that is expensive to
+    compute should be materialized first (``kelp.sources.outputs.materialize``).
     """
     blk = block_of if block_of is not None else _block(F.col(order), block_size)
     rows = df.withColumn("_blk", blk)
