@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,40 +52,23 @@ class MinuteStamper(RecordProcessor):
         yield Record(record.seq, record.key, record.value, stamped, {**record.headers, **headers})
 
 
-def _headers_as_json(make):
-    class WithJsonHeaders(RecordProcessor):
-        def setup(self):
-            self.inner = make()
-            self.inner.setup()
-
-        def process(self, record):
-            for rec in self.inner.process(record):
-                yield Record(rec.seq, rec.key, rec.value, rec.ts, json.dumps(rec.headers, sort_keys=True))
-
-        def teardown(self):
-            self.inner.teardown()
-
-    return WithJsonHeaders
-
-
 def process_between_steps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declarative cleaning, then a user processor, then declarative steps.
 
     1. declarative: drop re-read copies and null values;
     2. processor: ``MinuteStamper`` rewrites ``ts`` and sets headers;
-    3. declarative: decode the headers and keep records with text.
+    3. declarative: keep records whose ``chars`` header is positive.
 
     Columns ``seq, key, value, ts, headers`` (``headers`` a map).
     """
     lines = read_lines(spark, source_dir, ("seq", "key", "value", "ts")).where(F.col("value").isNotNull())
     processed = run_processor(
         lines,
-        _headers_as_json(MinuteStamper),
+        MinuteStamper,
         out_fields=("seq", "key", "value", "ts", "headers"),
-        out_schema="seq long, key string, value string, ts timestamp, headers string",
+        out_schema="seq long, key string, value string, ts timestamp, headers map<string,string>",
     )
-    decoded = processed.withColumn("headers", F.from_json("headers", "map<string,string>"))
-    return decoded.where(F.col("headers")["chars"].cast("int") > 0)
+    return processed.where(F.col("headers")["chars"].cast("int") > 0)
 
 
 class OverdraftFold(KeyedFold):
@@ -115,7 +97,12 @@ FOLD_SCHEMA = "seq long, key string, amount long, balance long, lowest long, ove
 
 
 def fold_transactions_stream(stream: DataFrame) -> DataFrame:
-    """The overdraft fold over a stream of raw transaction records."""
+    """The overdraft fold over a stream of raw transaction records.
+
+    Retried sends are removed by a streaming ``dropDuplicates`` on the send
+    id, which keeps the first copy to arrive (the lowest ``seq`` when the
+    log is read in order).
+    """
     accepted = decode_transactions(stream).where(F.col("reason").isNull())
     once = accepted.dropDuplicates(["producer_id", "producer_seq"]).select("seq", "key", "amount")
     return fold_with_state(once, "key", "seq", OverdraftFold(), FOLD_SCHEMA, FOLD_COLUMNS)
