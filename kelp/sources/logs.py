@@ -3,8 +3,9 @@
 A log lands as a table of records with the envelope
 ``seq, log_partition, key, value, ts`` (plus any extra columns): ``seq`` is
 the log position, so log order is ``seq`` order. Logs are stored one table per
-topic; ``read_log`` reads ``<base_dir>/<name>.parquet`` (a file or a folder of
-part files), and ``read_log_stream`` reads the same location incrementally.
+topic; ``read_log`` reads ``<base_dir>/<name>.parquet`` or, for logs landed as
+JSON lines, ``<base_dir>/<name>.json`` (a file or a folder of part files), and
+``read_log_stream`` reads the same location incrementally.
 
 ``from_kafka_records`` maps a DataFrame with Kafka's column layout (``key`` and
 ``value`` as bytes, ``offset``, ``partition``, ``timestamp``) onto the envelope,
@@ -59,6 +60,12 @@ SCHEMAS = {
 }
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
@@ -67,22 +74,36 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return os.path.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(base_dir, f"{name}.{fmt}")
+
+
+FORMATS = ("parquet", "json")
+
+
+def log_format(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The format a log landed in: ``<name>.parquet``, else ``<name>.json`` (JSON lines)."""
+    for fmt in FORMATS:
+        if _exists(spark, table_path(base_dir, name, fmt)):
+            return fmt
+    return "parquet"
 
 
 def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a log table from its start with its fixed schema.
 
+    The log is ``<base_dir>/<name>.parquet`` or, for logs landed as JSON
+    lines, ``<base_dir>/<name>.json`` (a file or a folder of part files).
     The schema is given rather than inferred, so a schema drift in the files
     fails loudly instead of silently changing types. Filters and column
-    selections applied later still reach the parquet scan.
+    selections applied later still reach the scan.
     """
     schema = SCHEMAS.get(name)
-    reader = spark.read
+    fmt = log_format(spark, base_dir, name)
+    reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return spread(reader.parquet(table_path(base_dir, name)))
+    return spread(reader.load(table_path(base_dir, name, fmt)))
 
 
 def spread(df: DataFrame, bytes_per_partition: int = 128 << 10) -> DataFrame:
@@ -119,16 +140,15 @@ def read_log_stream(
     receiving part files; each trigger picks up files not yet processed,
     which the checkpoint remembers, so a restart reads only new files.
     """
-    path = table_path(base_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    fmt = log_format(spark, base_dir, name)
+    path = table_path(base_dir, name, fmt)
+    reader = spark.readStream.format(fmt).schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
-        return reader.parquet(path)
+        return reader.load(path)
     # A single file: stream the folder, restricted to that file name.
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-        os.path.dirname(path)
-    )
+    return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
 
 
 def to_kafka_records(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

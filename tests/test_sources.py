@@ -36,3 +36,18 @@ def test_filters_reach_the_scan(spark, sf_mid):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(seq), GreaterThan(seq,10)]" in plan
     assert "ReadSchema: struct<seq:bigint,key:string>" in plan
+
+
+def test_jobs_read_logs_landed_as_json_lines(spark, odd_dir, tmp_path):
+    from helpers import assert_same_rows, spark_rows
+    from kelp.plans import balances, words
+
+    for name in ("text_lines", "bank_transactions"):
+        read_log(spark, odd_dir, name).write.json(str(tmp_path / f"{name}.json"))
+    src = str(tmp_path)
+    assert_same_rows(spark_rows(words.word_count(spark, src)), spark_rows(words.word_count(spark, odd_dir)), "json words")
+    assert_same_rows(
+        spark_rows(balances.account_balance(spark, src)),
+        spark_rows(balances.account_balance(spark, odd_dir)),
+        "json balances",
+    )
