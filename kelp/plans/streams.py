@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from kelp.functions.votes import ALLOWED_COLOURS
+from kelp.operators.processors import KeyedFold, fold_with_state
+from kelp.plans.balances import decode_transactions
 from kelp.plans.votes import accepted_votes
 from kelp.sources.logs import read_log_stream
 from kelp.sources.outputs import fresh_dir
@@ -277,3 +279,76 @@ def run_fan_out_stream(
     users = spark.readStream.schema(CLEANED_VOTES_SCHEMA).parquet(cleaned)
     kept = users.where(F.col("colour").isin(list(ALLOWED_COLOURS)))
     jobs.run_to_end(users_per_colour_stream(kept), users_sink, os.path.join(checkpoint, "users"), "update")
+
+
+class RunningBalanceFold(KeyedFold):
+    """Per account, in log order: count, balance and latest time after each transaction."""
+
+    state_schema = "count long, balance long, latest long"
+
+    def initial(self):
+        return (0, 0, 0)
+
+    def step(self, state, row):
+        count, balance, latest = state
+        time_ms = int(row["time_ms"])
+        new = (count + 1, balance + int(row["amount"]), max(latest, time_ms))
+        return new, (row["seq"], row["key"], new[0], new[1], new[2])
+
+
+RUNNING_BALANCE_COLUMNS = ["seq", "key", "count", "balance", "time_ms"]
+RUNNING_BALANCE_SCHEMA = "seq long, key string, count long, balance long, time_ms long"
+
+
+def running_balances(stream: DataFrame) -> DataFrame:
+    """One updated balance per accepted transaction, from a transaction stream.
+
+    Keyed state per account carries count, balance and latest time (epoch
+    milliseconds, starting at 0 so it never falls before 1970) across
+    micro-batches; within a batch an account's records are applied in
+    ``seq`` order. Retried sends are removed first (the first copy to arrive
+    is kept). Equal to the batch ``running_balance_updates`` when the log
+    arrives in ``seq`` order.
+    """
+    accepted = decode_transactions(stream).where(F.col("reason").isNull())
+    once = accepted.dropDuplicates(["producer_id", "producer_seq"]).select(
+        "seq", "key", "amount", F.floor(F.unix_micros("time") / F.lit(1000)).cast("bigint").alias("time_ms")
+    )
+    folded = fold_with_state(
+        once, "key", "seq", RunningBalanceFold(), RUNNING_BALANCE_SCHEMA, RUNNING_BALANCE_COLUMNS
+    )
+    return folded.select(
+        "seq", "key", "count", "balance", F.timestamp_millis(F.col("time_ms")).alias("time")
+    )
+
+
+def run_running_balance_stream(
+    spark: SparkSession,
+    source_dir: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Append one updated balance per accepted transaction to ``out`` (exactly once)."""
+    stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger)
+    query = (
+        running_balances(stream)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(out)
+    )
+    query.awaitTermination()
+
+
+def running_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-record balances computed by a stream with keyed state.
+
+    Columns ``seq, key, count, balance, time``; equal to
+    ``running_balance_updates`` for a log read in ``seq`` order.
+    """
+    root = fresh_dir(spark, "running-balances")
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    run_running_balance_stream(spark, source_dir, out, checkpoint, max_files_per_trigger=1)
+    return spark.read.schema("seq long, key string, count long, balance long, time timestamp").parquet(out)

@@ -13,7 +13,11 @@ from kelp.sources.logs import read_log
 
 
 def stage(spark, source_dir, name, folder, cuts, reverse=False):
-    """Copy a log into part files that arrive one after another, cut at ``cuts`` (fractions of seq)."""
+    """Copy a log into files that arrive one after another, cut at ``cuts`` (fractions of seq).
+
+    Each range is one file in log order, so with one file per batch the
+    records arrive in order (or the ranges in reverse with ``reverse``).
+    """
     log = read_log(spark, source_dir, name)
     top = log.agg(F.max("seq")).first()[0]
     bounds = [-1, *[int(top * c) for c in cuts], top]
@@ -21,7 +25,8 @@ def stage(spark, source_dir, name, folder, cuts, reverse=False):
     if reverse:
         parts.reverse()
     for lo, hi in parts:
-        log.where((F.col("seq") > lo) & (F.col("seq") <= hi)).write.mode("append").parquet(
+        part = log.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).sortWithinPartitions("seq")
+        part.write.mode("append").parquet(
             os.path.join(folder, f"{name}.parquet")
         )
         time.sleep(1.1)
@@ -172,3 +177,11 @@ def test_stream_reads_a_folder_given_as_uri(spark, odd_dir, work):
         spark_rows(words.word_count(spark, odd_dir)),
         "stream from a URI folder",
     )
+
+
+def test_running_balance_stream_equals_batch(spark, odd_dir, work):
+    src, out, ckpt = work("src", "out", "ckpt")
+    stage(spark, odd_dir, "bank_transactions", src, [0.3, 0.7])
+    streams.run_running_balance_stream(spark, src, out, ckpt, max_files_per_trigger=1)
+    got = spark.read.parquet(out)
+    assert_same_rows(spark_rows(got), spark_rows(balances.running_balance_updates(spark, odd_dir)), "running stream")
