@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelp.operators.ordered import running_aggregates, sum_of
+from kelp.sources.outputs import materialize
 
 
 def _present(df: DataFrame, key: str, value: str | None) -> DataFrame:
@@ -51,10 +52,11 @@ def totals_per_flush(
     Flush ``n`` covers rows with ``floor(order / width) = n``; a key gets a
     row for every flush it occurs in, with its total over all rows up to the
     end of that flush. This is what an aggregate emits when its output is
-    buffered and flushed every ``width`` positions.
+    buffered and flushed every ``width`` positions. The per-flush counts are
+    checkpointed once, since the running total reads them twice.
     """
     flush = F.floor(F.col(order) / F.lit(width)).cast("bigint")
     w = weight if weight is not None else F.lit(1)
-    per_flush = df.groupBy(flush.alias("flush"), F.col(key)).agg(F.sum(w).alias("_n"))
+    per_flush = materialize(df.groupBy(flush.alias("flush"), F.col(key)).agg(F.sum(w).alias("_n")))
     running = running_aggregates(per_flush, [key], "flush", [sum_of("_n", "count")], block_size=1024)
     return running.select("flush", key, F.col("count").cast("bigint").alias("count"))

@@ -65,16 +65,6 @@ def _agg_in(agg: RunningAgg, col: Column | None = None) -> Column:
     raise ValueError(f"unknown running aggregate kind {agg.kind!r}")
 
 
-def _block_total(agg: RunningAgg, running: Column, order: Column) -> Column:
-    if agg.kind == "count":
-        return F.max(running)
-    if agg.kind == "sum":
-        return F.max_by(running, order)
-    if agg.kind == "max":
-        return F.max(running)
-    return F.min(running)
-
-
 def running_aggregates(
     df: DataFrame,
     keys: list[str],
@@ -89,11 +79,12 @@ def running_aggregates(
     come from ``block_of`` if given (it must not decrease along ``order``),
     else from ``floor(order / block_size)``.
 
-    The rows are shuffled by (key, block) for the within-block window; the
-    per-block totals are read off that windowed result, and only those small
-    totals move again (by key) before being joined back. The input is read
-    by both the window and the totals, so an input that is expensive to
-    compute should be materialized first (``kelp.sources.outputs.materialize``).
+    The rows are shuffled once, by (key, block), for the within-block
+    window; the per-block totals are a separate aggregate of the input that
+    combines map-side, and only those small totals move again (by key)
+    before being joined back. The input is read twice, so an input that is
+    expensive to compute should be materialized first
+    (``kelp.sources.outputs.materialize``).
     """
     blk = block_of if block_of is not None else _block(F.col(order), block_size)
     rows = df.withColumn("_blk", blk)
@@ -103,11 +94,10 @@ def running_aggregates(
     )
     windowed = rows.select("*", *[_agg_in(a).over(within).alias(f"_r_{a.name}") for a in aggs])
 
-    # Block totals are read off the running values of each block's last row,
-    # so they come from the already partitioned, windowed rows.
-    per_block = windowed.groupBy(*keys, "_blk").agg(
-        *[_block_total(a, F.col(f"_r_{a.name}"), F.col(order)).alias(f"_b_{a.name}") for a in aggs]
-    )
+    # Block totals come straight from the rows: a grouped aggregate that
+    # combines map-side, so only one small row per (key, block) and task is
+    # shuffled besides the rows' own shuffle for the window.
+    per_block = rows.groupBy(*keys, "_blk").agg(*[_agg_in(a).alias(f"_b_{a.name}") for a in aggs])
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
         *keys,
@@ -157,8 +147,8 @@ def previous_value(
         F.lag(value).over(within).alias("_lag"),
     )
 
-    last_in_block = windowed.groupBy(*keys, "_blk").agg(
-        F.max_by(F.struct(F.col(value).alias("v")), F.col("_rn")).alias("_last")
+    last_in_block = rows.groupBy(*keys, "_blk").agg(
+        F.max_by(F.struct(F.col(value).alias("v")), F.col(order)).alias("_last")
     )
     by_block = Window.partitionBy(*keys).orderBy("_blk")
     carried = last_in_block.select(*keys, "_blk", F.lag("_last").over(by_block).alias("_carry"))

@@ -164,7 +164,7 @@ def current_preference_updates(spark: SparkSession, source_dir: str) -> DataFram
             )
         ).alias("s"),
     ).select("seq", "s.step", "s.colour", "s.delta")
-    ordered = steps.withColumn("_ord", F.col("seq") * 2 + F.col("step"))
+    ordered = materialize(steps.withColumn("_ord", F.col("seq") * 2 + F.col("step")))
     counted = running_aggregates(
         ordered,
         ["colour"],
