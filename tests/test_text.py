@@ -48,6 +48,7 @@ def test_word_count_on_sample_lines(spark, tables):
 
 
 def test_word_count_odd_rows(spark, tables):
+    # Made-up dirty lines: doubled, leading and trailing spaces, empty, blank, null.
     rows = log_rows(["A  b ", " a", "", "   ", None, "Tab\tA"])
     rows.append(rows[0])  # a re-read copy of the first record
     src = tables(text_lines=rows)

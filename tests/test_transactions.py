@@ -23,6 +23,7 @@ def _value(amount_json, time):
 
 # The worked sequence: late records count, decimals truncate, text amounts
 # parse, JSON null adds 0, times floor to 1970 and to whole milliseconds.
+# Account names and values are made up for the test.
 WORKED = [
     ("john", _value("42", "2023-04-21T15:30:45.123Z"), 1, 0),
     ("john", _value("-2", "2023-04-21T15:00:00Z"), 1, 1),
@@ -62,6 +63,7 @@ def test_json_records_drop_zero_fraction(spark, tables):
 
 
 def test_reject_reasons_in_order(spark, tables):
+    # Deliberately malformed values, made up for the test.
     rows = [
         ("a", "not json", 2, 0),
         ("a", "", 2, 1),
@@ -88,6 +90,7 @@ def test_reject_reasons_in_order(spark, tables):
 
 
 def test_amount_coercion(spark, tables):
+    # Made-up amount encodings, including ones a lenient reader coerces.
     amounts = ['"31"', "4.9", "-2.7", "74e0", "true", "false", "null", '"abc"', '{"v":1}', '"1e3"', "3000000000"]
     rows = [(f"k{i}", _value(a, "2026-03-01T00:00:00Z"), 3, i) for i, a in enumerate(amounts)]
     src = tables(bank_transactions=_tx(rows))

@@ -3,6 +3,7 @@
 from helpers import log_rows
 from kelp.plans import votes
 
+# Sample votes (made-up users), each with a space after the comma.
 SAMPLE = ["gavin, blue", "tim, green", "alice, red", "gavin, red"]
 
 
@@ -26,6 +27,7 @@ def test_trimmed_sample_moves_gavin(spark, tables):
 
 
 def test_edge_inputs(spark, tables):
+    # Made-up dirty vote lines.
     lines = ["Tim,GREEN", "tim,red,extra", ",red", "tim,,red", "nocomma", "tim,", ",", None, "ann,red", "ann,yellow"]
     rows = log_rows(lines)
     rows.append(rows[-1])  # a re-read copy
