@@ -248,7 +248,7 @@ def run_write_events(spark: SparkSession, source_dir: str, out_path: str, quaran
     append_log(rejected_transactions(spark, source_dir), quarantine_path, ["seq"])
 
 
-# Reference SQL (DuckDB) for the balance jobs. The decoding rules as SQL:
+# Expected results of the balance jobs as DuckDB SQL. The decoding rules as SQL:
 # well-formed JSON object, members matched exactly, amount coerced, time an
 # ISO-8601 instant with Z or an offset, floored to milliseconds.
 _INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"

@@ -1,4 +1,4 @@
-"""Text rules written as DuckDB SQL, for the reference queries that test the jobs.
+"""Text rules written as DuckDB SQL, for the expected-result queries that test the jobs.
 
 DuckDB's ``lower()`` maps every capital sigma to the medial form and drops the
 dot of a dotted capital I, and its ``upper()`` uses one-to-one mappings only.

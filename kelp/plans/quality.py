@@ -98,7 +98,7 @@ def late_record_report(spark: SparkSession, source_dir: str, threshold_ms: int =
     return out
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 LATE_RECORD_REPORT_SQL = "\nUNION ALL\n".join(
     f"""
 SELECT '{name}' AS source, log_partition, count(*) AS records,

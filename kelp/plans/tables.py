@@ -262,7 +262,7 @@ def drop_reread_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union_all(frames)
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 LATEST_BY_KEY_SQL = """
 SELECT key, value, seq, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM preference_changelog)

@@ -258,7 +258,7 @@ def run_current_preference_count(
     write_table(rejected_votes(spark, source_dir), quarantine_path)
 
 
-# Reference SQL (DuckDB). Vote fields: trailing commas removed, then the first
+# Expected results as DuckDB SQL. Vote fields: trailing commas removed, then the first
 # and second comma fields, lower-cased (with the same two patches of DuckDB's
 # lower() as the word counts).
 _FIELDS = f"""

@@ -169,7 +169,7 @@ def run_flag_messages(spark: SparkSession, source_dir: str, out_path: str, marke
     append_log(flag_messages(spark, source_dir, marker), out_path, ["seq"])
 
 
-# Reference SQL (DuckDB) for the word counts.
+# Expected results of the word counts as DuckDB SQL.
 WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count
 FROM (SELECT unnest({_duck_tokens('value')}) AS word

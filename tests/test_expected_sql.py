@@ -1,4 +1,4 @@
-"""Each job against the reference SQL stated beside it, on the dirty test tables."""
+"""Each job against the expected-result SQL stated beside it, on the dirty test tables."""
 
 import pytest
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, module, name, folder):
+def test_job_matches_expected_sql(spark, module, name, folder):
     from conftest import data_root
     import os
 

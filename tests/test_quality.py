@@ -34,7 +34,7 @@ def test_late_records_per_partition(spark, tables):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["quarantine_summary", "late_record_report"])
-def test_reports_match_reference_sql(spark, name, folder):
+def test_reports_match_expected_sql(spark, name, folder):
     source = os.path.join(data_root(), folder)
     got = spark_rows(getattr(quality, name)(spark, source))
     assert_same_rows(got, duck_rows(source, getattr(quality, f"{name.upper()}_SQL")), name)
