@@ -56,17 +56,30 @@ def decode_transactions(tx: DataFrame) -> DataFrame:
     )
 
 
-def accepted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def accepted_transactions(spark: SparkSession, source_dir: str, on_error: str = "quarantine") -> DataFrame:
     """Usable transactions, each send once: ``seq, key, amount, time``.
 
     ``time`` is the transaction time truncated to milliseconds (floor), not
-    yet held at the 1970 floor.
+    yet held at the 1970 floor. With ``on_error="fail"`` the job stops at
+    the first unusable record instead of leaving it to the quarantine.
     """
-    decoded = decode_transactions(read_transactions(spark, source_dir))
+    decoded = fail_on_reject(decode_transactions(read_transactions(spark, source_dir)), on_error)
     usable = decoded.where(F.col("reason").isNull()).drop("reason")
     return drop_redeliveries(usable).select("seq", "key", "amount", "time")
 
 
+def fail_on_reject(df: DataFrame, on_error: str) -> DataFrame:
+    """With ``on_error="fail"``, raise on the first row with a reject reason."""
+    if on_error == "quarantine":
+        return df
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    failure = F.raise_error(
+        F.concat(F.lit("unusable record at seq "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"))
+    )
+    return df.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
+
+
 def transaction_rejects(tx: DataFrame) -> DataFrame:
     """Quarantine: ``seq, reason`` for every non-skipped record that fails."""
     return decode_transactions(tx).where(F.col("reason").isNotNull()).select("seq", "reason")
@@ -91,13 +104,14 @@ def balances(accepted: DataFrame) -> DataFrame:
     )
 
 
-def account_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+def account_balance(spark: SparkSession, source_dir: str, on_error: str = "quarantine") -> DataFrame:
     """Per account: transactions, sum of amounts and latest time.
 
     Columns ``key, count, balance, time``. The result does not depend on
     record order. ``run_account_balance`` publishes it exactly once.
+    ``on_error="fail"`` stops at the first unusable record.
     """
-    return balances(accepted_transactions(spark, source_dir))
+    return balances(accepted_transactions(spark, source_dir, on_error))
 
 
 def instant_text(time: Column) -> Column:

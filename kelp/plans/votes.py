@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kelp.functions.votes import ALLOWED_COLOURS, vote_fields
 from kelp.operators.aggregates import count_by_key
+from kelp.plans.balances import fail_on_reject
 from kelp.operators.changelog import apply_tombstones
 from kelp.operators.joins import asof_join
 from kelp.operators.ordered import previous_value, running_aggregates, sum_of
@@ -91,14 +92,19 @@ def users_per_colour(kept: DataFrame, allowed=ALLOWED_COLOURS) -> DataFrame:
     )
 
 
-def vote_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def vote_count(spark: SparkSession, source_dir: str, on_error: str = "quarantine") -> DataFrame:
     """Every accepted vote counted per colour, whoever cast it.
 
     Columns ``colour, count``. No allow-list and no trimming: ``' red'`` and
-    ``'red'`` are different colours; case does not matter.
+    ``'red'`` are different colours; case does not matter. With
+    ``on_error="fail"`` the job stops at the first vote without a colour.
     """
-    votes = accepted_votes(read_votes(spark, source_dir))
-    return count_by_key(votes, key="colour", value=None)
+    raw = read_votes(spark, source_dir)
+    if on_error != "quarantine":
+        f = vote_fields(F.col("value"))
+        reason = F.when(f.is_null, F.lit("null_value")).when(~f.has_colour, F.lit("no_colour"))
+        raw = fail_on_reject(raw.withColumn("reason", reason), on_error).where(F.col("reason").isNull())
+    return count_by_key(accepted_votes(raw), key="colour", value=None)
 
 
 def current_preference_count(spark: SparkSession, source_dir: str, trim: bool = False) -> DataFrame:

@@ -122,3 +122,14 @@ def test_hourly_totals(spark, tables):
     src = tables(bank_transactions=_tx(rows))
     got = sorted(tuple(r) for r in balances.hourly_account_totals(spark, src).collect())
     assert got == [(dt.datetime(2026, 3, 1, 10), "acc", 1, 2), (dt.datetime(2026, 3, 1, 11), "acc", 1, 3)]
+
+
+def test_fail_mode_stops_at_the_first_unusable_record(spark, tables):
+    import pytest
+
+    # A made-up malformed value.
+    rows = [("a", _value("1", "2026-03-01T00:00:00Z"), 9, 0), ("a", "{broken", 9, 1)]
+    src = tables(bank_transactions=_tx(rows))
+    assert balances.account_balance(spark, src).count() == 1
+    with pytest.raises(Exception, match="unusable record at seq 1: bad_json"):
+        balances.account_balance(spark, src, on_error="fail").collect()

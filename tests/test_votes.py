@@ -71,3 +71,12 @@ def test_fan_out_branches(spark, tables):
         ("users", "blue", 1), ("users", "red", 1),
         ("votes", "blue", 1), ("votes", "pink", 1), ("votes", "red", 2),
     ]
+
+
+def test_vote_count_fail_mode(spark, tables):
+    import pytest
+
+    src = tables(colour_votes=log_rows(["a,red", "no comma here"]))  # made-up votes
+    assert _counts(votes.vote_count(spark, src)) == {"red": 1}
+    with pytest.raises(Exception, match="unusable record at seq 1: no_colour"):
+        votes.vote_count(spark, src, on_error="fail").collect()
