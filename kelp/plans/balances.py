@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kelp.functions.transactions import decode_transaction_values
 from kelp.operators.aggregates import aggregate_by_key
 from kelp.operators.ordered import count_rows, max_of, running_aggregates, session_numbers, sum_of
-from kelp.operators.records import drop_redeliveries
+from kelp.operators.records import drop_redeliveries, fail_on_reject
 from kelp.sources.logs import read_log
 from kelp.sources.outputs import append_log, materialize, write_table
 
@@ -68,18 +68,6 @@ def accepted_transactions(spark: SparkSession, source_dir: str, on_error: str =
     return drop_redeliveries(usable).select("seq", "key", "amount", "time")
 
 
-def fail_on_reject(df: DataFrame, on_error: str) -> DataFrame:
-    """With ``on_error="fail"``, raise on the first row with a reject reason."""
-    if on_error == "quarantine":
-        return df
-    if on_error != "fail":
-        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    failure = F.raise_error(
-        F.concat(F.lit("unusable record at seq "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"))
-    )
-    return df.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
-
-
 def transaction_rejects(tx: DataFrame) -> DataFrame:
     """Quarantine: ``seq, reason`` for every non-skipped record that fails."""
     return decode_transactions(tx).where(F.col("reason").isNotNull()).select("seq", "reason")

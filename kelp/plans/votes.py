@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from kelp.functions.votes import ALLOWED_COLOURS, vote_fields
 from kelp.operators.aggregates import count_by_key
-from kelp.plans.balances import fail_on_reject
 from kelp.operators.changelog import apply_tombstones
 from kelp.operators.joins import asof_join
 from kelp.operators.ordered import previous_value, running_aggregates, sum_of
-from kelp.operators.records import drop_reread_records, filter_allowed
+from kelp.operators.records import drop_reread_records, fail_on_reject, filter_allowed
 from kelp.plans.duckdb_text import duck_lower as _duck_lower
 from kelp.sources.logs import read_log
 from kelp.sources.outputs import fresh_dir, materialize, write_table
