@@ -39,6 +39,18 @@ _HOUR_MICROS = 3_600_000_000
 _DAY_MS = 86_400_000
 
 
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOBS = (
+    "account_balance",
+    "balance_json_records",
+    "running_balance_updates",
+    "write_events",
+    "rejected_transactions",
+    "hourly_account_totals",
+    "account_sessions",
+)
+
+
 def read_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_log(spark, source_dir, TRANSACTIONS_TABLE)
 

@@ -29,6 +29,14 @@ from kelp.sources.logs import read_log_stream
 from kelp.sources.outputs import fresh_dir
 
 
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOBS = (
+    "process_records",
+    "process_between_steps",
+    "process_with_state",
+)
+
+
 def process_records(spark: SparkSession, source_dir: str, marker: str = "important") -> DataFrame:
     """Records forwarded by the marker-and-upper-case processor.
 

@@ -29,6 +29,13 @@ _DAY_MICROS = 86_400_000_000
 LOGS = ("text_lines", "colour_votes", "bank_transactions", "preference_changelog")
 
 
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOBS = (
+    "quarantine_summary",
+    "late_record_report",
+)
+
+
 def _utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
 

@@ -30,6 +30,17 @@ from kelp.streaming import jobs
 from kelp.streaming.state import users_per_colour_stream
 
 
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOBS = (
+    "word_count_stream",
+    "vote_count_stream",
+    "current_preference_stream",
+    "flag_messages_stream",
+    "running_balance_stream",
+    "redelivery_dedup_within_watermark",
+)
+
+
 def _work(spark: SparkSession, purpose: str) -> tuple[str, str]:
     root = fresh_dir(spark, purpose)
     return os.path.join(root, "sink"), os.path.join(root, "checkpoint")

@@ -34,6 +34,22 @@ CONFIG_TABLE = "topic_configs"
 LOG_COLUMNS = ["seq", "log_partition", "key", "value", "ts"]
 
 
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOBS = (
+    "latest_by_key",
+    "apply_tombstones",
+    "compact_log",
+    "apply_retention",
+    "log_maintenance",
+    "regroup_changes",
+    "count_table_groups",
+    "export_json",
+    "ingest_json",
+    "drop_redeliveries",
+    "drop_reread_records",
+)
+
+
 def read_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_log(spark, source_dir, CHANGELOG_TABLE)
 

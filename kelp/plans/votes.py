@@ -36,6 +36,21 @@ VOTES_TABLE = "colour_votes"
 CHANGELOG_TABLE = "preference_changelog"
 
 
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOBS = (
+    "vote_count",
+    "current_preference_count",
+    "current_preference_count_trimmed",
+    "extract_pairs",
+    "allowed_votes",
+    "rejected_votes",
+    "current_preference_updates",
+    "fan_out",
+    "stage_through",
+    "votes_join_preferences",
+)
+
+
 def read_votes(spark: SparkSession, source_dir: str, columns=("seq", "value"), dedupe: bool = True) -> DataFrame:
     votes = read_log(spark, source_dir, VOTES_TABLE).select(*columns)
     return drop_reread_records(votes) if dedupe else votes

@@ -28,6 +28,20 @@ from kelp.sources.outputs import append_log, write_table
 TEXT_TABLE = "text_lines"
 
 
+# Jobs of this module runnable as ``job(spark, source_dir)``.
+JOBS = (
+    "word_count",
+    "word_count_nonempty",
+    "tokenize_lines",
+    "daily_word_count",
+    "merge_streams",
+    "word_count_records",
+    "coalesced_updates",
+    "marked_lines",
+    "flag_messages",
+)
+
+
 def read_lines(spark: SparkSession, source_dir: str, columns=("seq", "value")) -> DataFrame:
     """The text log with re-read copies removed, restricted to ``columns``."""
     return drop_reread_records(read_log(spark, source_dir, TEXT_TABLE).select(*columns))
