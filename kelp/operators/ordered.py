@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kelp.sources.outputs import materialize
+
 DEFAULT_BLOCK_SIZE = 1 << 16
 
 
@@ -178,10 +180,11 @@ def session_numbers(
     taken in (``time``, ``tiebreak``) order and numbered 1, 2, ... per key.
     ``block_of`` must not decrease along ``time`` (for example a day bucket).
 
-    One shuffle, by (key, block): a window finds starts inside each block;
-    one summary row per block (first and last time, starts inside) is enough
-    to decide whether a block's first row starts a session and how many
-    sessions came before, and is joined back.
+    One shuffle, by (key, block): a window finds starts inside each block
+    (its result is checkpointed, since two steps read it); one summary row
+    per block (first and last time, starts inside) is enough to decide
+    whether a block's first row starts a session and how many sessions came
+    before, and is joined back.
     """
     rows = df.withColumn("_blk", block_of)
     within = Window.partitionBy(*keys, "_blk").orderBy(time, tiebreak)
@@ -194,6 +197,9 @@ def session_numbers(
     starts = lagged.withColumn(
         "_start", ((F.col("_rn") > 1) & (F.col(time) - F.col("_lag") > gap)).cast("long")
     ).withColumn("_starts_so_far", F.sum("_start").over(upto))
+    # The windowed rows feed both the block summaries and the final join;
+    # checkpointing them runs the window once.
+    starts = materialize(starts)
 
     blocks = starts.groupBy(*keys, "_blk").agg(
         F.max(F.when(F.col("_rn") == 1, F.col(time))).alias("_first"),
