@@ -165,3 +165,16 @@ def read_latest_updates(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_latest")
     )
     return latest.select(*key_cols, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+def snapshot_updates(
+    spark: SparkSession, path: str, key_cols: list[str], out_path: str, schema=None
+) -> None:
+    """Write the current table of a published update log to a new location.
+
+    A long-running stream adds one batch folder per trigger, so reading its
+    current table costs more over time. A snapshot (latest record per key
+    from completed batches) compacts it into one table that readers can use
+    instead; the batch folders are left as they are.
+    """
+    write_table(read_latest_updates(spark, path, key_cols, schema), out_path)

@@ -185,3 +185,17 @@ def test_running_balance_stream_equals_batch(spark, odd_dir, work):
     streams.run_running_balance_stream(spark, src, out, ckpt, max_files_per_trigger=1)
     got = spark.read.parquet(out)
     assert_same_rows(spark_rows(got), spark_rows(balances.running_balance_updates(spark, odd_dir)), "running stream")
+
+
+def test_snapshot_of_published_updates(spark, odd_dir, work):
+    from kelp.sources.outputs import snapshot_updates
+
+    src, sink, ckpt, snap = work("src", "sink", "ckpt", "snap")
+    stage(spark, odd_dir, "text_lines", src, [0.5])
+    streams.run_word_count_stream(spark, src, sink, ckpt, max_files_per_trigger=1)
+    snapshot_updates(spark, sink, ["word"], snap)
+    assert_same_rows(
+        spark_rows(spark.read.parquet(snap)),
+        spark_rows(words.word_count(spark, odd_dir)),
+        "snapshot",
+    )
