@@ -162,8 +162,10 @@ def maintained_logs(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
     )
     for row in sorted(configs, key=lambda r: r["source_table"]):
         table = row["source_table"]
-        log = _drop_reread(read_log(spark, source_dir, table).select("seq", "key", "value", "ts"))
-        kept = maintain_log(log, row["cleanup_policy"], row["retention_ms"], _as_of_column(log, as_of))
+        raw = read_log(spark, source_dir, table).select("seq", "key", "value", "ts")
+        # Copies share their timestamp, so the greatest ts is taken from the
+        # raw log: a one-column scan instead of a de-duplication shuffle.
+        kept = maintain_log(_drop_reread(raw), row["cleanup_policy"], row["retention_ms"], _as_of_column(raw, as_of))
         yield table, kept.select(F.lit(table).alias("source"), "seq", "key", "value", "ts")
 
 
