@@ -24,6 +24,7 @@ from kelp.operators.records import drop_reread_records
 from kelp.plans.balances import DECODED_TRANSACTIONS_SQL, decode_transactions
 from kelp.plans.votes import vote_rejects
 from kelp.sources.logs import read_log
+from kelp.sources.outputs import materialize
 
 _DAY_MICROS = 86_400_000_000
 LOGS = ("text_lines", "colour_votes", "bank_transactions", "preference_changelog")
@@ -90,7 +91,9 @@ def late_record_report(spark: SparkSession, source_dir: str, threshold_ms: int =
     """
     frames = []
     for name in LOGS:
-        log = drop_reread_records(read_log(spark, source_dir, name).select("seq", "log_partition", "ts"))
+        # The narrow, de-duplicated log is read twice by the running maximum,
+        # so it is checkpointed once.
+        log = materialize(drop_reread_records(read_log(spark, source_dir, name).select("seq", "log_partition", "ts")))
         per_record = late_records(log, threshold_ms)
         frames.append(
             per_record.groupBy("log_partition").agg(
