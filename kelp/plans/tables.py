@@ -129,16 +129,19 @@ def run_apply_retention(spark: SparkSession, source_dir: str, out_path: str, **p
 
 
 def maintain_log(log: DataFrame, policy: str, retention_ms: int | None, as_of: Column) -> DataFrame:
-    """Apply one topic's cleanup policy to its (de-duplicated) log.
+    """Apply one topic's cleanup policy to its raw log (copies of a record included).
 
-    ``compact`` keeps each key's highest-``seq`` record (records with a null
-    key are kept as they are); ``delete`` with a retention keeps records with
-    ``ts`` at or after ``as_of`` minus the retention.
+    ``compact`` keeps each key's highest-``seq`` record; copies cannot change
+    which record that is, so only the records with a null key (kept as they
+    are) are de-duplicated. Otherwise the whole log is de-duplicated.
+    ``delete`` with a retention keeps records with ``ts`` at or after
+    ``as_of`` minus the retention; the filter reaches the scan.
     """
-    out = log
     if "compact" in policy:
         keyed = cl.latest_by_key(log.where(F.col("key").isNotNull()), "key", "seq")
-        out = keyed.select(*log.columns).unionByName(log.where(F.col("key").isNull()))
+        out = keyed.select(*log.columns).unionByName(_drop_reread(log.where(F.col("key").isNull())))
+    else:
+        out = _drop_reread(log)
     if "delete" in policy and retention_ms is not None:
         out = cl.apply_retention(out, as_of, retention_ms, policy)
     return out
@@ -163,9 +166,7 @@ def maintained_logs(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
     for row in sorted(configs, key=lambda r: r["source_table"]):
         table = row["source_table"]
         raw = read_log(spark, source_dir, table).select("seq", "key", "value", "ts")
-        # Copies share their timestamp, so the greatest ts is taken from the
-        # raw log: a one-column scan instead of a de-duplication shuffle.
-        kept = maintain_log(_drop_reread(raw), row["cleanup_policy"], row["retention_ms"], _as_of_column(raw, as_of))
+        kept = maintain_log(raw, row["cleanup_policy"], row["retention_ms"], _as_of_column(raw, as_of))
         yield table, kept.select(F.lit(table).alias("source"), "seq", "key", "value", "ts")
 
 
