@@ -199,3 +199,16 @@ def test_snapshot_of_published_updates(spark, odd_dir, work):
         spark_rows(words.word_count(spark, odd_dir)),
         "snapshot",
     )
+
+
+def test_vote_and_balance_stream_quarantines(spark, odd_dir, work):
+    vsink, vckpt, vq, bsink, bckpt, bq = work("vsink", "vckpt", "vq", "bsink", "bckpt", "bq")
+    streams.run_vote_count_stream(spark, odd_dir, vsink, vckpt, quarantine=vq)
+    expected_votes = votes.vote_rejects(votes.read_votes(spark, odd_dir), comma_filter=False)
+    assert_same_rows(spark_rows(spark.read.parquet(vq)), spark_rows(expected_votes), "vote quarantine")
+    streams.run_balance_stream(spark, odd_dir, bsink, bckpt, quarantine=bq)
+    assert_same_rows(
+        spark_rows(spark.read.parquet(bq)),
+        spark_rows(balances.rejected_transactions(spark, odd_dir)),
+        "transaction quarantine",
+    )
