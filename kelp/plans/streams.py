@@ -363,3 +363,15 @@ def running_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
     run_running_balance_stream(spark, source_dir, out, checkpoint, max_files_per_trigger=1)
     return spark.read.schema("seq long, key string, count long, balance long, time timestamp").parquet(out)
+
+
+def run_hourly_totals_stream(
+    spark: SparkSession, source_dir: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Per-account hourly totals over the transaction log, published per batch."""
+    stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger)
+    jobs.run_to_end(jobs.hourly_totals(stream), sink, checkpoint, "update")
+
+
+def published_hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
+    return jobs.read_updated(spark, sink, ["window_start", "key"], jobs.HOURLY_SCHEMA)

@@ -92,6 +92,30 @@ def balances(stream: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals(stream: DataFrame) -> DataFrame:
+    """Streaming per-account totals per UTC hour of transaction time.
+
+    An event-time tumbling window without a watermark: a late transaction
+    still counts in its own hour (the window's state is kept), which is what
+    the batch ``hourly_account_totals`` computes.
+    """
+    accepted = decode_transactions(stream).where(F.col("reason").isNull())
+    once = accepted.dropDuplicates(["producer_id", "producer_seq"])
+    return once.groupBy(F.window("time", "1 hour").start.alias("window_start"), "key").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("amount")
+    )
+
+
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("amount", T.LongType()),
+    ]
+)
+
+
 def line_rejects(stream: DataFrame) -> DataFrame:
     """Quarantine rows of a text stream: null values."""
     lines = stream.select("seq", "value").dropDuplicates(["seq"])

@@ -212,3 +212,14 @@ def test_vote_and_balance_stream_quarantines(spark, odd_dir, work):
         spark_rows(balances.rejected_transactions(spark, odd_dir)),
         "transaction quarantine",
     )
+
+
+def test_hourly_totals_stream_equals_batch(spark, odd_dir, work):
+    src, sink, ckpt = work("src", "sink", "ckpt")
+    stage(spark, odd_dir, "bank_transactions", src, [0.5], reverse=True)
+    streams.run_hourly_totals_stream(spark, src, sink, ckpt, max_files_per_trigger=1)
+    assert_same_rows(
+        spark_rows(streams.published_hourly_totals(spark, sink)),
+        spark_rows(balances.hourly_account_totals(spark, odd_dir)),
+        "hourly totals stream",
+    )
