@@ -375,3 +375,15 @@ def run_hourly_totals_stream(
 
 def published_hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
     return jobs.read_updated(spark, sink, ["window_start", "key"], jobs.HOURLY_SCHEMA)
+
+
+def run_daily_word_count_stream(
+    spark: SparkSession, source_dir: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Word counts per UTC day of the record timestamp over the text log, published per batch."""
+    stream = read_log_stream(spark, source_dir, "text_lines", max_files_per_trigger)
+    jobs.run_to_end(jobs.daily_word_counts(stream), sink, checkpoint, "update")
+
+
+def published_daily_word_counts(spark: SparkSession, sink: str) -> DataFrame:
+    return jobs.read_updated(spark, sink, ["day", "word"], jobs.DAILY_WORD_SCHEMA)

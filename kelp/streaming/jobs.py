@@ -92,6 +92,28 @@ def balances(stream: DataFrame) -> DataFrame:
     )
 
 
+def daily_word_counts(stream: DataFrame) -> DataFrame:
+    """Streaming word counts per UTC day of the record timestamp.
+
+    An event-time day window without a watermark, so late records count in
+    the day of their own timestamp, as in the batch ``daily_word_count``.
+    """
+    lines = stream.select("seq", "value", "ts").dropDuplicates(["seq"]).where(F.col("value").isNotNull())
+    start = F.window("ts", "1 day").start
+    day = F.date_from_unix_date(F.floor(F.unix_micros(start) / F.lit(86_400_000_000)).cast("int"))
+    tokens = lines.select("ts", F.explode(space_tokens(lower_text(F.col("value")))).alias("word"))
+    return tokens.groupBy(day.alias("day"), "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+DAILY_WORD_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
+
 def hourly_totals(stream: DataFrame) -> DataFrame:
     """Streaming per-account totals per UTC hour of transaction time.
 

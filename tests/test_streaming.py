@@ -223,3 +223,14 @@ def test_hourly_totals_stream_equals_batch(spark, odd_dir, work):
         spark_rows(balances.hourly_account_totals(spark, odd_dir)),
         "hourly totals stream",
     )
+
+
+def test_daily_word_count_stream_equals_batch(spark, odd_dir, work):
+    src, sink, ckpt = work("src", "sink", "ckpt")
+    stage(spark, odd_dir, "text_lines", src, [0.4], reverse=True)
+    streams.run_daily_word_count_stream(spark, src, sink, ckpt, max_files_per_trigger=1)
+    assert_same_rows(
+        spark_rows(streams.published_daily_word_counts(spark, sink)),
+        spark_rows(words.daily_word_count(spark, odd_dir)),
+        "daily word count stream",
+    )
