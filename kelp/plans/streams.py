@@ -387,3 +387,33 @@ def run_daily_word_count_stream(
 
 def published_daily_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     return jobs.read_updated(spark, sink, ["day", "word"], jobs.DAILY_WORD_SCHEMA)
+
+
+LATEST_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+    ]
+)
+
+
+def run_latest_by_key_stream(
+    spark: SparkSession, source_dir: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Upsert the preference changelog into its current table on a stream.
+
+    Each batch publishes the keys whose latest record changed; the highest
+    ``seq`` wins whatever order records arrive in, and a tombstone is
+    published as a null value so readers see the delete.
+    """
+    stream = read_log_stream(spark, source_dir, "preference_changelog", max_files_per_trigger)
+    latest = stream.groupBy("key").agg(F.max(F.struct("seq", "value", "ts")).alias("_l")).select(
+        "key", F.col("_l.value").alias("value"), F.col("_l.seq").alias("seq"), F.col("_l.ts").alias("ts")
+    )
+    jobs.run_to_end(latest, sink, checkpoint, "update")
+
+
+def published_latest_by_key(spark: SparkSession, sink: str) -> DataFrame:
+    return jobs.read_updated(spark, sink, ["key"], LATEST_SCHEMA)

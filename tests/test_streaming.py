@@ -234,3 +234,16 @@ def test_daily_word_count_stream_equals_batch(spark, odd_dir, work):
         spark_rows(words.daily_word_count(spark, odd_dir)),
         "daily word count stream",
     )
+
+
+def test_latest_by_key_stream_equals_batch_in_any_order(spark, odd_dir, work):
+    from kelp.plans import tables
+
+    src, sink, ckpt = work("src", "sink", "ckpt")
+    stage(spark, odd_dir, "preference_changelog", src, [0.3, 0.6], reverse=True)
+    streams.run_latest_by_key_stream(spark, src, sink, ckpt, max_files_per_trigger=1)
+    assert_same_rows(
+        spark_rows(streams.published_latest_by_key(spark, sink)),
+        spark_rows(tables.latest_by_key(spark, odd_dir)),
+        "latest by key stream",
+    )
