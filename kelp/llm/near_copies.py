@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelp.llm.blocks import in_blocks, map_groups
 from kelp.llm.components import components
 from kelp.llm.shingles import shingle_sets
 from kelp.llm.texts import map_texts, read_table, whole_text
@@ -66,18 +67,6 @@ def _described(documents: DataFrame, words: int, id_col: str, text_col: str) ->
     return made.select("row.id", "row.text_hash", "n_shingles", "digest", "signature")
 
 
-def _in_blocks(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
-    """Rows with ``low`` and ``high``, once for each pair of blocks that theirs belongs to.
-
-    Groups of one member are left out; those of at most ``size`` members are one block.
-    """
-    counts = rows.groupBy(group).agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / size).cast("int")
-    placed = rows.join(counts, group).withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int")).withColumn("blocks", blocks)
-    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return other.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("members", "block", "blocks", "other")
-
-
 def _link(rows: DataFrame, keys: list[str], linked: Callable[[pd.DataFrame], Callable[[int], np.ndarray]]) -> DataFrame:
     """Edges ``a, b`` of a spanning forest over the ``digest`` of each group's rows.
 
@@ -99,20 +88,7 @@ def _link(rows: DataFrame, keys: list[str], linked: Callable[[pd.DataFrame], Cal
                 waiting += new.tolist()
                 yield from ((names[at], names[i]) for i in new)
 
-    def run(batches):
-        # Rows come sorted by group; a group may go on in the next batch.
-        held = None
-        for batch in batches:
-            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            changes = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()
-            starts = np.flatnonzero(changes).tolist()
-            edges = [e for a, b in zip(starts, starts[1:]) for e in forest(batch.iloc[a:b])]
-            held = batch.iloc[starts[-1] :] if starts else batch
-            yield pd.DataFrame(edges, columns=["a", "b"])
-        if held is not None and len(held):
-            yield pd.DataFrame(list(forest(held)), columns=["a", "b"])
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, "a binary, b binary")
+    return map_groups(rows, keys, forest, "a binary, b binary")
 
 
 def _similar_signatures(part: pd.DataFrame):
@@ -167,9 +143,9 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_col:
             kept = [F.substring("signature", 1 + size * chunk + 2 * i, 2) for i in range(PER_CHUNK) if i != gap]
             keys.append(F.xxhash64(F.lit(PER_CHUNK * chunk + gap), F.concat(*kept)))
     keyed = sets.select(F.explode(F.array(*keys)).alias("key"), "digest")
-    candidates = _in_blocks(keyed, "key", "digest", SIGNATURES_PER_BLOCK).join(sets.select("digest", "signature"), "digest")
+    candidates = in_blocks(keyed, "key", "digest", SIGNATURES_PER_BLOCK).join(sets.select("digest", "signature"), "digest")
     rough = materialize(components(_link(candidates, ["key", "low", "high"], _similar_signatures)))
-    placed = _in_blocks(rough.withColumnRenamed("node", "digest"), "component", "digest", TEXTS_PER_BLOCK)
+    placed = in_blocks(rough.withColumnRenamed("node", "digest"), "component", "digest", TEXTS_PER_BLOCK)
     wanted = rough.select(F.col("node").alias("digest")).join(sets, "digest").select("digest", "row.id", "row.text_hash")
     texts = documents.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     found = texts.join(wanted, (texts["id"].eqNullSafe(wanted["id"])) & (texts["text_hash"] == wanted["text_hash"])).select("digest", "text")

@@ -125,6 +125,27 @@ def train_and_find(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     return find_secrets(documents, ratios, id_col, text_col)
 
 
+def mask_secrets(documents: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``documents`` with every secret in ``text_col`` replaced by ``mask``; overlapping ones by one mask.
+
+    All columns and rows stay. Texts without secrets, null ones included, are
+    not changed.
+    """
+    rows = documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    found = train_and_find(rows, "row")
+    text = F.make_valid_utf8(F.col(f"row.{text_col}").cast("string"))
+
+    def cut(state: Column, secret: Column) -> Column:
+        before = F.concat(F.substr(text, state["at"] + 1, secret["start"] - state["at"]), F.lit(mask))
+        written = F.concat(state["text"], F.when(secret["start"] >= state["at"], before).otherwise(""))
+        return F.struct(F.greatest(state["at"], secret["end"]).alias("at"), written.alias("text"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    masked = F.aggregate("secrets", begin, cut, lambda state: F.concat(state["text"], F.substr(text, state["at"] + 1)))
+    changed = F.when(F.size("secrets") > 0, masked).otherwise(F.col(f"row.{text_col}"))
+    return found.select(*(changed.alias(c) if c == text_col else F.col(f"row.{c}") for c in documents.columns))
+
+
 def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, their digest, and all places."""
     found = train_and_find(read_table(spark, source_dir, "documents"))
