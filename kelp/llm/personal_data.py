@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelp.llm.spans import apart, match_spans, written
+from kelp.llm.spans import apart, count_of, match_spans, written
 from kelp.llm.texts import read_table, whole_text
 from kelp.sources.outputs import materialize
 
@@ -183,7 +183,7 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     strict = F.filter("spans", lambda s: s["kind"] != "contact")
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in FORMS),
+        *(count_of(F.col("spans"), k).alias(f"n_{k}") for k in FORMS),
         F.sha2(written(strict), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )

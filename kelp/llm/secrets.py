@@ -17,7 +17,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelp.llm.spans import apart, match_spans, written
+from kelp.llm.spans import apart, count_of, match_spans, written
 from kelp.llm.texts import read_table, whole_text
 
 #: Known forms in the order in which equal starts are listed.
@@ -152,7 +152,7 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["kind"] != "random")
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in FORMS),
+        *(count_of(F.col("secrets"), k).alias(f"n_{k}") for k in FORMS),
         F.sha2(written(known), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
