@@ -26,29 +26,36 @@ def in_blocks(rows: DataFrame, group: str, member: str, size: int, least: int =
 
 
 def map_groups(
-    rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], Iterable[tuple]], columns: str, together: int = 1
+    rows: DataFrame, keys: list[str], work: Callable[[dict[str, np.ndarray]], Iterable[tuple]], columns: str, together: int = 1
 ) -> DataFrame:
     """The tuples that ``work`` returns for each group of ``keys``, as ``columns``.
 
-    With ``together``, small groups that follow each other are passed as one
-    until they have that many rows.
+    ``work`` gets the group's columns as arrays. With ``together``, small
+    groups that follow each other are passed as one until they have that many
+    rows.
     """
     names = [part.split()[0] for part in columns.split(", ")]
 
+    def cut(held: dict[str, np.ndarray], start: int, end: int | None) -> dict[str, np.ndarray]:
+        return {name: values[start:end] for name, values in held.items()}
+
     def run(batches):
         # Rows come sorted by group; a group may go on in the next batch.
-        held = None
+        held: dict[str, np.ndarray] = {}
         for batch in batches:
-            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            starts = np.flatnonzero((batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()).tolist()
-            made, at = [], 0
-            for start in starts[1:]:
+            new = {name: batch[name].to_numpy() for name in batch}
+            held = {name: np.concatenate([held[name], new[name]]) for name in new} if held else new
+            changes = np.zeros(len(held[keys[0]]), dtype=bool)
+            for key in keys:
+                changes[1:] |= held[key][1:] != held[key][:-1]
+            starts, made, at = np.flatnonzero(changes).tolist(), [], 0
+            for start in starts:
                 if start - at >= together or start == starts[-1]:
-                    made += work(batch.iloc[at:start])
+                    made += work(cut(held, at, start))
                     at = start
-            held = batch.iloc[at:]
+            held = cut(held, at, None)
             yield pd.DataFrame(made, columns=names)
-        if held is not None and len(held):
+        if held:
             yield pd.DataFrame(list(work(held)), columns=names)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, columns)

@@ -23,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.unionByName(lowest.where("a > low").select("a", F.col("low").alias("b"))).distinct()
+        larger = larger.unionByName(lowest.where("a > low").select("a", F.col("low").alias("b")))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = materialize(smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())

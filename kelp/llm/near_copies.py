@@ -23,7 +23,6 @@ from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +66,16 @@ def _described(documents: DataFrame, words: int, id_col: str, text_col: str) ->
     return made.select("row.id", "row.text_hash", "n_shingles", "digest", "signature")
 
 
-def _link(rows: DataFrame, keys: list[str], linked: Callable[[pd.DataFrame], Callable[[int], np.ndarray]]) -> DataFrame:
+def _link(rows: DataFrame, keys: list[str], linked: Callable[[dict[str, np.ndarray]], Callable[[int], np.ndarray]]) -> DataFrame:
     """Edges ``a, b`` of a spanning forest over the ``digest`` of each group's rows.
 
     ``linked`` prepares a group and returns a function from a row's number to
     a mask of the rows it is linked to.
     """
 
-    def forest(part: pd.DataFrame):
-        part = part.drop_duplicates("digest")
-        names, neighbours = part["digest"].to_numpy(), linked(part)
-        left = np.ones(len(part), dtype=bool)
+    def forest(part: dict[str, np.ndarray]):
+        names, neighbours = part["digest"], linked(part)
+        left = np.ones(len(names), dtype=bool)
         while left.any():
             waiting = [int(np.flatnonzero(left)[0])]
             left[waiting] = False
@@ -91,13 +89,13 @@ def _link(rows: DataFrame, keys: list[str], linked: Callable[[pd.DataFrame], Cal
     return map_groups(rows, keys, forest, "a binary, b binary")
 
 
-def _similar_signatures(part: pd.DataFrame):
-    values = np.frombuffer(b"".join(part["signature"]), dtype=np.uint16).reshape(len(part), VALUES)
+def _similar_signatures(part: dict[str, np.ndarray]):
+    values = np.frombuffer(b"".join(part["signature"]), dtype=np.uint16).reshape(-1, VALUES)
     return lambda i: (values != values[i]).sum(axis=1) <= MOST_DIFFERENT
 
 
 def _similar_sets(words: int, percent: int):
-    def prepare(part: pd.DataFrame):
+    def prepare(part: dict[str, np.ndarray]):
         sets = list(shingle_sets(part["text"].tolist(), words))
         sizes = np.array([len(s) for s in sets])
         _, numbers = np.unique(np.concatenate(sets), return_inverse=True)

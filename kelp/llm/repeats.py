@@ -129,9 +129,9 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     def search(part):
         """Runs of repeated windows in pieces of one or more groups."""
         # A piece of a large group comes once for each pair of blocks, but must not repeat itself.
-        part = part.drop_duplicates(["core", "whole"])
-        found = repeated_places(part["piece"].tolist(), length)
-        for core, whole, times, piece, places in zip(part["core"], part["whole"], part["times"], part["piece"], found):
+        pieces = {(c, w): (t, p) for c, w, t, p in zip(*(part[x].tolist() for x in ("core", "whole", "times", "piece")))}
+        found = repeated_places([piece for _, piece in pieces.values()], length)
+        for ((core, whole), (times, piece)), places in zip(pieces.items(), found):
             if times > 1:
                 places = np.arange(len(piece) - length + 1)
             if len(places):
