@@ -35,9 +35,9 @@ def space_tokens(col: Column, drop_empty: bool = False) -> Column:
 
     With ``drop_empty`` every empty token is dropped.
     """
-    # Strip trailing U+0020 only; \z anchors at the very end, so a line that
-    # ends in a line break keeps its spaces before the break.
-    trimmed = F.regexp_replace(col, " +\\z", "")
+    # Strips U+0020 only, so a line that ends in a line break keeps its spaces
+    # before the break.
+    trimmed = F.rtrim(col)
     tokens = (
         F.when(col == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

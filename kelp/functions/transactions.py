@@ -19,6 +19,8 @@ All of it is built-in Spark: the value is parsed once into a VARIANT with
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ INSTANT_PATTERN = (
     "(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\\z"
 )
 
+# A number as text: digits with an optional sign, fraction and exponent.
+NUMBER_PATTERN = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+
 # Reasons a transaction is quarantined, in the order they are checked.
 REJECT_REASONS = ("bad_json", "not_object", "no_amount", "no_time", "bad_time")
 
@@ -51,27 +56,6 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def _last_char(value: Column) -> Column:
-    """Last character before any trailing JSON white space."""
-    return F.regexp_extract(value, "(.)" + _JSON_SPACE + "\\z", 1)
-
-
-def _ends_like_kind(last: Column, kind: Column) -> Column:
-    """The document's last character agrees with its kind.
-
-    The JSON parser stops after the first complete value, so text trailing it
-    (``{"a":1} junk``) would otherwise pass as well-formed.
-    """
-    return (
-        F.when(kind == "object", last == "}")
-        .when(kind == "array", last == "]")
-        .when(kind == "string", last == '"')
-        .when(kind == "boolean", last == "e")
-        .when(kind == "null", last == "l")
-        .otherwise(last.rlike("[0-9.]"))
-    )
-
-
 def _materialize(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Add ``fields`` through a one-row generator.
 
@@ -92,14 +76,18 @@ def parse_json_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed once per row.
     """
     value = F.col(value_col)
-    parsed = _materialize(
-        df,
-        {"_raw": F.try_parse_json(value), "_kind0": json_kind(value), "_last": _last_char(value)},
-    )
-    well_formed = F.col("_raw").isNotNull() & _ends_like_kind(F.col("_last"), F.col("_kind0"))
+    # The parser stops after the first complete value. Set into an array before
+    # a mark, the text is one document only if the mark comes right after it.
+    mark = uuid.uuid4().hex
+    marked = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{mark}"]')))
+    parsed = _materialize(df, {"_raw": marked, "_kind0": json_kind(value)})
+    well_formed = F.try_variant_get("_raw", "$[1]", "string") == mark
     return parsed.withColumns(
-        {"doc": F.when(well_formed, F.col("_raw")), "kind": F.when(well_formed, F.col("_kind0"))}
-    ).drop("_raw", "_kind0", "_last")
+        {
+            "doc": F.when(well_formed, F.try_variant_get("_raw", "$[0]", "variant")),
+            "kind": F.when(well_formed, F.col("_kind0")),
+        }
+    ).drop("_raw", "_kind0")
 
 
 def decode_transaction_values(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -118,6 +106,7 @@ def decode_transaction_values(df: DataFrame, value_col: str = "value") -> DataFr
     parsed = parse_json_documents(df, value_col)
     doc = F.col("doc")
     time_text = F.try_variant_get(doc, "$.time", "string")
+    amount_text = F.try_variant_get(doc, "$.amount", "string")
     members = _materialize(
         parsed,
         {
@@ -125,7 +114,7 @@ def decode_transaction_values(df: DataFrame, value_col: str = "value") -> DataFr
             "_has_time": F.try_variant_get(doc, "$.time", "variant").isNotNull(),
             "amount": F.coalesce(
                 F.try_variant_get(doc, "$.amount", "bigint"),
-                F.try_variant_get(doc, "$.amount", "double").try_cast("bigint"),
+                F.when(amount_text.rlike(NUMBER_PATTERN), amount_text.try_cast("decimal(38,9)").try_cast("bigint")),
                 F.lit(0).cast("bigint"),
             ),
             "_time_ok": time_text.rlike(INSTANT_PATTERN),

@@ -45,7 +45,7 @@ def vote_fields(value: Column, trim: bool = False) -> VoteFields:
                    is false the line has no colour field and is rejected.
     ``user`` and ``colour`` are null when ``has_colour`` is false.
     """
-    stripped = F.regexp_replace(value, ",+\\z", "")
+    stripped = F.rtrim(value, F.lit(","))
     has_colour = F.instr(stripped, ",") > 0
     parts = F.split(stripped, ",", 3)
     user = lower_text(F.get(parts, 0))

@@ -121,7 +121,7 @@ def instant_text(time: Column) -> Column:
     Computed from epoch milliseconds, so it does not depend on the session
     time zone.
     """
-    ms = F.floor(F.unix_micros(time) / F.lit(1000)).cast("bigint")
+    ms = F.unix_millis(time)
     day = F.floor(ms / F.lit(_DAY_MS)).cast("bigint")
     of_day = ms - day * F.lit(_DAY_MS)
     date = F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd")
@@ -234,7 +234,7 @@ def account_sessions(
     accepted = accepted_transactions(spark, source_dir)
     rows = accepted.select(
         "key", "seq", "amount",
-        F.floor(F.unix_micros("time") / F.lit(1000)).cast("bigint").alias("t"),
+        F.unix_millis("time").alias("t"),
     )
     bucket = F.floor(F.col("t") / F.lit(bucket_ms)).cast("bigint")
     numbered = session_numbers(rows, ["key"], "t", "seq", gap_ms, bucket)

@@ -323,7 +323,7 @@ def running_balances(stream: DataFrame) -> DataFrame:
     """
     accepted = decode_transactions(stream).where(F.col("reason").isNull())
     once = accepted.dropDuplicates(["producer_id", "producer_seq"]).select(
-        "seq", "key", "amount", F.floor(F.unix_micros("time") / F.lit(1000)).cast("bigint").alias("time_ms")
+        "seq", "key", "amount", F.unix_millis("time").alias("time_ms")
     )
     folded = fold_with_state(
         once, "key", "seq", RunningBalanceFold(), RUNNING_BALANCE_SCHEMA, RUNNING_BALANCE_COLUMNS

@@ -54,14 +54,17 @@ def read_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_log(spark, source_dir, CHANGELOG_TABLE)
 
 
-def greatest_ts(df: DataFrame, ts: str = "ts") -> dt.datetime | None:
-    """The log's greatest timestamp: one distributed aggregate, one value back."""
-    return df.agg(F.max(ts)).first()[0]
+def greatest_ts(df: DataFrame, ts: str = "ts") -> Column:
+    """The log's greatest timestamp, from one distributed aggregate.
+
+    It passes through Python as microseconds: a local date and time would be
+    ambiguous when clocks are set back.
+    """
+    return F.timestamp_micros(F.lit(df.agg(F.max(F.unix_micros(ts))).first()[0]).cast("bigint"))
 
 
 def _as_of_column(df: DataFrame, as_of) -> Column:
-    value = as_of if as_of is not None else greatest_ts(df)
-    return F.lit(value).cast("timestamp")
+    return greatest_ts(df) if as_of is None else F.lit(as_of).cast("timestamp")
 
 
 def latest_by_key(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -103,29 +103,7 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return spread(reader.load(table_path(base_dir, name, fmt)))
-
-
-def spread(df: DataFrame, bytes_per_partition: int = 128 << 10) -> DataFrame:
-    """Spread a scan that yields fewer splits than its size warrants.
-
-    A log stored as a few large row groups is read by as many tasks as it
-    has row groups, so per-row work before the first shuffle (JSON decoding,
-    parsing) would run on a few cores. Such a scan is redistributed
-    round-robin into one partition per ``bytes_per_partition`` of input, at
-    most the cluster's default parallelism. Scans that already have that many
-    splits (any large log) and small tables are left alone.
-    """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        target = min(df.sparkSession.sparkContext.defaultParallelism, size // bytes_per_partition)
-        splits = df.rdd.getNumPartitions()
-    except AttributeError:
-        # A session without access to plan statistics: leave the scan as it is.
-        return df
-    if target > 1 and splits < target:
-        return df.repartition(target)
-    return df
+    return reader.load(table_path(base_dir, name, fmt))
 
 
 def read_log_stream(

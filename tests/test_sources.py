@@ -1,10 +1,10 @@
-"""Log sources: fixed schemas, scan spreading, Kafka record layout."""
+"""Log sources: fixed schemas, Kafka record layout."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kelp.sources.logs import from_kafka_records, read_log, spread, to_kafka_records
+from kelp.sources.logs import from_kafka_records, read_log, to_kafka_records
 
 
 def test_kafka_layout_round_trip(spark):
@@ -24,13 +24,6 @@ def test_invalid_utf8_is_replaced_not_fatal(spark):
     assert from_kafka_records(kafka).first()["value"] == "ok�"
 
 
-def test_small_tables_are_not_spread(spark, sf_small):
-    configs = read_log(spark, sf_small, "topic_configs")
-    assert configs.rdd.getNumPartitions() == 1
-    df = spark.range(10)
-    assert spread(df, bytes_per_partition=1 << 40) is df
-
-
 def test_filters_reach_the_scan(spark, sf_mid):
     df = read_log(spark, sf_mid, "bank_transactions").where(F.col("seq") > 10).select("seq", "key")
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import log_rows
 from kelp.functions.text import lower_text, space_tokens, upper_text
+from kelp.functions.votes import vote_fields
 from kelp.plans import words
 
 
@@ -82,3 +83,11 @@ def test_word_count_records_wire_form(spark, tables):
     row = words.word_count_records(spark, src).first()
     assert bytes(row["key"]) == "é".encode("utf-8")
     assert bytes(row["value"]) == (2).to_bytes(8, "big", signed=True)
+
+
+def test_long_runs_of_spaces_and_commas_take_linear_time(spark):
+    line = "a" + " " * 100_000 + "b"
+    df = spark.createDataFrame([(line, line.replace(" ", ","))], "text string, vote string")
+    fields = vote_fields(F.col("vote"))
+    row = df.select(F.size(space_tokens(F.col("text"))), fields.user, fields.colour).first()
+    assert tuple(row) == (100_001, "a", "")

@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import pytest
+
+from kelp.functions.transactions import decode_transaction_values, parse_json_documents
 from kelp.plans import balances
 
 T0 = dt.datetime(2026, 3, 1)
@@ -133,3 +136,33 @@ def test_fail_mode_stops_at_the_first_unusable_record(spark, tables):
     assert balances.account_balance(spark, src).count() == 1
     with pytest.raises(Exception, match="unusable record at seq 1: bad_json"):
         balances.account_balance(spark, src, on_error="fail").collect()
+
+
+@pytest.mark.parametrize(
+    "value,well_formed",
+    [
+        ('{"a":1}', True),
+        (' [1, 2] \n', True),
+        ("null", True),
+        ('"x"', True),
+        ('{"a":1} }', False),
+        ('{"a":1}{"x":1}', False),
+        ('{"a":1} junk}', False),
+        ("1,2", False),
+        ("1]", False),
+        ('"a', False),
+        ("", False),
+    ],
+)
+def test_text_after_a_document_is_not_json(spark, value, well_formed):
+    df = parse_json_documents(spark.createDataFrame([(value,)], "value string"))
+    assert df.where("kind is not null").count() == int(well_formed)
+
+
+@pytest.mark.parametrize(
+    "amount,expected",
+    [('"12d"', 0), ('"0x1p3"', 0), ('"9007199254740993.5"', 9007199254740993), ('"-3.9"', -3), ("2.5", 2), ("1e2", 100), ('"1e2"', 100), ("true", 1)],
+)
+def test_amounts_are_read_as_plain_numbers(spark, amount, expected):
+    value = f'{{"amount":{amount},"time":"2026-01-01T00:00:00Z"}}'
+    assert decode_transaction_values(spark.createDataFrame([(value,)], "value string")).first().amount == expected
