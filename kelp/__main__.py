@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from kelp.plans import balances, processing, quality, streams, tables, votes, words
+from kelp.plans import audits, balances, processing, quality, streams, tables, votes, words
 
-MODULES = (words, votes, balances, tables, processing, quality, streams)
+MODULES = (words, votes, balances, tables, processing, quality, streams, audits)
 
 
 def jobs() -> dict:

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelp.sources.outputs import materialize
 
 DEFAULT_BLOCK_SIZE = 1 << 16
 
@@ -165,59 +164,25 @@ def previous_value(
     return out.drop("_blk", "_carry", "_rn", "_lag")
 
 
-def session_numbers(
-    df: DataFrame,
-    keys: list[str],
-    time: str,
-    tiebreak: str,
-    gap: int,
-    block_of: Column,
-    name: str = "session",
-) -> DataFrame:
-    """Number each key's sessions: a new one starts where ``time`` jumps by more than ``gap``.
-
-    ``time`` is a number (for example epoch milliseconds); rows of a key are
-    taken in (``time``, ``tiebreak``) order and numbered 1, 2, ... per key.
-    ``block_of`` must not decrease along ``time`` (for example a day bucket).
+def sessions(df: DataFrame, keys: list[str], time: str, gap: int, sums: list[str], bucket: int) -> DataFrame:
+    """One row per session: ``keys``, ``first`` and ``last`` time, ``count`` and the sum of each of ``sums``.
 
-    One shuffle, by (key, block): a window finds starts inside each block
-    (its result is checkpointed, since two steps read it); one summary row
-    per block (first and last time, starts inside) is enough to decide
-    whether a block's first row starts a session and how many sessions came
-    before, and is joined back.
+    ``time`` is a number (for example epoch milliseconds); a session ends
+    where the next row of its key is more than ``gap`` away. Rows within a
+    ``bucket`` of time, at most ``gap`` wide, always share a session. So rows
+    are first summed up per key and bucket, which combines before the
+    shuffle, and only these summaries are put in order.
     """
-    rows = df.withColumn("_blk", block_of)
-    within = Window.partitionBy(*keys, "_blk").orderBy(time, tiebreak)
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lagged = rows.select(
-        "*",
-        F.row_number().over(within).alias("_rn"),
-        F.lag(time).over(within).alias("_lag"),
-    )
-    starts = lagged.withColumn(
-        "_start", ((F.col("_rn") > 1) & (F.col(time) - F.col("_lag") > gap)).cast("long")
-    ).withColumn("_starts_so_far", F.sum("_start").over(upto))
-    # The windowed rows feed both the block summaries and the final join;
-    # checkpointing them runs the window once.
-    starts = materialize(starts)
-
-    blocks = starts.groupBy(*keys, "_blk").agg(
-        F.max(F.when(F.col("_rn") == 1, F.col(time))).alias("_first"),
-        F.max_by(F.col(time), F.col("_rn")).alias("_last"),
-        F.sum("_start").alias("_inner"),
-    )
-    by_block = Window.partitionBy(*keys).orderBy("_blk")
-    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    opening = blocks.withColumn("_prev_last", F.lag("_last").over(by_block)).withColumn(
-        "_opens", (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)).cast("long")
-    )
-    offsets = opening.select(
-        *keys,
-        "_blk",
-        "_opens",
-        F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(before), F.lit(0)).alias("_offset"),
-    )
-    numbered = starts.join(offsets, on=[*keys, "_blk"], how="inner").withColumn(
-        name, F.col("_offset") + F.col("_opens") + F.col("_starts_so_far")
+    if not 0 < bucket <= gap:
+        raise ValueError("a bucket must not be wider than the gap")
+    at = (F.col(time) - F.pmod(F.col(time), F.lit(bucket))).alias("_bucket")
+    totals = [F.sum(c).alias(c) for c in sums]
+    parts = df.groupBy(*keys, at).agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("count"), *totals)
+    ordered = Window.partitionBy(*keys).orderBy("_bucket")
+    before = F.lag("last").over(ordered)
+    marked = parts.withColumn("_new", F.when(F.col("first") - before <= gap, 0).otherwise(1))
+    numbered = marked.withColumn("_session", F.sum("_new").over(ordered))
+    whole = numbered.groupBy(*keys, "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("count").alias("count"), *totals
     )
-    return numbered.drop("_blk", "_rn", "_lag", "_start", "_starts_so_far", "_opens", "_offset")
+    return whole.drop("_session")

@@ -121,6 +121,15 @@ class KeyedFold:
     def step(self, state: tuple, row: dict) -> tuple[tuple, tuple | None]:
         raise NotImplementedError
 
+    def fold(self, state: tuple, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame | list[tuple]]:
+        """The state after ``rows`` and their output; override it to work on whole columns."""
+        out = []
+        for row in rows.to_dict("records"):
+            state, emitted = self.step(state, row)
+            if emitted is not None:
+                out.append(emitted)
+        return state, out
+
 
 def fold_with_state(
     df: DataFrame,
@@ -139,12 +148,8 @@ def fold_with_state(
 
     def apply(key_tuple, frames, state):
         current = state.get if state.exists else fold.initial()
-        out = []
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        for row in pdf.to_dict("records"):
-            current, emitted = fold.step(current, row)
-            if emitted is not None:
-                out.append(emitted)
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
+        current, out = fold.fold(current, rows)
         state.update(current)
         yield pd.DataFrame(out, columns=out_columns)
 

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from kelp.functions.text import upper_text
 
 
-def drop_reread_records(df: DataFrame) -> DataFrame:
-    """Keep one copy of records a consumer landed more than once.
-
-    A re-read segment stores the very same row again (same ``seq`` and the
-    same content), so whole-row ``distinct`` keeps exactly one row per log
-    position. It plans as a hash aggregate with map-side partial
-    aggregation, so copies that sit in the same input split never reach the
-    shuffle. Select the needed columns first: only those are shuffled.
+def drop_reread_records(log: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``columns`` of a log, once per record, also where a consumer landed it twice.
+
+    Positions repeat across partitions, so ``log_partition`` and ``seq``
+    together name a record. A re-read segment stores the very same row again,
+    so ``distinct`` over these and ``columns`` keeps one row per record. It
+    plans as a hash aggregate with map-side partial aggregation, so copies
+    that sit in the same input split never reach the shuffle.
     """
-    return df.distinct()
+    return log.select(*dict.fromkeys(("log_partition", "seq", *columns))).distinct().select(*columns)
 
 
 def drop_redeliveries(

@@ -23,12 +23,12 @@ operators of ``kelp.operators.ordered``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelp.functions.transactions import decode_transaction_values
 from kelp.operators.aggregates import aggregate_by_key
-from kelp.operators.ordered import count_rows, max_of, running_aggregates, session_numbers, sum_of
+from kelp.operators.ordered import count_rows, max_of, running_aggregates, sessions, sum_of
 from kelp.operators.records import drop_redeliveries, fail_on_reject
 from kelp.sources.logs import read_log
 from kelp.sources.outputs import append_log, materialize, write_table
@@ -48,6 +48,7 @@ JOBS = (
     "rejected_transactions",
     "hourly_account_totals",
     "account_sessions",
+    "account_statements",
 )
 
 
@@ -226,24 +227,38 @@ def account_sessions(
     session_end, count, amount``; ``session_end`` is the last time plus the
     gap.
 
-    Sessions are numbered by ``session_numbers`` in ``bucket_ms`` buckets of
-    transaction time (one shuffle; a window holds one account's rows of one
-    minute, and the cross-bucket window one row per active minute); the
-    per-session aggregate then combines map-side.
+    Transactions are summed up per account and ``bucket_ms`` of time before
+    they are put in order.
     """
-    accepted = accepted_transactions(spark, source_dir)
-    rows = accepted.select(
-        "key", "seq", "amount",
-        F.unix_millis("time").alias("t"),
+    rows = accepted_transactions(spark, source_dir).select("key", "amount", F.unix_millis("time").alias("t"))
+    return sessions(rows, ["key"], "t", gap_ms, ["amount"], bucket_ms).select(
+        "key",
+        F.timestamp_millis("first").alias("session_start"),
+        F.timestamp_millis(F.col("last") + gap_ms).alias("session_end"),
+        "count",
+        F.col("amount").cast("bigint").alias("amount"),
+    )
+
+
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily statement per account: what it opened with, money in and out, what it closed with.
+
+    Columns ``key, day, count, opening, paid_in, paid_out, closing``, one row
+    per account and UTC day with a transaction. A late record belongs to the
+    day of its own time. ``rejected_transactions`` lists what is left out.
+    """
+    day = F.date_from_unix_date(F.expr("floor(unix_millis(time) / 86400000D)").cast("int"))
+    amount = F.col("amount")
+    days = accepted_transactions(spark, source_dir).groupBy("key", day.alias("day")).agg(
+        F.count("*").alias("count"),
+        F.sum(F.greatest(amount, F.lit(0))).cast("bigint").alias("paid_in"),
+        F.sum(-F.least(amount, F.lit(0))).cast("bigint").alias("paid_out"),
     )
-    bucket = F.floor(F.col("t") / F.lit(bucket_ms)).cast("bigint")
-    numbered = session_numbers(rows, ["key"], "t", "seq", gap_ms, bucket)
-    return numbered.groupBy("key", "session").agg(
-        F.timestamp_millis(F.min("t")).alias("session_start"),
-        F.timestamp_millis(F.max("t") + gap_ms).alias("session_end"),
-        F.count(F.lit(1)).alias("count"),
-        F.sum("amount").cast("bigint").alias("amount"),
-    ).drop("session")
+    upto = Window.partitionBy("key").orderBy("day")
+    closing = F.sum(F.col("paid_in") - F.col("paid_out")).over(upto).cast("bigint")
+    closed = days.withColumn("closing", closing)
+    opening = (F.col("closing") - F.col("paid_in") + F.col("paid_out")).alias("opening")
+    return closed.select("key", "day", "count", opening, "paid_in", "paid_out", "closing")
 
 
 def run_account_balance(spark: SparkSession, source_dir: str, out_path: str, quarantine_path: str) -> None:

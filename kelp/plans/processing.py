@@ -63,20 +63,21 @@ class MinuteStamper(RecordProcessor):
 def process_between_steps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declarative cleaning, then a user processor, then declarative steps.
 
-    1. declarative: drop re-read copies and null values;
+    1. declarative: drop re-read copies;
     2. processor: ``MinuteStamper`` rewrites ``ts`` and sets headers;
-    3. declarative: keep records whose ``chars`` header is positive.
+    3. declarative: turn the ``chars`` header into a number.
 
-    Columns ``seq, key, value, ts, headers`` (``headers`` a map).
+    Columns ``seq, key, value, ts, headers, chars`` (``headers`` a map), one
+    row per record.
     """
-    lines = read_lines(spark, source_dir, ("seq", "key", "value", "ts")).where(F.col("value").isNotNull())
+    lines = read_lines(spark, source_dir, ("seq", "key", "value", "ts"))
     processed = run_processor(
         lines,
         MinuteStamper,
         out_fields=("seq", "key", "value", "ts", "headers"),
         out_schema="seq long, key string, value string, ts timestamp, headers map<string,string>",
     )
-    return processed.where(F.col("headers")["chars"].cast("int") > 0)
+    return processed.withColumn("chars", F.col("headers")["chars"].cast("int"))
 
 
 class OverdraftFold(KeyedFold):

@@ -49,11 +49,11 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     rules); transactions (every row, retried sends included) for the first
     decoding rule they break.
     """
-    lines = drop_reread_records(read_log(spark, source_dir, "text_lines").select("seq", "value", "ts"))
+    lines = drop_reread_records(read_log(spark, source_dir, "text_lines"), ("seq", "value", "ts"))
     line_rejects = lines.where(F.col("value").isNull()).select(
         F.lit("text_lines").alias("source"), "ts", F.lit("null_value").alias("reason")
     )
-    votes = drop_reread_records(read_log(spark, source_dir, "colour_votes").select("seq", "value", "ts"))
+    votes = drop_reread_records(read_log(spark, source_dir, "colour_votes"), ("seq", "value", "ts"))
     vote_rej = vote_rejects(votes, comma_filter=False, keep=("ts",)).select(
         F.lit("colour_votes").alias("source"), "ts", "reason"
     )
@@ -93,7 +93,7 @@ def late_record_report(spark: SparkSession, source_dir: str, threshold_ms: int =
     for name in LOGS:
         # The narrow, de-duplicated log is read twice by the running maximum,
         # so it is checkpointed once.
-        log = materialize(drop_reread_records(read_log(spark, source_dir, name).select("seq", "log_partition", "ts")))
+        log = materialize(drop_reread_records(read_log(spark, source_dir, name), ("seq", "log_partition", "ts")))
         per_record = late_records(log, threshold_ms)
         frames.append(
             per_record.groupBy("log_partition").agg(

@@ -15,18 +15,20 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kelp.functions.votes import ALLOWED_COLOURS
 from kelp.operators.processors import KeyedFold, fold_with_state
 from kelp.plans.balances import decode_transactions
 from kelp.plans.votes import accepted_votes
-from kelp.sources.logs import read_log_stream
-from kelp.sources.outputs import fresh_dir
+from kelp.sources.logs import read_log, read_log_stream
+from kelp.sources.outputs import append_log, fresh_dir
 from kelp.streaming import jobs
+from kelp.streaming.copies import drop_copies
 from kelp.streaming.state import users_per_colour_stream
 
 
@@ -170,7 +172,7 @@ def redelivery_dedup_stream(stream: DataFrame, delay: str = "3 days") -> DataFra
     A retried send carries its first send's timestamp, so its copies fall
     within the watermark delay of each other; state for a send is dropped
     once the watermark passes it. Records arriving later than ``delay``
-    behind the latest timestamp are dropped by the watermark.
+    behind the latest timestamp do not pass; ``late_sends`` finds them.
     """
     return (
         stream.withWatermark("ts", delay)
@@ -179,6 +181,14 @@ def redelivery_dedup_stream(stream: DataFrame, delay: str = "3 days") -> DataFra
     )
 
 
+def late_sends(log: DataFrame, passed: DataFrame) -> DataFrame:
+    """Records of ``log`` whose send has no row in ``passed``, with the reason ``late``."""
+    sends = passed.select("producer_id", "producer_seq")
+    same = log["producer_id"].eqNullSafe(sends["producer_id"]) & log["producer_seq"].eqNullSafe(sends["producer_seq"])
+    late = log.join(sends, same, "left_anti")
+    return late.select("seq", "key", "value", "ts", "producer_id", "producer_seq", F.lit("late").alias("reason"))
+
+
 def redelivery_dedup_within_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming removal of retried sends, keeping state only within a watermark.
 
@@ -187,9 +197,20 @@ def redelivery_dedup_within_watermark(spark: SparkSession, source_dir: str) -> D
     """
     root = fresh_dir(spark, "redeliveries")
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    run_redelivery_dedup_stream(spark, source_dir, out, checkpoint, os.path.join(root, "late"))
+    return spark.read.schema(SENDS_SCHEMA).parquet(out)
+
+
+SENDS_SCHEMA = "seq long, key string, value string, ts timestamp, producer_id long, producer_seq long"
+
+
+def run_redelivery_dedup_stream(
+    spark: SparkSession, source_dir: str, out: str, checkpoint: str, quarantine: str, delay: str = "3 days"
+) -> None:
+    """Append one record per send to ``out``; sends that came too late go to ``quarantine``."""
     stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger=1)
     query = (
-        redelivery_dedup_stream(stream)
+        redelivery_dedup_stream(stream, delay)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -197,9 +218,8 @@ def redelivery_dedup_within_watermark(spark: SparkSession, source_dir: str) -> D
         .start(out)
     )
     query.awaitTermination()
-    return spark.read.schema(
-        "seq long, key string, value string, ts timestamp, producer_id long, producer_seq long"
-    ).parquet(out)
+    late = late_sends(read_log(spark, source_dir, "bank_transactions"), spark.read.schema(SENDS_SCHEMA).parquet(out))
+    append_log(late, quarantine, ["seq"])
 
 
 STAGED_SCHEMA = "seq long, key string, value string, ts timestamp"
@@ -221,8 +241,8 @@ def run_stage_through_stream(
     user's latest vote.
     """
     votes = read_log_stream(spark, source_dir, "colour_votes", max_files_per_trigger)
-    kept = accepted_votes(votes.select("seq", "value", "ts").dropDuplicates(["seq"]), keep=("seq", "ts"))
-    kept = kept.where(F.col("colour").isin(list(ALLOWED_COLOURS)))
+    kept = accepted_votes(votes, keep=("log_partition", "seq", "ts")).where(F.col("colour").isin(list(ALLOWED_COLOURS)))
+    kept = drop_copies(kept, ["seq", "ts", "user", "colour"])
     stage = (
         kept.select("seq", F.col("user").alias("key"), F.col("colour").alias("value"), "ts")
         .writeStream.format("parquet")
@@ -272,7 +292,7 @@ def run_fan_out_stream(
     """
     votes = read_log_stream(spark, source_dir, "colour_votes", max_files_per_trigger)
     clean = (
-        accepted_votes(votes.select("seq", "value").dropDuplicates(["seq"]))
+        drop_copies(accepted_votes(votes, keep=("log_partition", "seq")), ["seq", "user", "colour"])
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", os.path.join(checkpoint, "clean"))
@@ -306,6 +326,19 @@ class RunningBalanceFold(KeyedFold):
         new = (count + 1, balance + int(row["amount"]), max(latest, time_ms))
         return new, (row["seq"], row["key"], new[0], new[1], new[2])
 
+    def fold(self, state, rows):
+        count, balance, latest = state
+        out = pd.DataFrame(
+            {
+                "seq": rows["seq"],
+                "key": rows["key"],
+                "count": count + np.arange(1, len(rows) + 1),
+                "balance": balance + rows["amount"].cumsum(),
+                "time_ms": rows["time_ms"].cummax().clip(lower=latest),
+            }
+        )
+        return tuple(out.iloc[-1][["count", "balance", "time_ms"]].astype(int).tolist()), out
+
 
 RUNNING_BALANCE_COLUMNS = ["seq", "key", "count", "balance", "time_ms"]
 RUNNING_BALANCE_SCHEMA = "seq long, key string, count long, balance long, time_ms long"
@@ -318,7 +351,7 @@ def running_balances(stream: DataFrame) -> DataFrame:
     milliseconds, starting at 0 so it never falls before 1970) across
     micro-batches; within a batch an account's records are applied in
     ``seq`` order. Retried sends are removed first (the first copy to arrive
-    is kept). Equal to the batch ``running_balance_updates`` when the log
+    is kept); Spark allows no second keyed Python state before the fold. Equal to the batch ``running_balance_updates`` when the log
     arrives in ``seq`` order.
     """
     accepted = decode_transactions(stream).where(F.col("reason").isNull())

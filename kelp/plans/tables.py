@@ -276,7 +276,7 @@ def drop_reread_records(spark: SparkSession, source_dir: str) -> DataFrame:
     Columns ``source, seq, log_partition, key, value, ts``; nulls kept.
     """
     frames = [
-        _drop_reread(read_log(spark, source_dir, name).select(*LOG_COLUMNS)).select(
+        _drop_reread(read_log(spark, source_dir, name), LOG_COLUMNS).select(
             F.lit(name).alias("source"), *LOG_COLUMNS
         )
         for name in ("text_lines", "colour_votes")

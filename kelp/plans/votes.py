@@ -52,8 +52,8 @@ JOBS = (
 
 
 def read_votes(spark: SparkSession, source_dir: str, columns=("seq", "value"), dedupe: bool = True) -> DataFrame:
-    votes = read_log(spark, source_dir, VOTES_TABLE).select(*columns)
-    return drop_reread_records(votes) if dedupe else votes
+    votes = read_log(spark, source_dir, VOTES_TABLE)
+    return drop_reread_records(votes, columns) if dedupe else votes.select(*columns)
 
 
 def accepted_votes(votes: DataFrame, trim: bool = False, keep=("seq",)) -> DataFrame:

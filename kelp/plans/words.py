@@ -1,13 +1,13 @@
 """Word-count jobs over the free-text log.
 
 Every job here reads ``text_lines`` (``seq, log_partition, key, value, ts``),
-treats rows with equal ``seq`` as one record, lower-cases each line by full
+treats rows with equal ``log_partition`` and ``seq`` as one record, lower-cases each line by full
 Unicode case mapping and splits it on the single space U+0020 (see
 ``kelp.functions.space_tokens``). Null-valued lines are quarantined, never
 counted.
 
 Plan shape of ``word_count`` (checked with ``explain``): parquet scan of
-``seq, value`` -> partial hash aggregate (re-read copies) -> exchange by
+``log_partition, seq, value`` -> partial hash aggregate (re-read copies) -> exchange by
 ``seq, value`` -> generate tokens -> partial count per word -> exchange by
 word -> final count. Both aggregates combine map-side, so a frequent word
 costs one row per task before the shuffle.
@@ -44,7 +44,7 @@ JOBS = (
 
 def read_lines(spark: SparkSession, source_dir: str, columns=("seq", "value")) -> DataFrame:
     """The text log with re-read copies removed, restricted to ``columns``."""
-    return drop_reread_records(read_log(spark, source_dir, TEXT_TABLE).select(*columns))
+    return drop_reread_records(read_log(spark, source_dir, TEXT_TABLE), columns)
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:

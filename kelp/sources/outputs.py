@@ -33,8 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses the cluster's checkpoint folder: the SparkContext's, else the
     session's ``spark.checkpoint.dir`` (which then becomes the SparkContext's
-    too, so ``DataFrame.checkpoint`` can use it). Only when neither is set (a
-    local run) is a fresh folder under the system temp folder taken.
+    too, so ``DataFrame.checkpoint`` can use it). When neither is set, a
+    session on one machine takes a fresh folder under the system temp folder;
+    on a cluster, whose machines do not share that one, this is an error.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="kelp-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

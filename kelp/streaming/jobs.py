@@ -10,12 +10,13 @@ in a checkpoint (a restart resumes where it stopped), and publishes through
 - appended results (flagged records) are read back as the union of completed
   batches.
 
-A replayed batch overwrites its own folder, so output is exactly once even if
-the job fails after writing a batch and before committing it.
+A replayed batch adds another attempt to its folder and readers use one, so
+output is exactly once even if the job fails after writing a batch and before
+committing it.
 
-Re-read copies are removed with a streaming ``dropDuplicates`` on ``seq``,
-whose state holds one entry per log position; no watermark is used, because a
-watermark would drop late records and change the counts.
+Records are told apart by partition and position. Re-read copies are removed
+with one bit of state per position (``kelp.streaming.copies``); no watermark is
+used, because a watermark would drop late records and change the counts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from kelp.operators.records import flag_records
 from kelp.plans.balances import decode_transactions, epoch_floor
 from kelp.plans.votes import accepted_votes
 from kelp.sources.outputs import completed_batches, read_latest_updates, write_batch_updates
+from kelp.streaming.copies import drop_copies, drop_resent
 from kelp.streaming.state import users_per_colour_stream
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -53,10 +55,9 @@ BALANCE_SCHEMA = T.StructType(
 
 def word_counts(stream: DataFrame) -> DataFrame:
     """Streaming word counts from raw text records."""
-    lines = stream.select("seq", "value").dropDuplicates(["seq"])
+    lines = drop_copies(stream.where(F.col("value").isNotNull()), ["value"])
     return (
-        lines.where(F.col("value").isNotNull())
-        .select(F.explode(space_tokens(lower_text(F.col("value")))).alias("word"))
+        lines.select(F.explode(space_tokens(lower_text(F.col("value")))).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -64,27 +65,28 @@ def word_counts(stream: DataFrame) -> DataFrame:
 
 def vote_counts(stream: DataFrame) -> DataFrame:
     """Streaming vote tally per colour from raw vote records."""
-    votes = accepted_votes(stream.select("seq", "value").dropDuplicates(["seq"]))
+    votes = drop_copies(accepted_votes(stream, keep=("log_partition", "seq")), ["colour"])
     return votes.groupBy("colour").agg(F.count(F.lit(1)).alias("count"))
 
 
 def preference_counts(stream: DataFrame, allowed=ALLOWED_COLOURS) -> DataFrame:
-    """Streaming users per current allowed colour, with retractions."""
-    votes = accepted_votes(stream.select("seq", "value").dropDuplicates(["seq"]))
-    kept = votes.where(F.col("colour").isin(list(allowed)))
+    """Streaming users per current allowed colour, with retractions.
+
+    A copy of a vote leaves a user's latest vote as it is, so copies stay.
+    """
+    kept = accepted_votes(stream).where(F.col("colour").isin(list(allowed)))
     return users_per_colour_stream(kept)
 
 
 def flagged(stream: DataFrame, marker: str = "important") -> DataFrame:
     """Streaming flagged records: marker found, value upper-cased."""
-    lines = stream.select("seq", "key", "value").dropDuplicates(["seq"])
-    return flag_records(lines, marker).select("seq", "key", "value")
+    return drop_copies(flag_records(stream, marker), ["seq", "key", "value"])
 
 
 def balances(stream: DataFrame) -> DataFrame:
     """Streaming balances per account from raw transaction records."""
     accepted = decode_transactions(stream).where(F.col("reason").isNull())
-    once = accepted.dropDuplicates(["producer_id", "producer_seq"])
+    once = drop_resent(accepted, ["key", "amount", "time"])
     return once.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("amount").cast("bigint").alias("balance"),
@@ -98,7 +100,7 @@ def daily_word_counts(stream: DataFrame) -> DataFrame:
     An event-time day window without a watermark, so late records count in
     the day of their own timestamp, as in the batch ``daily_word_count``.
     """
-    lines = stream.select("seq", "value", "ts").dropDuplicates(["seq"]).where(F.col("value").isNotNull())
+    lines = drop_copies(stream.where(F.col("value").isNotNull()), ["value", "ts"])
     start = F.window("ts", "1 day").start
     day = F.date_from_unix_date(F.floor(F.unix_micros(start) / F.lit(86_400_000_000)).cast("int"))
     tokens = lines.select("ts", F.explode(space_tokens(lower_text(F.col("value")))).alias("word"))
@@ -122,7 +124,7 @@ def hourly_totals(stream: DataFrame) -> DataFrame:
     the batch ``hourly_account_totals`` computes.
     """
     accepted = decode_transactions(stream).where(F.col("reason").isNull())
-    once = accepted.dropDuplicates(["producer_id", "producer_seq"])
+    once = drop_resent(accepted, ["key", "amount", "time"])
     return once.groupBy(F.window("time", "1 hour").start.alias("window_start"), "key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("amount")
     )
@@ -140,15 +142,15 @@ HOURLY_SCHEMA = T.StructType(
 
 def line_rejects(stream: DataFrame) -> DataFrame:
     """Quarantine rows of a text stream: null values."""
-    lines = stream.select("seq", "value").dropDuplicates(["seq"])
-    return lines.where(F.col("value").isNull()).select("seq", F.lit("null_value").alias("reason"))
+    lines = drop_copies(stream.where(F.col("value").isNull()), ["seq"])
+    return lines.select("seq", F.lit("null_value").alias("reason"))
 
 
 def vote_rejects(stream: DataFrame) -> DataFrame:
     """Quarantine rows of a vote stream: null values, or no colour field."""
     from kelp.plans.votes import vote_rejects as rejects
 
-    return rejects(stream.select("seq", "value").dropDuplicates(["seq"]), comma_filter=False)
+    return drop_copies(rejects(stream, comma_filter=False, keep=("log_partition", "seq")), ["seq", "reason"])
 
 
 def transaction_rejects(stream: DataFrame) -> DataFrame:

@@ -24,25 +24,36 @@ STATE_SCHEMA = "colour string, seq long"
 
 
 def _apply_votes(user, frames, state):
-    votes = pd.concat(list(frames), ignore_index=True)
     old_colour, old_seq = state.get if state.exists else (None, None)
-    latest = votes.loc[votes["seq"].idxmax()]
-    deltas = [(c, 0) for c in votes["colour"].unique()]
-    if old_seq is None or latest["seq"] > old_seq:
+    colour, seq, named = old_colour, old_seq, set()
+    for votes in frames:
+        named.update(votes["colour"])
+        latest = votes.loc[votes["seq"].idxmax()]
+        if seq is None or latest["seq"] > seq:
+            colour, seq = latest["colour"], int(latest["seq"])
+    deltas = [(c, 0) for c in sorted(named)]
+    if seq != old_seq:
         if old_colour is not None:
             deltas.append((old_colour, -1))
-        deltas.append((latest["colour"], 1))
-        state.update((latest["colour"], int(latest["seq"])))
+        deltas.append((colour, 1))
+        state.update((colour, seq))
     yield pd.DataFrame(deltas, columns=["colour", "delta"])
 
 
+def _latest_per_chunk(chunks):
+    """Each chunk's latest vote per user and colour, so a busy user sends few rows on."""
+    for votes in chunks:
+        yield votes.sort_values("seq").drop_duplicates(["user", "colour"], keep="last")
+
+
 def colour_deltas(kept: DataFrame) -> DataFrame:
     """Signed per-colour deltas from a stream of kept ``(seq, user, colour)`` votes.
 
     Per micro-batch each user's rows are reduced to their highest-``seq``
     vote, so one user's state changes once per batch.
     """
-    return kept.groupBy("user").applyInPandasWithState(
+    latest = kept.select("user", "colour", "seq").mapInPandas(_latest_per_chunk, "user string, colour string, seq long")
+    return latest.groupBy("user").applyInPandasWithState(
         _apply_votes, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
     )
 

@@ -5,6 +5,7 @@ keys span many blocks."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from kelp.operators.joins import asof_join
@@ -93,21 +94,23 @@ def test_blocks_do_not_change_results(spark, sf_mid):
     assert last.exceptAll(totals).count() == 0
 
 
-def test_session_numbers_match_brute_force(spark):
-    from kelp.operators.ordered import session_numbers
+def test_sessions_match_brute_force(spark):
+    from kelp.operators.ordered import sessions
 
     rnd = random.Random(5)
-    rows = [(i, rnd.choice(["hot", "hot", "hot", "x", "y"]), rnd.randrange(0, 5000)) for i in range(300)]
-    df = spark.createDataFrame(rows, "seq long, key string, t long")
-    got = session_numbers(df, ["key"], "t", "seq", 40, F.floor(F.col("t") / 97).cast("long"))
-    actual = {r.seq: r.session for r in got.collect()}
-    expected = {}
-    for key in {k for _, k, _ in rows}:
-        ordered = sorted((t, s) for s, k, t in rows if k == key)
-        session, prev = 0, None
-        for t, s in ordered:
-            if prev is None or t - prev > 40:
-                session += 1
-            expected[s] = session
-            prev = t
-    assert actual == expected
+    rows = [(rnd.choice(["hot", "hot", "hot", "x", "y"]), rnd.randrange(-900, 9000), rnd.randrange(-5, 9)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "key string, t long, amount long")
+    expected = []
+    for key in {k for k, _, _ in rows}:
+        times, amounts = [], []
+        for t, amount in [*sorted((t, a) for k, t, a in rows if k == key), (10**9, 0)]:
+            if times and t - times[-1] > 40:
+                expected.append((key, times[0], times[-1], len(times), sum(amounts)))
+                times, amounts = [], []
+            times.append(t)
+            amounts.append(amount)
+    for bucket in (1, 17, 40):
+        got = sessions(df, ["key"], "t", 40, ["amount"], bucket)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    with pytest.raises(ValueError):
+        sessions(df, ["key"], "t", 40, ["amount"], 41)

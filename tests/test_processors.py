@@ -39,8 +39,9 @@ def test_setup_and_teardown_once_per_task(spark):
 def test_between_steps_rewrites_timestamps_and_headers(spark, tables):
     rows = log_rows(["hello", "", None], key="src-1", start=dt.datetime(2026, 3, 1, 0, 0, 42))
     src = tables(text_lines=rows)
-    got = processing.process_between_steps(spark, src).collect()
-    assert [(r.seq, r.ts, r.headers) for r in got] == [(0, dt.datetime(2026, 3, 1, 0, 0), {"chars": "5", "source": "src-1"})]
+    got = sorted(processing.process_between_steps(spark, src).collect())
+    assert [(r.seq, r.value, r.chars) for r in got] == [(0, "hello", 5), (1, "", 0), (2, None, 0)]
+    assert got[0].ts == dt.datetime(2026, 3, 1, 0, 0) and got[0].headers == {"chars": "5", "source": "src-1"}
 
 
 def test_keyed_fold_matches_brute_force(spark, sf_small):
