@@ -23,6 +23,8 @@ from kelp.sources.outputs import materialize
 
 ANCHOR = 24
 PIECES_PER_BLOCK = 1500
+#: A core with more than one in this many of the repeated pieces is joined in slices.
+SLICES = 1000
 #: Bytes whose windows are tied to anchors at once; windows do not end there.
 CHUNK = 4_000_000
 
@@ -119,8 +121,18 @@ def _cut(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """``id, copy, windows``: starts and ends (exclusive) of the runs of repeated windows of each text."""
     pieces = _pieces(texts, length)
-    again = pieces.groupBy("core").count().where("count > 1").select("core")
-    shared = materialize(pieces.join(again, "core"))
+    again = materialize(pieces.groupBy("core").agg(F.count("*").alias("times")).where("times > 1"))
+    total = again.agg(F.sum("times")).first()[0] or 1
+    # Fewer than SLICES cores can have such a share, so this table is always small.
+    busy = again.where(F.col("times") * SLICES > total)
+    busy = F.broadcast(busy.select("core", F.ceil(F.col("times") * SLICES / total).alias("slices")))
+    slices = F.coalesce("slices", F.lit(1).cast("long"))
+
+    def in_every_slice(rows: DataFrame) -> DataFrame:
+        return rows.join(busy, "core", "left").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))).drop("slices")
+
+    sliced = pieces.join(busy, "core", "left").withColumn("slice", F.pmod(F.xxhash64("id", "copy", "start"), slices)).drop("slices")
+    shared = materialize(sliced.join(in_every_slice(again.select("core")), ["core", "slice"]))
     merged = shared.groupBy("core", "whole").agg(F.count("*").alias("times"), F.min(F.struct("id", "copy", "start", "windows")).alias("first"))
     merged = materialize(merged.select("core", "whole", "times", "first.*"))
     bytes_of = _cut(texts, merged, length).dropDuplicates(["core", "whole"])
@@ -142,7 +154,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         blocks.join(bytes_of, ["core", "whole"]), ["core", "low", "high"], search, "core long, whole long, first int, last int", PIECES_PER_BLOCK
     )
     runs = found.groupBy("core", "whole").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    back = shared.join(runs, ["core", "whole"]).select("id", "copy", "start", F.explode("runs").alias("run"))
+    back = shared.join(in_every_slice(runs), ["core", "whole", "slice"]).select("id", "copy", "start", F.explode("runs").alias("run"))
     window = F.struct((F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.last")).alias("last"))
     return back.groupBy("id", "copy").agg(F.collect_set(window).alias("windows"))
 
