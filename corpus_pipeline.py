@@ -13,28 +13,45 @@ from pyspark.sql import functions as F
 
 from kelp.llm import benchmark_leaks, byte_pairs, near_copies, quality, secrets
 from kelp.llm.texts import read_table
-from kelp.sources.outputs import fresh_dir
+from kelp.sources.outputs import fresh_dir, materialize
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose identifier is not among ``dropped``; those without one stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+#: Column with a number of each row's own, while a stage decides which rows to drop.
+ROW = "row_number_"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with ``ROW``, stored so that every later read sees the same numbers."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered rows that are not among ``dropped``, without their numbers."""
+    return rows.join(dropped.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality.classify(docs, read_table(spark, source_dir, "labels"))
-    return _without(docs, scores.where("score < 0.5"))
+    rows = _numbered(docs)
+    labels = read_table(spark, source_dir, "labels").join(rows.select("doc_id", ROW), "doc_id")
+    return _without(rows, quality.classify(rows, labels, id_col=ROW).where("score < 0.5"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, by shingles of five words."""
-    return _without(docs, near_copies.near_copies(docs).where("not kept"))
+    """Keep one document of each group of near copies, by shingles of five words.
+
+    It is the one with the smallest identifier; rows without one come last.
+    """
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    copies = near_copies.near_copies(rows.select(order.alias("place"), "text"), id_col="place")
+    return _without(rows, copies.where("not kept").select(f"place.{ROW}"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    return _without(docs, benchmark_leaks.find_leaks(docs, read_table(spark, source_dir, "benchmark")))
+    rows = _numbered(docs)
+    return _without(rows, benchmark_leaks.find_leaks(rows, read_table(spark, source_dir, "benchmark"), id_col=ROW))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
