@@ -1,10 +1,11 @@
 """Benchmark passages that leaked into documents, up to a few edits.
 
-Benchmark items are cut into overlapping parts. A part with at most k edits
+Benchmark items are cut into overlapping parts, long ones and, for passages
+copied without their surroundings, short ones. A part with at most k edits
 keeps all but k * q of its runs of q characters (q-grams), at nearly the same
-distance from its start. So the q-grams that a document shares with a part are
-counted per band of such distances, in bands that overlap by half. Only bands
-with enough of them are compared, by an alignment that stays within the band.
+distance from its start. So the q-grams that a document shares with an item are
+gathered per band of such distances, in bands that overlap by half, and counted
+for each part. Only parts with enough of them are compared with the text there.
 """
 
 from __future__ import annotations
@@ -18,19 +19,20 @@ from pyspark.sql import functions as F
 from kelp.llm.texts import map_texts, read_table, whole_text
 
 GRAM = 10
-PART = 160
+#: Characters of a part, and from one part's start to the next.
+PARTS = ((160, 80), (80, 20))
 #: Edits allowed per character of a part.
 EDITS = 0.08
 #: Benchmark characters searched for at once; a larger benchmark takes several passes over the documents.
 CHARACTERS_PER_PASS = 20_000_000
 
-_SPACES = re.compile(r"[\W_]+")
+_WORDS = re.compile(r"[^\W_]+")
 _FACTOR = 0x9E3779B97F4A7C15
 
 
 def plain(text: str) -> np.ndarray:
     """The text in lower case with single spaces for everything but letters and digits, as UTF-16 units."""
-    return np.frombuffer(_SPACES.sub(" ", text.lower()).strip().encode("utf-16-le"), dtype=np.uint16)
+    return np.frombuffer(" ".join(_WORDS.findall(text.lower())).encode("utf-16-le"), dtype=np.uint16)
 
 
 def grams(units: np.ndarray) -> np.ndarray:
@@ -49,38 +51,58 @@ def grams(units: np.ndarray) -> np.ndarray:
         length, power = 2 * length, power * power % 2**64
 
 
-class Parts:
-    """Benchmark parts and where each of their q-grams stands."""
+def budget(length: int) -> int:
+    """Edits allowed in a part; few enough that at least one of its q-grams is kept."""
+    return min(int(EDITS * length), (length - GRAM) // GRAM)
+
+
+def part_starts(length: int, size: int, stride: int) -> list[int]:
+    """Where the parts of an item start; the last two end with it, so no tail is left out."""
+    last = max(0, length - size)
+    return sorted({*range(0, last, stride), max(0, last - size), last})
+
+
+def fewest_edits(part: list[int], region: list[int]) -> int:
+    """Fewest edits between the part and any stretch of the region.
+
+    A column of the table of distances is kept as the bits of two numbers,
+    where it rises and where it falls (Myers, Hyyrö).
+    """
+    places: dict[int, int] = {}
+    for i, unit in enumerate(part):
+        places[unit] = places.get(unit, 0) | 1 << i
+    every, top = (1 << len(part)) - 1, 1 << (len(part) - 1)
+    rises, falls, edits = every, 0, len(part)
+    best = edits
+    for unit in region:
+        equal = places.get(unit, 0)
+        diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
+        up, down = falls | (every & ~(diagonal | rises)), rises & diagonal
+        if up & top:
+            edits += 1
+        elif down & top:
+            edits -= 1
+            best = min(best, edits)
+        up, down = up << 1 & every, down << 1 & every
+        rises, falls = down | (every & ~(diagonal | up)), up & diagonal
+    return best
+
+
+class Items:
+    """Benchmark items and where each of their q-grams stands."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.parts, hashes, owners, places = [], [], [], [], []
-        for item, text in items:
-            units = plain(text)
-            # The last part ends with the item, so no tail is left out.
-            last = max(0, len(units) - PART)
-            for start in sorted({*range(0, last, PART // 2), last}):
-                part = units[start : start + PART]
-                if len(part) - GRAM + 1 - GRAM * self.budget(len(part)) <= 0:
-                    continue
-                own = grams(part)
-                hashes.append(own)
-                owners.append(np.full(len(own), len(self.parts)))
-                places.append(np.arange(len(own)))
-                self.items.append(item)
-                self.parts.append(part)
-        order = np.argsort(np.concatenate([np.zeros(0, np.uint64), *hashes]), kind="stable")
-        self.hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])[order]
-        self.owners = np.concatenate([np.zeros(0, np.int64), *owners])[order]
-        self.places = np.concatenate([np.zeros(0, np.int64), *places])[order]
-        self.lengths = np.array([len(p) for p in self.parts], dtype=np.int64)
-        self.budgets = np.array([self.budget(n) for n in self.lengths], dtype=np.int64)
+        self.items = [(item, units) for item, text in items if len(units := plain(text)) >= GRAM]
+        own = [grams(units) for _, units in self.items]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *own])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.owners = np.repeat(np.arange(len(own)), [len(x) for x in own])[order]
+        self.places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in own)])[order]
+        self.lengths = np.array([len(units) for _, units in self.items], dtype=np.int64)
         self.seen = np.zeros(1 << 22, dtype=bool)
         self.seen[self._slot(self.hashes)] = True
 
-    @staticmethod
-    def budget(length: int) -> int:
-        return int(EDITS * length)
-
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes * np.uint64(_FACTOR)) >> np.uint64(42)
@@ -89,7 +111,7 @@ class Parts:
         """Items with a part in the text, each with the fewest edits of its parts."""
         units = plain(text)
         found: dict[int, int] = {}
-        if not self.parts or len(units) < GRAM:
+        if not self.items or len(units) < GRAM:
             return found
         own = grams(units)
         at = np.flatnonzero(self.seen[self._slot(own)])
@@ -99,38 +121,42 @@ class Parts:
         if not total:
             return found
         entries = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(total)
-        part, shift = self.owners[entries], np.repeat(at, counts) - self.places[entries]
-        # A region's matches lie within its budget on either side of one shift: in one of two half-overlapping bands.
-        width = 2 * self.budgets[part] + 1
-        for half in (0, 1):
-            bands = (shift + width * 2 + half * (width // 2 + 1)) // (2 * width)
-            keys, sizes = np.unique(np.stack([part, bands]), axis=1, return_counts=True)
-            needed = self.lengths[keys[0]] - GRAM + 1 - GRAM * self.budgets[keys[0]]
-            for p, band in keys[:, sizes >= needed].T.tolist():
-                wide = 2 * int(self.budgets[p]) + 1
-                start = band * 2 * wide - wide * 2 - half * (wide // 2 + 1)
-                edits = self._align(self.parts[p], units, start, start + 2 * wide)
-                if edits <= self.budgets[p]:
-                    item = self.items[p]
-                    found[item] = min(edits, found.get(item, edits))
+        owners, places = self.owners[entries], self.places[entries]
+        shifts = np.repeat(at, counts) - places
+        for size, stride in PARTS:
+            sizes = np.minimum(self.lengths, size)
+            budgets = np.minimum((EDITS * sizes).astype(np.int64), (sizes - GRAM) // GRAM)
+            needed = sizes - GRAM + 1 - GRAM * budgets
+            # Each edit moves what follows by one character at most, so a region's matches lie in one of two half-overlapping bands.
+            widths = budgets[owners] + 1
+            for half in (0, 1):
+                bands = (shifts + half * widths) // (2 * widths)
+                order = np.lexsort((places, bands, owners))
+                o, b = owners[order], bands[order]
+                starts = np.flatnonzero(np.concatenate([[True], (o[1:] != o[:-1]) | (b[1:] != b[:-1])]))
+                ends = np.append(starts[1:], total)
+                enough = ends - starts >= needed[o[starts]]
+                for start, end in zip(starts[enough].tolist(), ends[enough].tolist()):
+                    owner, width = int(o[start]), int(widths[order[start]])
+                    first = int(b[start]) * 2 * width - half * width
+                    self._compare(found, owner, places[order[start:end]], units, first, first + 2 * width, size, stride)
         return found
 
-    @staticmethod
-    def _align(part: np.ndarray, units: np.ndarray, first: int, last: int) -> int:
-        """Fewest edits between the part and a region that starts at ``first`` to ``last``, staying in that band."""
-        width = last - first + 1
-        padded = np.full(width + len(part), 0xFFFF, dtype=np.uint16)
-        low, high = max(0, first), min(len(units), first + len(padded))
-        if low < high:
-            padded[low - first : high - first] = units[low:high]
-        steps = np.arange(width)
-        row = np.zeros(width, dtype=np.int64)
-        for i, unit in enumerate(part):
-            # Column j stands for the region's end at first + i + j; its neighbours are one edit away.
-            step = row + (padded[i : i + width] != unit)
-            step[:-1] = np.minimum(step[:-1], row[1:] + 1)
-            row = np.minimum.accumulate(step - steps) + steps
-        return int(row.min())
+    def _compare(self, found, owner, places, units, first, last, size, stride):
+        """Note the fewest edits of the item's parts that share enough q-grams, at ``places``, between two shifts."""
+        item, own = self.items[owner]
+        size = min(size, len(own))
+        most = budget(size)
+        places = np.unique(places)
+        starts = np.array(part_starts(len(own), size, stride))
+        shared = np.searchsorted(places, starts + size - GRAM, "right") - np.searchsorted(places, starts)
+        for start in starts[shared >= size - GRAM + 1 - GRAM * most].tolist():
+            if found.get(item) == 0:
+                return
+            region = units[max(0, start + first - most) : max(0, start + last + size + most)]
+            edits = fewest_edits(own[start : start + size].tolist(), region.tolist())
+            if edits <= most:
+                found[item] = min(edits, found.get(item, edits))
 
 
 def find_leaks(
@@ -143,11 +169,12 @@ def find_leaks(
 ) -> DataFrame:
     """``id_col``, ``item_col`` and ``edits`` for each benchmark item found in a document.
 
-    An item counts as found if one of its parts (``PART`` characters, or the
-    whole item if shorter) occurs with at most ``EDITS`` edits per character.
-    Case, punctuation and white space are ignored. Items too short for the
-    counting bound (under about 50 characters), null and empty texts match
-    nothing; repeated rows are searched each.
+    An item counts as found if one of its parts (see ``PARTS``, or the whole
+    item if shorter) occurs with at most ``EDITS`` edits per character, so any
+    passage of 99 characters copied verbatim does. Items of under 50
+    characters may have an edit less. Case, punctuation and white space are
+    ignored. Items of fewer than ``GRAM`` characters, null and empty texts
+    match nothing; repeated rows are searched each.
     """
     items = benchmark.select(F.col(item_col).alias("item"), whole_text(item_text_col).alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -163,8 +190,8 @@ def find_leaks(
 
 def _search(documents, items, item_type, id_col, text_col):
     def start():
-        parts = Parts(items)
-        return lambda texts: [[[{"item": i, "edits": e} for i, e in parts.leaks(text).items()] for text in texts]]
+        known = Items(items)
+        return lambda texts: [[[{"item": i, "edits": e} for i, e in known.leaks(text).items()] for text in texts]]
 
     leaks = map_texts(documents, id_col, text_col, f"leaks array<struct<item:{item_type},edits:int>>", start)
     return leaks.select(id_col, F.explode("leaks").alias("leak"))
