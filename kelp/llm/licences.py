@@ -2,33 +2,40 @@
 
 Texts are lowered and reduced to words. Where words that follow each other
 also do so in some template, a passage begins; it runs on while such pairs
-come within a few words. A passage is compared with the templates whose
-number of word pairs lets them reach the wanted similarity at all, and takes
-the one with the highest Dice coefficient, twice the shared pairs over all
-pairs of both.
+come within a few words. Within a passage each template is compared with the
+word ranges that may hold it, by the Dice coefficient, twice the shared pairs
+over all pairs of both. Words that tell licences and versions apart must be the
+same in both. Of ranges that overlap, the one with most shared pairs beyond
+those not shared is the notice.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kelp.llm.texts import map_texts, read_table
 
-#: Notices by which works name their licence, under each licence's identifier.
-NOTICES = {
+_GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+    "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+    "by the Free Software Foundation, version {} of the License.",
+    "under the terms of the GNU {} version {} as published by the Free Software Foundation",
+)
+
+#: Headers and texts by which works name their licence, under each licence's identifier.
+TEXTS = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "MIT": (
-        "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -36,31 +43,64 @@ NOTICES = {
         "conditions:",
     ),
     "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
+    "GPL-2.0": tuple(x.format("General Public License", 2) for x in _GNU),
+    "GPL-3.0": tuple(x.format("General Public License", 3) for x in _GNU),
+    "LGPL-3.0": tuple(x.format("Lesser General Public License", 3) for x in _GNU),
+    "AGPL-3.0": tuple(x.format("Affero General Public License", 3) for x in _GNU),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright to this work. CC0 1.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
-    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.",),
+    "CC0-1.0": (
+        "To the extent possible under law, the author has waived all copyright to this work. CC0 1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
 }
 
+
+def _creative_commons(short: str, long: str) -> tuple[str, ...]:
+    names = (f"Creative Commons {long} 4.0", f"Creative Commons {long} 4.0 International", f"Creative Commons {long} 4.0 International License")
+    return (f"CC {short} 4.0", f"CC-{short} 4.0 license", f"Creative Commons {short} 4.0", *names)
+
+
+def _gnu(short: str, long: str, version: int) -> tuple[str, ...]:
+    full = f"GNU {long} General Public License"
+    ends = (f"version {version}", f"v{version}", f"v{version}.0", f"version {version}.0", f"{version}", f"{version}.0")
+    return tuple(f"{name} {end}" for name in (full, f"GNU {short}", short) for end in ends)
+
+
+#: Names of each licence, as they stand in the usual wordings.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0"),
+    "MIT": ("MIT License", "MIT licence", "MIT"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause", "BSD 3-Clause \"New\" or \"Revised\" License"),
+    "GPL-2.0": _gnu("GPL", "", 2),
+    "GPL-3.0": _gnu("GPL", "", 3),
+    "LGPL-3.0": _gnu("LGPL", "Lesser", 3),
+    "AGPL-3.0": _gnu("AGPL", "Affero", 3),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero 1.0", "Creative Commons CC0 1.0 Universal"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+}
+
+WORDINGS = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}",
+            "This work is licensed under the {}", "This work is licensed under a {}", "SPDX-License-Identifier: {}")
+
+#: Every notice that texts are compared with, under each licence's identifier.
+NOTICES = {licence: (*TEXTS.get(licence, ()), *(w.format(n) for n in names for w in WORDINGS)) for licence, names in NAMES.items()}
+
+#: Words that tell licences and versions apart; numbers do too.
+TELLING = re.compile(
+    r"v?\d+|mit|apache|bsd|mozilla|mpl|l?gpl|agpl|lesser|affero|cc0|zero|by|nc|sa|nd|attribution|noncommercial|sharealike|noderivatives"
+)
+
 WORD = re.compile(r"[^\W_]+")
 
 #: Words between two shared pairs of one passage.
@@ -68,28 +108,61 @@ GAP = 3
 
 
 class Templates:
-    """Templates sorted by their number of word pairs."""
+    """Templates with their word pairs, and where each pair occurs."""
 
     def __init__(self, notices: Mapping[str, tuple[str, ...]], least: float):
-        found = []
+        self.templates, self.owners, seen = [], {}, set()
         for licence, texts in notices.items():
             for text in texts:
-                words = WORD.findall(text.lower())
-                found.append((len(words) - 1, licence, Counter(zip(words, words[1:]))))
-        self.templates = sorted(found, key=lambda t: t[:2])
-        self.sizes = [size for size, _, _ in self.templates]
-        self.pairs = frozenset(pair for _, _, pairs in self.templates for pair in pairs)
+                words = tuple(WORD.findall(text.lower()))
+                if (licence, words) in seen:
+                    continue
+                seen.add((licence, words))
+                pairs = Counter(zip(words, words[1:]))
+                for pair, count in pairs.items():
+                    self.owners.setdefault(pair, []).append((len(self.templates), count))
+                self.templates.append((len(words) - 1, licence, pairs, self._telling(words)))
+        self.pairs = frozenset(self.owners)
         self.least = least
-
-    def closest(self, words: list[str]) -> tuple[float, str] | None:
-        """Highest Dice coefficient of the words' pairs with a template, and its licence."""
-        size, pairs = len(words) - 1, Counter(zip(words, words[1:]))
-        # 2 * min(a, b) / (a + b) bounds the coefficient of sets with a and b pairs.
-        reach = (2 - self.least) / self.least
-        low, high = bisect_left(self.sizes, size / reach), bisect_right(self.sizes, size * reach)
-        scores = [(2 * (pairs & own).total() / (size + n), licence) for n, licence, own in self.templates[low:high]]
-        best = max(scores, key=lambda s: s[0], default=(0.0, ""))
-        return best if best[0] >= self.least else None
+        # Many texts carry the same notices.
+        self._closest = lru_cache(maxsize=4096)(self._ranges)
+
+    @staticmethod
+    def _telling(words) -> frozenset[str]:
+        """The words that tell licences apart; "by" does so only in a licence's short name."""
+        after = zip(words, ("", *words))
+        return frozenset(w for w, before in after if TELLING.fullmatch(w) and (w != "by" or before in ("cc", "commons")))
+
+    def _ranges(self, words: tuple[str, ...]) -> list[tuple[int, float, int, int, str]]:
+        """Gain, similarity, first word, end and licence of the best range from each place that fits a template."""
+        pairs = list(zip(words, words[1:]))
+        shared: Counter[int] = Counter()
+        for pair, count in Counter(pairs).items():
+            for number, own in self.owners.get(pair, ()):
+                shared[number] += min(count, own)
+        found = []
+        for number, most in shared.items():
+            size, licence, own, telling = self.templates[number]
+            # A range has at least as many pairs as it shares.
+            if 2 * most < self.least * (size + most):
+                continue
+            longest = int(size * (2 - self.least) / self.least)
+            for start in range(len(pairs)):
+                if pairs[start] not in own:
+                    continue
+                left, hits, best = dict(own), 0, None
+                for end in range(start, min(len(pairs), start + longest)):
+                    if left.get(pairs[end], 0):
+                        left[pairs[end]] -= 1
+                        hits += 1
+                        both = end - start + 1 + size
+                        gain = 3 * hits - both
+                        if 2 * hits >= self.least * both and (best is None or gain > best[0]):
+                            if self._telling(words[start : end + 2]) == telling:
+                                best = (gain, 2 * hits / both, start, end + 2, licence)
+                if best:
+                    found.append(best)
+        return found
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """Licence, similarity, start and end (code points, end exclusive) of each notice, in text order."""
@@ -108,26 +181,19 @@ class Templates:
             last = at
             while last + 1 < len(shared) and shared[last + 1] - shared[last] <= GAP:
                 last += 1
-            out += self._passage(text, words, places, shared[at : last + 1])
+            out += self._passage(words, places, shared[at : last + 1])
             at = last + 1
         return out
 
-    def _passage(self, text, words, places, shared):
-        """The passage over these pairs as one notice, else the notices on each of its lines."""
+    def _passage(self, words, places, shared):
+        """The notices among the words of these pairs, in order."""
         first, end = shared[0], shared[-1] + 2
-        found = self.closest(words[first:end])
-        if found:
-            return [(found[1], found[0], places[first][0], places[end - 1][1])]
-        lines = [[shared[0]]]
-        for before, i in zip(shared, shared[1:]):
-            if "\n" in text[places[before][1] : places[i + 1][0]]:
-                lines.append([])
-            lines[-1].append(i)
-        if len(lines) == 1:
-            return []
-        # A pair across the line break belongs to neither notice.
-        inner = [[i for i in line if "\n" not in text[places[i][1] : places[i + 1][0]]] for line in lines]
-        return [notice for line in inner if line for notice in self._passage(text, words, places, line)]
+        taken, notices = bytearray(end - first), []
+        for _, similarity, a, b, licence in sorted(self._closest(tuple(words[first:end])), key=lambda r: (-r[0], -r[1], r[2], r[4])):
+            if not any(taken[a:b]):
+                taken[a:b] = b"\1" * (b - a)
+                notices.append((licence, similarity, places[first + a][0], places[first + b - 1][1]))
+        return sorted(notices, key=lambda n: n[2])
 
 
 def find_notices(
@@ -141,8 +207,7 @@ def find_notices(
 
     Each has ``licence``, ``similarity`` (at least ``least``), ``start`` and
     ``end``. A text without notices, null and empty ones included, has an
-    empty list. Of equally similar templates the one with fewer words, then
-    the first identifier, counts. Repeated rows are scanned each.
+    empty list. Repeated rows are scanned each.
     """
 
     def start():

@@ -21,6 +21,33 @@ def test_neighbours_and_variants():
     assert SCANNER.scan("the license of the driver was under the seat, version 2 or 3") == []
 
 
+GNU_HEADER = (
+    "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published "
+    "by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+)
+
+
+@pytest.mark.parametrize(
+    "licence,text",
+    [
+        ("MIT", "Licensed under the MIT License."),
+        ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
+        ("GPL-2.0", GNU_HEADER.format(";", "General Public License", ";", 2)),
+        ("GPL-3.0", GNU_HEADER.format(":", "General Public License", ",", 3)),
+        ("AGPL-3.0", GNU_HEADER.format(":", "Affero General Public License", ",", 3)),
+        ("LGPL-3.0", GNU_HEADER.format(":", "Lesser General Public License", ",", 3)),
+        ("CC-BY-NC-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("MIT", "The license of this small tool: it is released under the MIT License, see the file of the license."),
+        ("GPL-2.0", "This package is distributed under the GNU General Public License, version 2."),
+        (None, "This work is licensed under CC BY 3.0."),
+        (None, "SPDX-License-Identifier: Zlib"),
+    ],
+)
+def test_usual_wordings(licence, text):
+    assert [n[0] for n in SCANNER.scan(text)] == [licence] * (licence is not None)
+
+
 def test_table(spark):
     rows = [(1, None, 3), (2, "", 3), (3, "x " * 50_000 + "Licensed under CC BY 4.0.", 3), (3, "license", 3)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, notices int")
