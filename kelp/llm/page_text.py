@@ -4,7 +4,8 @@ A page is cut into blocks, the runs of text between tags that break a line.
 Each block is described by its number of words, the share of them in links,
 the same two figures of its neighbours, and whether it stands in an article
 or in an element that pages use for other things (menus, footers, adverts,
-forms, reader comments). A decision tree, fitted to the small labelled table
+forms, reader comments). Such an element counts as a mere wrapper if the page
+has its articles, or all of its text, only there. A decision tree, fitted to the small labelled table
 below, says which blocks are main text.
 """
 
@@ -47,6 +48,9 @@ FURNITURE_NAMES = frozenset(
     "sponsored subscribe tags toolbar widget".split()
 )
 
+#: Parts of names that tell how an element is laid out, not what it is, such as "has-sidebar".
+LAYOUT = re.compile(r"(?<![^\s])(?:has|with|no|without)[-_]\S+")
+
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -143,22 +147,42 @@ def classify(tree, features) -> int:
     return tree
 
 
-def text_blocks(page: str) -> list[tuple[str, float, int]]:
-    """Text, share of words in links, and place of each block in page order.
+class Furniture:
+    """An element of page furniture, or the page itself, with what stands in it."""
+
+    def __init__(self, parent: Furniture | None, wraps: bool, hidden: bool, articles: int):
+        self.parent, self.wraps, self.hidden, self.articles = parent, wraps, hidden, articles
+        self.inner: list[Furniture] = []
+        #: Numbers of the blocks that stand in no further furniture.
+        self.blocks: list[int] = []
+        #: Words in all of the element, and those of articles that begin in it.
+        self.words = self.article_words = 0
+        #: Whether an article begins in it outside further furniture.
+        self.has_article = False
+
 
-    The place is -1 in page furniture, 1 in an article and 0 elsewhere.
+def text_blocks(page: str) -> tuple[list[tuple[str, float, int]], Furniture]:
+    """Text, share of words in links, and place of each block in page order; and the page's furniture.
+
+    The place is 1 in an article and 0 elsewhere, in furniture too.
     """
     blocks, pieces, linked = [], [], 0
-    open_tags: list[tuple[str, bool]] = []
+    open_tags: list[tuple[str, Furniture | None]] = []
     count: Counter[str] = Counter()
-    furniture = 0
+    root = within = Furniture(None, True, False, 0)
+    every = [root]
 
     def end_block():
         nonlocal pieces, linked
         words = "".join(pieces).split()
         if words:
-            place = -1 if furniture else int(count["article"] > 0 or count["main"] > 0)
-            blocks.append((" ".join(words), min(1.0, linked / len(words)), place))
+            articles = count["article"] + count["main"]
+            within.blocks.append(len(blocks))
+            within.words += len(words)
+            if articles > within.articles:
+                within.has_article = True
+                within.article_words += len(words)
+            blocks.append((" ".join(words), min(1.0, linked / len(words)), int(articles > 0)))
         pieces, linked = [], 0
 
     def add(text: str):
@@ -183,37 +207,64 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         if found["close"]:
             if count[tag]:
                 while True:
-                    name, other = open_tags.pop()
+                    name, outside = open_tags.pop()
                     count[name] -= 1
-                    furniture -= other
+                    within = outside or within
                     if name == tag:
                         break
         elif tag == "body":
-            open_tags, furniture = [], 0
+            open_tags, within = [], root
             count.clear()
         elif tag not in EMPTY and not found["attributes"].endswith("/"):
             attributes = found["attributes"]
-            other = tag in FURNITURE_TAGS
+            other, hidden = tag in FURNITURE_TAGS, bool(attributes and HIDDEN.search(attributes))
+            wraps = not hidden and (tag == "form" or not other)
             if attributes and not other:
-                names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower()
-                other = not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) or bool(HIDDEN.search(attributes))
-            open_tags.append((tag, other))
+                names = " ".join(LAYOUT.sub(" ", "".join(x).lower()) for x in NAMES.findall(attributes))
+                other = hidden or not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+            open_tags.append((tag, within if other else None))
             count[tag] += 1
-            furniture += other
+            if other:
+                within = Furniture(within, wraps, hidden, count["article"] + count["main"])
+                within.parent.inner.append(within)
+                every.append(within)
     add(page[at:])
     end_block()
-    return blocks
+    for element in reversed(every[1:]):
+        element.parent.words += element.words
+        element.parent.article_words += element.article_words
+    return blocks, root
 
 
 def main_text(page: str, tree) -> str:
     """The page's main text, one block per line; empty if it has none."""
-    blocks = text_blocks(page)
+    blocks, root = text_blocks(page)
     sizes = [(0, 0.0), *((text.count(" ") + 1, links) for text, links, _ in blocks), (0, 0.0)]
-    kept = []
-    for i, (text, _, place) in enumerate(blocks, 1):
-        if classify(tree, (place, *sizes[i], *sizes[i - 1], *sizes[i + 1])):
-            kept.append(text)
-    return "\n".join(kept)
+
+    def kept(elements: list[Furniture]) -> list[int]:
+        own = [i for element in elements for i in element.blocks]
+        return [i for i in own if classify(tree, (blocks[i][2], *sizes[i + 1], *sizes[i], *sizes[i + 2]))]
+
+    found = kept([root])
+    for tags in ("wrappers", "all") if root.article_words else ():
+        # Wrappers are opened from outside until an article begins; menus, headers and the like only if that finds nothing.
+        level = [root]
+        while not any(element.has_article for element in level):
+            level = [x for element in level for x in element.inner if x.article_words and (x.wraps or tags == "all" and not x.hidden)]
+            if not level:
+                break
+            found += kept(level)
+        if found:
+            break
+    level = [root]
+    while not found:
+        # Without text outside it, an element with most of the page's words is its wrapper.
+        inner = [x for element in level for x in element.inner if x.wraps and 2 * x.words > root.words]
+        if not inner:
+            break
+        level = inner
+        found = kept(level)
+    return "\n".join(blocks[i][0] for i in sorted(found))
 
 
 def extract_texts(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -21,6 +21,13 @@ CASES = [
     (f"<article><p>{PROSE}</p><div id='comments'><p>{PROSE}</p></div><form><p>{PROSE}</p></form></article>", PROSE),
     (f"<article><p title='a > b'>{PROSE}</p><p>cut <a hr", f"{PROSE}\ncut"),
     (f"<article><p>{PROSE} 1 < 2</p></article>", f"{PROSE} 1 < 2"),
+    (f"<body><form id=f><nav><a href=x>a</a></nav><article><h1>Rain</h1><p>{PROSE}</p></article><footer>{PROSE}</footer></form>", f"Rain\n{PROSE}"),
+    (f"<form><div><p>{PROSE}</p><p>{PROSE}</p></div><div class=ad>{PROSE}</div></form>", f"{PROSE}\n{PROSE}"),
+    (f"<p>{PROSE}</p><div class='content has-sidebar'><p>{PROSE}</p></div>", f"{PROSE}\n{PROSE}"),
+    (f"<div class='sidebar-left'><form><main><p>{PROSE}</p></main><div id=comments><article>{PROSE}</article></div></form></div>", PROSE),
+    (f"<article><p>{PROSE}</p></article><div class=related><article>{PROSE}</article></div>", PROSE),
+    (f"<header><a href=x>a</a><article><p>{PROSE}</p></article>", PROSE),
+    (f"<nav><p>{PROSE}</p></nav><div hidden><article>{PROSE}</article></div>", ""),
 ]
 
 
