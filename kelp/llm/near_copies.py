@@ -123,8 +123,8 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_col:
     least ``percent`` (80 or more) of their union. ``component_id`` is the
     smallest identifier that links lead to, the row's own included, and
     ``kept`` marks that row. Null, empty and blank texts are linked to
-    nothing. A row without identifier is kept and has no component of its own
-    name. Rows that share an identifier are judged by their own texts.
+    nothing. A row without identifier is kept only if no row that links lead to
+    has one. Rows that share an identifier are judged by their own texts.
     """
     if percent < 80:
         raise ValueError("signatures are made for similarities of 80 percent and more")
@@ -132,7 +132,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = materialize(
         rows.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min(F.struct("id", "text_hash")).alias("row"), F.first("signature").alias("signature"))
+        .agg(F.min(F.struct("id", "text_hash")).alias("row"), F.min("id").alias("id"), F.first("signature").alias("signature"))
     )
     size = 2 * PER_CHUNK
     keys = []
@@ -149,7 +149,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_col:
     found = texts.join(wanted, (texts["id"].eqNullSafe(wanted["id"])) & (texts["text_hash"] == wanted["text_hash"])).select("digest", "text")
     edges = _link(placed.join(found, "digest"), ["component", "low", "high"], _similar_sets(words, percent))
     groups = components(edges)
-    named = sets.select("digest", "row.id").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
+    named = sets.select("digest", "id").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
     named = named.select("digest", "id", F.coalesce("component", "digest").alias("component"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(lowest, "component").select("digest", "component_id")

@@ -77,6 +77,17 @@ def test_odd_tables(spark):
     assert near_copies.near_copies(documents.limit(0)).count() == 0
 
 
+def test_copies_without_identifier(spark):
+    text = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    rows = [(None, text), (3, text), (2, text), (1, text + " 1"), (None, "only here"), (None, " ")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copies.near_copies(documents).select("doc_id", "component_id", "kept").collect()
+    expected = [(None, 1, False), (3, 1, False), (2, 1, False), (1, 1, True), (None, None, True), (None, None, True)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    copies = near_copies.near_copies(documents.limit(3)).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, copies), key=str) == [(2, 2, True), (3, 2, False), (None, 2, False)]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (200, 200)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
