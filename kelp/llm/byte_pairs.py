@@ -33,12 +33,12 @@ from kelp.llm.texts import map_texts, read_table
 #: How texts are cut into pieces before merging, as the vocabulary expects it.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: The same cuts for texts without RARE_NUMBERS, where letters are the word characters other than digits and "_".
+#: The same cuts for texts without RARE characters, where letters are the word characters other than digits and "_".
 #: The standard library's expressions, which know no ``\p{..}``, are nearly twice as fast as the ``regex`` package.
 PLAIN_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 
-#: Numbers that are no decimal digits, such as fractions.
-RARE_NUMBERS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
+#: Numbers that are no decimal digits, such as fractions, and the separators that only the standard library counts as white space.
+RARE = frozenset("\x1c\x1d\x1e\x1f") | {c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No")}
 
 #: Remembered pieces and pairs per process; a full memory is emptied, not refused.
 MEMORY = 800_000
@@ -147,7 +147,7 @@ class BytePairs:
     def encode(self, text: str) -> list[int]:
         """Ranks of a whole text; the empty text has none."""
         known, out = self.known, []
-        for piece in (self.plain if self.plain and RARE_NUMBERS.isdisjoint(text) else self.pattern).findall(text):
+        for piece in (self.plain if self.plain and RARE.isdisjoint(text) else self.pattern).findall(text):
             tokens = known.get(piece)
             if tokens is None:
                 tokens = self.encode_piece(piece.encode())

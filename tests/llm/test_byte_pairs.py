@@ -20,7 +20,8 @@ def codecs():
 
 
 ODD = ["", " ", "\n\n  x", "a" * 5000, "ab" * 3000, "\x1c\x1d x\x85y ", "naïve ÆØÅ 漢字 😀", "don't  stop",
-       "<|endoftext|>", "12345 67,89", " ​ x", "=" * 777, " " * 900 + "z", "\x00\xff", "½x ²³ 1² Ⅷ 一二 ٣4_a__"]
+       "<|endoftext|>", "12345 67,89", " ​ x", "=" * 777, " " * 900 + "z", "\x00\xff", "½x ²³ 1² Ⅷ 一二 ٣4_a__",
+       *(text + end for text in ("end.\n\n\x1eNext page", "it's\x1c's", "a \x1d b\x1f\x1f c \x1c") for end in ("", " ½"))]
 
 
 @pytest.mark.parametrize("text", ODD)
