@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelp.operators.changelog import apply_tombstones
+from kelp.operators.ordered import previous_value
 from kelp.plans.votes import kept_votes, read_votes
 from kelp.sources.logs import read_log
-from kelp.sources.outputs import write_table
+from kelp.sources.outputs import materialize, write_table
 
 # Jobs of this module runnable as ``job(spark, source_dir)``.
 JOBS = ("delivery_audit", "missing_sends", "preference_history", "stored_preference_audit")
@@ -76,12 +77,14 @@ def preference_history(spark: SparkSession, source_dir: str) -> DataFrame:
     the current table.
     """
     log = read_log(spark, source_dir, "preference_changelog")
-    by_key = Window.partitionBy("key").orderBy("seq")
-    changed = (F.lag("seq").over(by_key).isNull()) | ~F.col("value").eqNullSafe(F.lag("value").over(by_key))
-    starts = log.select("key", "value", "seq", "ts", changed.alias("changed")).where("changed")
-    following = [F.lead(c).over(by_key).alias(f"to_{c}") for c in ("seq", "ts")]
-    runs = starts.select("key", "value", F.col("seq").alias("from_seq"), F.col("ts").alias("from_ts"), *following)
-    return runs.where("value is not null").select("key", "value", "from_seq", "to_seq", "from_ts", "to_ts")
+    # A struct holds a missing key too, and is never null itself.
+    log = log.select(F.struct("key").alias("user"), "value", "seq", "ts")
+    placed = previous_value(log, ["user"], "seq", "value", "before", "has_before")
+    starts = materialize(placed.where(~F.col("has_before") | ~F.col("value").eqNullSafe(F.col("before"))).select("user", "value", "seq", "ts"))
+    # The next start is the previous one in reverse order.
+    backwards = starts.withColumns({"back": -F.col("seq"), "place": F.struct("seq", "ts")})
+    runs = previous_value(backwards, ["user"], "back", "place", "next").where("value is not null")
+    return runs.selectExpr("user.key", "value", "seq as from_seq", "next.seq as to_seq", "ts as from_ts", "next.ts as to_ts")
 
 
 def stored_preference_audit(spark: SparkSession, source_dir: str) -> DataFrame:

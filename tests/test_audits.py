@@ -1,6 +1,7 @@
 """Delivery, history and preference audits, and statements, on small logs."""
 
 import datetime as dt
+from functools import partial
 
 from kelp.plans import audits, balances
 
@@ -28,6 +29,15 @@ def test_history_and_stored_preferences(spark, tables):
     assert got == [("ann", "red", "red", "same"), ("bob", "red", "blue", "different"), ("cid", "blue", None, "not_stored"), ("dan", None, "", "no_vote")]
 
 
+def test_history_is_ordered_in_blocks(spark, tables, monkeypatch):
+    monkeypatch.setattr(audits, "previous_value", partial(audits.previous_value, block_size=3))
+    values = ["red", "red", None, "blue", "blue", "blue", "blue", "blue", "red", None, None, "red"]
+    src = tables(preference_changelog=[(i, 0, k, v, AT) for k, first in ((None, 0), ("ann", 20)) for i, v in enumerate(values, first)])
+    history = sorted((r.from_seq, r.key, r.value, r.to_seq) for r in audits.preference_history(spark, src).collect())
+    runs = [(0, "red", 2), (3, "blue", 8), (8, "red", 9), (11, "red", None)]
+    assert history == [(a + first, k, v, b and b + first) for k, first in ((None, 0), ("ann", 20)) for a, v, b in runs]
+
+
 def test_statements_carry_the_balance_on(spark, tables):
     entries = [(5, "2026-03-01T10:00:00Z"), (-7, "2026-03-03T00:00:00Z"), (2, "2026-03-01T23:59:59Z"), (4, "1969-12-31T23:00:00Z")]
     rows = [(i, 0, "k", f'{{"amount":{a},"time":"{t}"}}', AT, 1, i) for i, (a, t) in enumerate(entries)]
