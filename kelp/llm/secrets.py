@@ -46,10 +46,10 @@ def random_strings(spark: SparkSession, count: int = 4000) -> DataFrame:
     return spark.range(count).select(forms.alias("value"))
 
 
-def ordinary_strings(documents: DataFrame, text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
-    """``value``: words and identifiers from at most ``sample_rows`` texts, without known secrets."""
+def ordinary_strings(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """``value``: words and identifiers of all texts, without known secrets."""
     text = F.regexp_replace(whole_text(text_col), "|".join(f"(?:{p})" for p in FORMS.values()), " ")
-    words = documents.limit(sample_rows).select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value"))
+    words = documents.select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value"))
     # Numbers and unknown long keys are no ordinary identifiers.
     return words.where("value rlike '[A-Za-z]' and not (length(value) >= 20 and value rlike '[0-9]')")
 
@@ -62,8 +62,10 @@ def fit_ratios(random: DataFrame, ordinary: DataFrame, smoothing: float = 10.0)
     """
     both = random.select("value", F.lit(1).alias("is_random")).unionByName(ordinary.select("value", F.lit(0).alias("is_random")))
     places = F.sequence(F.lit(1), F.length("value") - 1)
-    pairs = both.where("length(value) > 1").select("is_random", F.explode(F.transform(places, lambda i: F.substr("value", i, F.lit(2)))).alias("pair"))
-    counts = {(r.is_random, ord(r.pair[0]), ord(r.pair[1])): r["count"] for r in pairs.groupBy("is_random", "pair").count().collect()}
+    # Most words repeat, so each is cut into pairs once.
+    words = both.where("length(value) > 1").groupBy("is_random", "value").agg(F.count("*").alias("n"))
+    pairs = words.select("is_random", "n", F.explode(F.transform(places, lambda i: F.substr("value", i, F.lit(2)))).alias("pair"))
+    counts = {(r.is_random, ord(r.pair[0]), ord(r.pair[1])): r.n for r in pairs.groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect()}
     firsts, seconds, sizes = Counter(), Counter(), Counter()
     for (kind, first, second), n in counts.items():
         firsts[kind, first] += n
