@@ -142,9 +142,9 @@ def maintain_log(log: DataFrame, policy: str, retention_ms: int | None, as_of: C
     """
     if "compact" in policy:
         keyed = cl.latest_by_key(log.where(F.col("key").isNotNull()), "key", "seq")
-        out = keyed.select(*log.columns).unionByName(_drop_reread(log.where(F.col("key").isNull())))
+        out = keyed.select(*log.columns).unionByName(_drop_reread(log.where(F.col("key").isNull()), log.columns))
     else:
-        out = _drop_reread(log)
+        out = _drop_reread(log, log.columns)
     if "delete" in policy and retention_ms is not None:
         out = cl.apply_retention(out, as_of, retention_ms, policy)
     return out
@@ -168,7 +168,7 @@ def maintained_logs(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
     )
     for row in sorted(configs, key=lambda r: r["source_table"]):
         table = row["source_table"]
-        raw = read_log(spark, source_dir, table).select("seq", "key", "value", "ts")
+        raw = read_log(spark, source_dir, table).select(*LOG_COLUMNS)
         kept = maintain_log(raw, row["cleanup_policy"], row["retention_ms"], _as_of_column(raw, as_of))
         yield table, kept.select(F.lit(table).alias("source"), "seq", "key", "value", "ts")
 

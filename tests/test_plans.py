@@ -28,10 +28,10 @@ def test_no_pairs_are_ever_formed(spark, sf_small, job):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_counts_combine_map_side_and_read_two_columns(spark, sf_small):
+def test_counts_combine_map_side_and_read_only_needed_columns(spark, sf_small):
     plan = plan_of(words.word_count(spark, sf_small))
     assert "partial_count" in plan
-    assert "ReadSchema: struct<seq:bigint,value:string>" in plan
+    assert "ReadSchema: struct<seq:bigint,log_partition:int,value:string>" in plan
 
 
 def test_balances_combine_map_side(spark, sf_small):
