@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kelp.sources.outputs import fresh_dir
+
 ROWS_PER_CALL = 256
 
 
@@ -23,6 +25,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows``, written to the shared folder and read again.
+
+    For steps that build on each other many times: Spark knows the size of a
+    written table, while for a checkpoint it keeps the estimate of its plan,
+    which every join multiplies.
+    """
+    path = fresh_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def map_texts(
     rows: DataFrame,
     id_col: str,
