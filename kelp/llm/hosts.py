@@ -77,19 +77,25 @@ def domain_and_suffix(host: Column) -> tuple[Column, Column]:
     return F.when(numeric, name).otherwise(domain), F.when(numeric, "").otherwise(suffix)
 
 
-def _shrunk(groups: DataFrame, expected: str) -> DataFrame:
-    """``groups`` with ``share`` and ``weight`` of a beta distribution, started from the share ``expected``.
+def _shrunk(groups: DataFrame) -> DataFrame:
+    """``groups`` with ``share`` and ``weight`` of a beta distribution, started from the one of the level ``above``.
 
-    The weight of the start is that of a beta-binomial distribution under which
-    the counts ``bad`` of ``pages`` scatter around the expected ones as much as
-    they do.
+    ``above`` is a struct of share and weight. What groups differ by is learnt
+    from all of them: under a beta-binomial distribution of that width their
+    counts ``bad`` of ``pages`` scatter around the expected ones as much as they do. A
+    start that is itself uncertain has less weight.
     """
-    by_chance = F.col("pages") * F.col(expected) * (1 - F.col(expected))
-    excess = F.sum((F.col("bad") - F.col("pages") * F.col(expected)) ** 2 - by_chance)
-    likeness = F.coalesce(F.try_divide(excess, F.sum((F.col("pages") - 1) * by_chance)), F.lit(0.5))
-    start = groups.agg((1 / F.least(F.greatest(likeness, F.lit(0.001)), F.lit(0.9)) - 1).alias("start"))
-    weighed = groups.crossJoin(F.broadcast(start)).withColumn("weight", F.col("start") + F.col("pages"))
-    return weighed.withColumn("share", (F.col("start") * F.col(expected) + F.col("bad")) / F.col("weight")).drop("start")
+    share = F.col("above.share")
+    by_chance = F.col("pages") * share * (1 - share)
+    excess = (F.col("bad") - F.col("pages") * share) ** 2 - by_chance
+    # Groups count alike here, however many pages they have.
+    likeness = F.coalesce(F.avg(F.try_divide(excess, (F.col("pages") - 1) * by_chance)), F.lit(0.5))
+    learnt = groups.agg(F.least(F.greatest(likeness, F.lit(0.001)), F.lit(0.9)).alias("likeness"))
+    weighed = groups.crossJoin(F.broadcast(learnt))
+    # Variances add up: that of the level above, and that of the groups around it.
+    start = 1 / F.least(F.col("likeness") + 1 / (F.col("above.weight") + 1), F.lit(0.9)) - 1
+    weighed = weighed.withColumn("start", start).withColumn("weight", F.col("start") + F.col("pages"))
+    return weighed.withColumn("share", (F.col("start") * share + F.col("bad")) / F.col("weight")).drop("start", "likeness", "above")
 
 
 def host_reputations(hosts: DataFrame) -> DataFrame:
@@ -104,10 +110,12 @@ def host_reputations(hosts: DataFrame) -> DataFrame:
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
     domains = stored(placed.groupBy("suffix_", "domain_").agg(*sums), "domains")
     # One page of each kind is added, so that no share is certain from the start.
-    overall = domains.agg(((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.coalesce(F.sum("pages"), F.lit(0)) + 2)).alias("overall"))
-    suffixes = _shrunk(domains.groupBy("suffix_").agg(*sums).crossJoin(F.broadcast(overall)), "overall")
-    domains = _shrunk(domains.join(suffixes.select("suffix_", F.col("share").alias("above")), "suffix_"), "above")
-    found = _shrunk(placed.join(domains.select("suffix_", "domain_", F.col("share").alias("above")), ["suffix_", "domain_"]), "above")
+    known, bad = F.coalesce(F.sum("pages"), F.lit(0)) + 2, F.coalesce(F.sum("bad"), F.lit(0)) + 1
+    overall = domains.agg(F.struct((bad / known).alias("share"), known.cast("double").alias("weight")).alias("above"))
+    above = F.struct("share", "weight").alias("above")
+    suffixes = _shrunk(domains.groupBy("suffix_").agg(*sums).crossJoin(F.broadcast(overall)))
+    domains = _shrunk(domains.join(suffixes.select("suffix_", above), "suffix_"))
+    found = _shrunk(placed.join(domains.select("suffix_", "domain_", above), ["suffix_", "domain_"]))
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
     bounds = {"bad_share": F.col("share"), "least_share": F.greatest(F.lit(0.0), F.col("share") - DOUBT * deviation)}
     return found.withColumns(bounds).select(*hosts.columns, *bounds)

@@ -44,13 +44,16 @@ def test_domains(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == expected
 
 
-def shrunk(groups, expected):
+def shrunk(groups, above):
     """The share and weight of each group, by the formulas written out."""
-    chance = {g: n * expected[g] * (1 - expected[g]) for g, (n, _) in groups.items()}
-    below = sum((n - 1) * chance[g] for g, (n, _) in groups.items())
-    excess = sum((b - n * expected[g]) ** 2 - chance[g] for g, (n, b) in groups.items())
-    start = 1 / min(max(excess / below if below else 0.5, 0.001), 0.9) - 1
-    return {g: ((start * expected[g] + b) / (start + n), start + n) for g, (n, b) in groups.items()}
+    chance = {g: n * above[g][0] * (1 - above[g][0]) for g, (n, _) in groups.items()}
+    excess = [((b - n * above[g][0]) ** 2 - chance[g]) / ((n - 1) * chance[g]) for g, (n, b) in groups.items() if n > 1]
+    likeness = min(max(sum(excess) / len(excess), 0.001), 0.9)
+    out = {}
+    for g, (n, b) in groups.items():
+        start = 1 / min(likeness + 1 / (above[g][1] + 1), 0.9) - 1
+        out[g] = (start * above[g][0] + b) / (start + n), start + n
+    return out
 
 
 def test_reputations_by_hand(spark):
@@ -68,9 +71,9 @@ def test_reputations_by_hand(spark):
     domains = up({h if h.count(".") == 2 else "." + h: c for h, c in counts.items()})
     suffixes = up(domains)
     n, b = map(sum, zip(*counts.values()))
-    by_suffix = shrunk(suffixes, dict.fromkeys(suffixes, (b + 1) / (n + 2)))
-    by_domain = shrunk(domains, {d: by_suffix[d.split(".", 1)[1]][0] for d in domains})
-    by_host = shrunk(counts, {h: by_domain[h.split(".", 1)[1] if h.count(".") == 2 else h][0] for h in counts})
+    by_suffix = shrunk(suffixes, dict.fromkeys(suffixes, ((b + 1) / (n + 2), n + 2)))
+    by_domain = shrunk(domains, {d: by_suffix[d.split(".", 1)[1]] for d in domains})
+    by_host = shrunk(counts, {h: by_domain[h.split(".", 1)[1] if h.count(".") == 2 else h] for h in counts})
     for host, (share, weight) in by_host.items():
         assert got[host].bad_share == pytest.approx(share)
         assert got[host].least_share == pytest.approx(max(0, share - hosts.DOUBT * math.sqrt(share * (1 - share) / (weight + 1))))
