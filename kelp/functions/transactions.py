@@ -6,7 +6,7 @@ but arrives dirty. The rules:
 - The value must be well-formed JSON and an object; member names are matched
   case-sensitively.
 - ``amount`` must be present. An integer is taken as is, a decimal or
-  numeric text is truncated toward zero, ``true`` is 1, and ``false``,
+  numeric text is truncated toward zero, however many digits it has, ``true`` is 1, and ``false``,
   ``null`` or anything else is 0.
 - ``time`` must be present and be a string holding an ISO-8601 instant:
   date, ``T``, time of day with seconds, optional fraction, and ``Z`` or a
@@ -24,15 +24,18 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ISO-8601 instant: date, T, hh:mm:ss, optional fraction, Z or a +hh:mm offset.
+# ISO-8601 instant: date, T, hh:mm:ss, optional fraction, Z or an offset like +hh:mm, +hhmm or +hh.
 INSTANT_PATTERN = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    "(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\\z"
+    "(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\\z"
 )
 
 # A number as text: digits with an optional sign, fraction and exponent.
 NUMBER_PATTERN = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
+# Longer whole numbers do not fit in BIGINT, apart from leading zeros.
+_MOST_DIGITS = 60
+
 # Reasons a transaction is quarantined, in the order they are checked.
 REJECT_REASONS = ("bad_json", "not_object", "no_amount", "no_time", "bad_time")
 
@@ -68,13 +71,35 @@ def _materialize(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def whole_number(text: Column) -> Column:
+    """The number that a text is, cut off at the decimal point; null if it is none or does not fit in BIGINT.
+
+    The point is moved by the exponent within the digits as written, so nothing is rounded.
+    """
+
+    def group(i: int) -> Column:
+        return F.regexp_extract(text, "^([+-]?)([0-9]*)\\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\\z", i)
+
+    exponent = F.coalesce(group(4).try_cast("int"), F.when(group(4) == "", 0).when(group(4).startswith("-"), -(10**6)).otherwise(10**6))
+    digits = F.concat(group(2), group(3))
+    zeros = F.length(F.regexp_extract(digits, "^0*", 0))
+    point = F.length(group(2)) + F.greatest(F.least(exponent, F.lit(10**6)), F.lit(-(10**6))) - zeros
+    shown = F.regexp_replace(digits, "^0+", "")
+    whole = F.rpad(F.substring(shown, F.lit(1), F.greatest(point, F.lit(0))), F.least(F.greatest(point, F.lit(0)), F.lit(_MOST_DIGITS)), "0")
+    value = F.when((point <= 0) | (shown == ""), F.lit(0).cast("bigint")).otherwise(F.concat(group(1), whole).try_cast("bigint"))
+    return F.when(text.rlike(NUMBER_PATTERN), value)
+
+
 def parse_json_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``doc`` (VARIANT) and ``kind`` for values that are well-formed JSON.
 
     Both are null when the value is null or not well-formed JSON (including
     the empty string and text trailing a complete document). The text is
-    parsed once per row.
+    parsed once per row. Of members with the same name the last one counts;
+    Spark reads such objects only if the session allows it, so this turns
+    ``spark.sql.variant.allowDuplicateKeys`` on.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(value_col)
     # The parser stops after the first complete value. Set into an array before
     # a mark, the text is one document only if the mark comes right after it.
@@ -114,7 +139,7 @@ def decode_transaction_values(df: DataFrame, value_col: str = "value") -> DataFr
             "_has_time": F.try_variant_get(doc, "$.time", "variant").isNotNull(),
             "amount": F.coalesce(
                 F.try_variant_get(doc, "$.amount", "bigint"),
-                F.when(amount_text.rlike(NUMBER_PATTERN), amount_text.try_cast("decimal(38,9)").try_cast("bigint")),
+                whole_number(amount_text),
                 F.lit(0).cast("bigint"),
             ),
             "_time_ok": time_text.rlike(INSTANT_PATTERN),

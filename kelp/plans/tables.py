@@ -239,8 +239,12 @@ def ingest_json(spark: SparkSession, source_dir: str) -> DataFrame:
     log = read_log(spark, source_dir, TRANSACTIONS_TABLE).select("seq", "key", "value")
     docs = parse_json_documents(log)
 
+    # Members read as text keep the order and the numbers of what is nested in them.
+    written = F.from_json("value", "Name string, amount string, time string")
+
     def member(name: str) -> Column:
-        return json_text(F.try_variant_get(F.col("doc"), f"$.{name}", "variant"))
+        text = json_text(F.try_variant_get(F.col("doc"), f"$.{name}", "variant"))
+        return F.when(text.rlike("^[\\[{]"), written[name]).otherwise(text)
 
     return docs.where(F.col("value").isNull() | F.col("kind").isNotNull()).select(
         "seq",
