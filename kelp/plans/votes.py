@@ -168,8 +168,16 @@ def current_preference_updates(spark: SparkSession, source_dir: str) -> DataFram
     window per colour.
     """
     kept = materialize(kept_votes(read_votes(spark, source_dir)))
-    with_old = previous_value(kept, ["user"], "seq", "colour", "old")
-    steps = with_old.select(
+    return preference_changes(previous_value(kept, ["user"], "seq", "colour", "old"))
+
+
+def preference_changes(votes: DataFrame) -> DataFrame:
+    """``seq, step, colour, count`` of the users per colour after each change.
+
+    ``votes`` has ``seq``, ``colour`` and the ``old`` colour of the vote's
+    user, null if they had none. Counts start at 0.
+    """
+    steps = votes.select(
         "seq",
         F.explode(
             F.filter(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMPLETE_MARKER = "_COMPLETE"
+SNAPSHOTS = "snapshots"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -114,55 +115,106 @@ def write_batch_updates(batch_df: DataFrame, batch_id: int, path: str) -> None:
     fs.create(marker, False).close()
 
 
-def completed_batches(spark: SparkSession, path: str) -> list[str]:
-    """One completed attempt folder per published batch id, in batch order.
+def _completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first completed attempt in ``folder``, in name order; all of them hold the same rows."""
+    path, fs = _fs(spark, folder)
+    if not fs.exists(path):
+        return None
+    jvm = spark.sparkContext._jvm
+    attempts = sorted(
+        a.getPath().toString()
+        for a in fs.listStatus(path)
+        if a.isDirectory()
+        and a.getPath().getName().startswith("attempt=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), COMPLETE_MARKER))
+    )
+    return attempts[0] if attempts else None
+
+
+def completed_batch(spark: SparkSession, path: str, batch_id: int) -> str | None:
+    """The completed attempt folder of one published batch, if there is one."""
+    return _completed_attempt(spark, os.path.join(path, f"batch_id={batch_id}"))
+
+
+def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers of the folders ``<prefix>N`` in ``path``, ascending."""
+    root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(root) if f.isDirectory()]
+    return sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix))
+
+
+def completed_batches(spark: SparkSession, path: str, after: int = -1) -> list[str]:
+    """One completed attempt folder per published batch id above ``after``, in batch order.
 
     When a batch has several completed attempts (a replay after a failure
-    that struck after the marker), the first in name order is used; they
-    hold the same rows.
+    that struck after the marker), one is used; they hold the same rows.
     """
-    if not _exists(spark, path):
-        return []
-    root, fs = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    done = []
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch_id=")):
-            continue
-        attempts = sorted(
-            a.getPath().toString()
-            for a in fs.listStatus(batch.getPath())
-            if a.isDirectory()
-            and a.getPath().getName().startswith("attempt=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), COMPLETE_MARKER))
-        )
-        if attempts:
-            done.append((int(name.split("=", 1)[1]), attempts[0]))
-    return [attempt for _, attempt in sorted(done)]
+    later = [n for n in _numbered(spark, path, "batch_id=") if n > after]
+    return [attempt for n in later if (attempt := completed_batch(spark, path, n))]
+
+
+def compact_updates(spark: SparkSession, path: str, key_cols: list[str], schema: T.StructType) -> int | None:
+    """Store the current table of a published update log beside its batches.
+
+    The snapshot is named after the last batch that it holds. From then on
+    ``read_latest_updates`` opens only the newest snapshot and later batches.
+    A snapshot that was not finished is ignored. Returns the batch's number,
+    or None if there is nothing new to store.
+    """
+    last = max((n for n in _numbered(spark, path, "batch_id=") if completed_batch(spark, path, n)), default=None)
+    held = _newest_snapshot(spark, path)
+    if last is None or (held and held[0] >= last):
+        return None
+    current = read_latest_updates(spark, path, key_cols, schema, through=last)
+    target = os.path.join(path, SNAPSHOTS, f"through={last}", f"attempt={uuid.uuid4().hex}")
+    current.write.mode("errorifexists").parquet(target)
+    marker, fs = _fs(spark, os.path.join(target, COMPLETE_MARKER))
+    fs.create(marker, False).close()
+    return last
+
+
+def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    folder = os.path.join(path, SNAPSHOTS)
+    for number in reversed(_numbered(spark, folder, "through=")):
+        attempt = _completed_attempt(spark, os.path.join(folder, f"through={number}"))
+        if attempt:
+            return number, attempt
+    return None
 
 
 def read_latest_updates(
-    spark: SparkSession, path: str, key_cols: list[str], schema=None
+    spark: SparkSession, path: str, key_cols: list[str], schema=None, through: int | None = None
 ) -> DataFrame:
     """Current table of a published update log: each key's latest record.
 
-    Only completed batches are read; within them the record from the highest
-    batch id wins. A grouped ``max_by`` over the batch id combines map-side,
-    so a key updated in every batch of a long-running stream costs one row
-    per task before the shuffle.
+    Only completed batches are read, up to ``through`` if given; within them
+    the record from the highest batch id wins. If ``compact_updates`` has
+    stored a snapshot, only later batches are opened besides. A grouped
+    ``max_by`` over the batch id combines map-side, so a key updated in every
+    batch costs one row per task before the shuffle.
     """
-    batches = completed_batches(spark, path)
-    if not batches:
+    snapshot = _newest_snapshot(spark, path)
+    batches = completed_batches(spark, path, snapshot[0] if snapshot else -1)
+    if through is not None:
+        batches = [b for b in batches if int(b.split("batch_id=")[1].split("/")[0]) <= through]
+    if not batches and not snapshot:
         if schema is None:
             raise ValueError(f"no completed batches under {path}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(
-            T.StructType(schema.fields).add("batch_id", T.LongType()).add("attempt", T.StringType())
-        )
-    df = reader.parquet(*batches).drop("attempt")
+    frames = []
+    if snapshot:
+        stored = spark.read if schema is None else spark.read.schema(schema)
+        frames.append(stored.parquet(snapshot[1]).withColumn("batch_id", F.lit(snapshot[0]).cast("long")))
+    if batches:
+        reader = spark.read.option("basePath", path)
+        if schema is not None:
+            reader = reader.schema(
+                T.StructType(list(schema.fields)).add("batch_id", T.LongType()).add("attempt", T.StringType())
+            )
+        frames.append(reader.parquet(*batches).drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long")))
+    df = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
     values = [c for c in df.columns if c not in key_cols and c != "batch_id"]
     latest = df.groupBy(*key_cols).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_latest")
