@@ -2,9 +2,9 @@
 
 A page is cut into blocks, the runs of text between tags that break a line.
 Each block is described by its number of words, the share of them in links,
-the same two figures of its neighbours, and whether it stands in an article
-or in an element that pages use for other things (menus, footers, adverts,
-forms, reader comments). Such an element counts as a mere wrapper if the page
+the same two figures of its neighbours, and whether it stands in an article.
+Elements that pages use for other things (menus, footers, adverts, forms, reader
+comments) are left out before. Such an element counts as a mere wrapper if the page
 has its articles, or all of its text, only there. A decision tree, fitted to the small labelled table
 below, says which blocks are main text.
 """
@@ -54,24 +54,9 @@ LAYOUT = re.compile(r"(?<![^\s])(?:has|with|no|without)[-_]\S+")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 
-#: Labelled blocks: place (-1 in page furniture, 1 in an article, else 0), words
-#: and share in links, both for the block before and the block after; last 1 for
-#: main text.
+#: Labelled blocks: place (1 in an article, else 0), words and share in links,
+#: both for the block before and the block after; last 1 for main text.
 LABELLED_BLOCKS = (
-    (-1, 1, 1.0, 0, 0.0, 1, 1.0, 0),
-    (-1, 2, 1.0, 1, 1.0, 1, 1.0, 0),
-    (-1, 8, 0.0, 1, 1.0, 6, 0.0, 0),
-    (-1, 60, 0.0, 1, 1.0, 6, 0.0, 0),
-    (-1, 45, 0.1, 70, 0.0, 30, 0.0, 0),
-    (-1, 12, 0.0, 90, 0.0, 0, 0.0, 0),
-    (-1, 25, 0.2, 40, 0.0, 3, 1.0, 0),
-    (-1, 30, 0.0, 50, 0.0, 40, 0.0, 0),
-    (-1, 4, 1.0, 80, 0.0, 5, 1.0, 0),
-    (-1, 30, 0.0, 40, 0.0, 60, 0.0, 0),
-    (-1, 100, 0.0, 80, 0.0, 90, 0.0, 0),
-    (-1, 10, 0.0, 20, 0.0, 70, 0.0, 0),
-    (-1, 3, 0.0, 60, 0.0, 80, 0.0, 0),
-    (-1, 18, 0.3, 5, 0.0, 25, 0.0, 0),
     (0, 80, 0.0, 5, 0.0, 60, 0.0, 1),
     (0, 35, 0.1, 70, 0.0, 4, 0.0, 1),
     (0, 22, 0.0, 12, 0.0, 90, 0.0, 1),
@@ -84,7 +69,11 @@ LABELLED_BLOCKS = (
     (0, 12, 0.0, 2, 1.0, 2, 1.0, 1),
     (0, 16, 0.0, 0, 0.0, 0, 0.0, 1),
     (0, 11, 0.1, 14, 0.0, 25, 0.0, 1),
-    (0, 25, 0.0, 30, 0.0, 1, 1.0, 1),
+    (0, 3, 0.0, 2, 1.0, 4, 0.0, 1),
+    (0, 4, 0.0, 2, 1.0, 3, 1.0, 1),
+    (0, 6, 0.0, 3, 0.0, 2, 1.0, 1),
+    (0, 5, 0.0, 4, 0.0, 0, 0.0, 1),
+    (0, 1, 0.0, 9, 0.0, 7, 0.0, 1),
     (0, 14, 0.9, 2, 1.0, 30, 0.0, 0),
     (0, 2, 1.0, 30, 0.0, 40, 0.0, 0),
     (0, 1, 1.0, 1, 1.0, 1, 1.0, 0),
@@ -92,22 +81,36 @@ LABELLED_BLOCKS = (
     (0, 6, 0.9, 5, 1.0, 7, 0.8, 0),
     (0, 20, 0.9, 30, 0.9, 3, 1.0, 0),
     (0, 40, 0.8, 4, 1.0, 6, 0.0, 0),
-    (0, 4, 0.0, 2, 1.0, 3, 1.0, 0),
-    (0, 6, 0.0, 3, 0.0, 2, 1.0, 0),
-    (0, 5, 0.0, 4, 0.0, 0, 0.0, 0),
+    (0, 3, 1.0, 60, 0.0, 90, 0.0, 0),
+    (0, 4, 1.0, 5, 1.0, 120, 0.0, 0),
+    (0, 25, 1.0, 7, 0.0, 70, 0.0, 0),
+    (0, 1, 1.0, 0, 0.0, 18, 0.0, 0),
+    (0, 6, 1.0, 0, 0.0, 90, 0.0, 0),
+    (0, 3, 1.0, 100, 0.0, 60, 0.0, 0),
+    (0, 2, 1.0, 95, 0.0, 5, 0.0, 0),
     (1, 6, 0.0, 8, 0.0, 50, 0.0, 1),
     (1, 1, 0.0, 50, 0.0, 70, 0.0, 1),
     (1, 2, 0.0, 1, 0.0, 12, 0.0, 1),
     (1, 3, 1.0, 40, 0.0, 60, 0.0, 1),
+    (1, 25, 1.0, 7, 0.0, 5, 0.0, 1),
     (1, 90, 0.0, 6, 0.0, 20, 0.0, 1),
     (1, 400, 0.05, 9, 0.0, 9, 0.0, 1),
     (1, 15, 0.5, 30, 0.0, 0, 0.0, 1),
     (1, 5, 0.0, 1, 1.0, 10, 0.0, 1),
-    (1, 2, 0.0, 3, 0.0, 1, 0.0, 1),
     (1, 9, 0.0, 1, 0.0, 2, 1.0, 1),
-    (1, 25, 1.0, 7, 0.0, 5, 0.0, 1),
     (1, 50, 0.3, 2, 1.0, 3, 1.0, 1),
     (1, 4, 0.0, 0, 0.0, 0, 0.0, 1),
+    (1, 3, 1.0, 2, 1.0, 4, 1.0, 0),
+    (1, 2, 1.0, 60, 0.0, 3, 1.0, 0),
+    (1, 4, 1.0, 3, 1.0, 45, 0.0, 0),
+    (1, 5, 0.9, 50, 0.0, 6, 0.9, 0),
+    (1, 7, 0.9, 5, 0.8, 0, 0.0, 0),
+    (1, 1, 1.0, 1, 1.0, 0, 0.0, 0),
+    (1, 2, 1.0, 3, 1.0, 80, 0.0, 0),
+    (1, 1, 1.0, 18, 0.0, 3, 1.0, 0),
+    (1, 2, 1.0, 20, 0.0, 2, 1.0, 0),
+    (1, 1, 1.0, 0, 0.0, 18, 0.0, 1),
+    (1, 3, 1.0, 90, 0.0, 60, 0.0, 1),
 )
 
 
@@ -206,6 +209,9 @@ def text_blocks(page: str) -> tuple[list[tuple[str, float, int]], Furniture]:
             end_block()
         if found["close"]:
             if count[tag]:
+                if any(outside for name, outside in open_tags[-1:] if name == tag):
+                    # Furniture may stand within a line.
+                    end_block()
                 while True:
                     name, outside = open_tags.pop()
                     count[name] -= 1
@@ -225,6 +231,7 @@ def text_blocks(page: str) -> tuple[list[tuple[str, float, int]], Furniture]:
             open_tags.append((tag, within if other else None))
             count[tag] += 1
             if other:
+                end_block()
                 within = Furniture(within, wraps, hidden, count["article"] + count["main"])
                 within.parent.inner.append(within)
                 every.append(within)

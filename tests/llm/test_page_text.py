@@ -9,7 +9,9 @@ PROSE = "Rain fell on the hills all night and by dawn the river had reached the
 
 CASES = [
     ("", ""),
-    ("plain", ""),
+    ("plain", "plain"),
+    ("<div><h2>Rain at dawn</h2><p>It fell.</p><p>It was over.</p></div>", "Rain at dawn\nIt fell.\nIt was over."),
+    (f"<div><p>{PROSE} <span class='search'>find</span> and on.</p><span class=ad>Buy!</span></div>", f"{PROSE}\nand on."),
     (
         "<!DOCTYPE html><html><head><title>T</title><script>var t='</p>';</script></head><body><nav><ul><li>"
         "<a href='/a'>A</a></li></ul></nav><!-- x --><div class=\"ad\">Buy now and save a lot of money today, all of "
@@ -36,6 +38,12 @@ def test_pages(page, text):
     assert main_text(page, TREE) == text
 
 
+def test_links_decide_within_an_article():
+    links = "".join(f"<li><a href=x>{name}</a></li>" for name in ("Snow", "Fog and mist", "Hail"))
+    page = f"<article><h1><a href=x>Rain</a></h1><p>{PROSE}</p><ul>{links}</ul><p>{PROSE}</p><ul><li>Snow<li>Fog</ul></article>"
+    assert main_text(page, TREE) == f"Rain\n{PROSE}\n{PROSE}\nSnow\nFog"
+
+
 def test_tree_learns_its_table():
     assert all(classify(TREE, row[:-1]) == row[-1] for row in LABELLED_BLOCKS)
 
@@ -43,7 +51,7 @@ def test_tree_learns_its_table():
 def test_very_long_and_broken_pages_take_linear_time():
     assert main_text("<article>" + "<p x='" * 50_000, TREE) == ""
     assert main_text("<article>" + "<div>" * 50_000 + PROSE + "</p>" * 50_000, TREE) == PROSE
-    assert main_text("<" * 200_000, TREE) == ""
+    assert main_text("<" * 200_000, TREE) == "<" * 200_000
 
 
 def test_table(spark):
