@@ -1,13 +1,13 @@
 """Groups of near copies among documents, by MinHash signatures.
 
-1. Each text becomes its set of word shingles and a signature of 32 minimum
+1. Each text becomes its set of word shingles and a signature of 48 minimum
    hashes, of which 16 bits are kept. Texts with equal sets are one from here
    on, however many there are.
-2. Signatures are cut into 8 chunks of 4 values. Two signatures that differ in
-   at most 15 values have a chunk that differs in at most one (pigeonhole), so
-   every chunk is looked up with each of its values left out. Pairs with more
-   differences are mostly found too: of pairs with a similarity of exactly 0.8
-   about one in a million is missed.
+2. Signatures are cut into 12 chunks of 4 values. Two signatures that differ in
+   at most 23 values have a chunk that differs in at most one (pigeonhole), so
+   every chunk is looked up with each of its values left out, and no such pair
+   is missed. Of pairs with a similarity of exactly 0.8 about three in a million
+   differ in more values.
 3. Signatures that share a key are compared and linked into rough groups.
 4. Within a rough group the texts' full sets are intersected. Links that hold
    there make the final groups.
@@ -32,9 +32,9 @@ from kelp.llm.shingles import shingle_sets
 from kelp.llm.texts import map_texts, read_table, whole_text
 from kelp.sources.outputs import materialize
 
-VALUES, PER_CHUNK = 32, 4
-#: Signatures with more different values are not compared; a similarity of 0.8 exceeds this twice in a million.
-MOST_DIFFERENT = 18
+VALUES, PER_CHUNK = 48, 4
+#: Signatures with more different values are not linked. With two in every chunk, no key would be shared.
+MOST_DIFFERENT = 2 * (VALUES // PER_CHUNK) - 1
 SIGNATURES_PER_BLOCK = 1024
 TEXTS_PER_BLOCK = 384
 
@@ -42,7 +42,7 @@ _SEEDS = np.random.default_rng(7).integers(1, 2**63, size=(2, VALUES), dtype=np.
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """16 bits of each of the 32 minimum hashes of a set that is not empty."""
+    """16 bits of each of the 48 minimum hashes of a set that is not empty."""
     out = np.empty(VALUES, dtype=np.uint16)
     for i in range(VALUES):
         out[i] = (((shingles ^ _SEEDS[0, i]) * _SEEDS[1, i]).min() >> np.uint64(20)) & np.uint64(0xFFFF)
@@ -147,6 +147,8 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_col:
     wanted = rough.select(F.col("node").alias("digest")).join(sets, "digest").select("digest", "row.id", "row.text_hash")
     texts = documents.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     found = texts.join(wanted, (texts["id"].eqNullSafe(wanted["id"])) & (texts["text_hash"] == wanted["text_hash"])).select("digest", "text")
+    # Rows that are equal in identifier and text are one.
+    found = found.groupBy("digest").agg(F.first("text").alias("text"))
     edges = _link(placed.join(found, "digest"), ["component", "low", "high"], _similar_sets(words, percent))
     groups = components(edges)
     named = sets.select("digest", "id").join(groups.withColumnRenamed("node", "digest"), "digest", "left")

@@ -1,7 +1,10 @@
 """Stages that drop documents, on rows with repeated and missing identifiers made up for the test."""
 
+import os
 import random
 
+from tiktoken.load import load_tiktoken_bpe
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, n_chars long"
@@ -44,3 +47,33 @@ def test_good_documents(spark, tmp_path):
     docs = table(spark, [*known, (None, poor[0]), (None, good[0]), (50, poor[1]), (50, good[1])])
     got = kept(corpus_pipeline.good_documents(spark, docs, str(tmp_path)))
     assert got == sorted([*known[:20], (None, good[0]), (50, good[1])], key=str)
+
+
+def test_masked_documents_keep_their_columns(spark):
+    secret = "password = hunter2hunter2"  # made up for the test
+    plain = spark.createDataFrame([(1, f"so {secret} it is"), (2, None)], "doc_id long, text string")
+    got = corpus_pipeline.without_secrets(spark, plain, "")
+    assert got.columns == ["doc_id", "text"] and "hunter2" not in got.first().text
+    measured = corpus_pipeline.without_secrets(spark, plain.selectExpr("*", "int(length(text)) as n_chars"), "")
+    assert [len(r.text or "") == (r.n_chars or 0) for r in measured.collect()] == [True, True]
+    assert measured.schema["n_chars"].dataType.simpleString() == "int"
+
+
+def test_run_on_documents_with_only_identifier_and_text(spark, tmp_path):
+    """One good text of several copies is left, without its secret; its tokens give the text again."""
+    good = ["The river had reached the lower fields by dawn, and " + sentence(i, 60) + "." for i in range(20)]
+    poor = ["$$$ !!! 111 " * (20 + i) for i in range(20)]
+    secret = " My password = hunter2hunter2 is old."  # made up for the test
+    documents = list(enumerate(good + poor)) + [(100, good[3]), (101, good[4] + secret), (102, good[5] + " " + sentence(99))]
+    tables = {
+        "documents": (documents, "doc_id long, text string"),
+        "labels": ([(i, int(i < 20)) for i in range(40)], "doc_id long, quality int"),
+        "benchmark": ([(1, sentence(99))], "item_id long, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r.doc_id: r.tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(range(20)) - {4} <= set(got) <= set(range(20)) | {101}
+    ranks = load_tiktoken_bpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    data = {rank: token for token, rank in ranks.items()}
+    assert b"".join(data[t] for t in got[3]).decode() == good[3]
