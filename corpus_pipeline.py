@@ -16,8 +16,8 @@ from kelp.llm.texts import read_table
 from kelp.sources.outputs import fresh_dir, materialize
 
 
-#: Column with a number of each row's own, while a stage decides which rows to drop.
-ROW = "row_number_"
+#: Column with a number of each row's own, while a stage decides which rows to drop. Documents must not have it.
+ROW = "_corpus_pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -56,7 +56,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace each secret in the texts by ``[secret]``."""
-    return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = secrets.mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
