@@ -185,8 +185,9 @@ class Items:
                 enough = np.flatnonzero(np.diff(np.append(starts, total)) >= needed[o[starts]])
                 if len(enough):
                     wanted.append(self._likely(size, sizes, budgets, needed, half, o[starts], b[starts], np.cumsum(new) - 1, places[order], enough))
-        if wanted:
-            self._compare(found, units, np.concatenate(wanted))
+        rows = np.concatenate([np.zeros((0, 3), dtype=np.int64), *wanted])
+        if len(rows):
+            self._compare(found, units, rows)
         return found
 
     def _likely(self, size, sizes, budgets, needed, half, owners, bands, group, places, enough):
