@@ -42,10 +42,23 @@ TEXTS = {
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:",
     ),
-    "BSD-3-Clause": (
+    "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ),
+    "BSD-2-Clause": (
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    ),
+    "BSD-3-Clause": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "GPL-2.0": tuple(x.format("General Public License", 2) for x in _GNU),
     "GPL-3.0": tuple(x.format("General Public License", 3) for x in _GNU),
     "LGPL-3.0": tuple(x.format("Lesser General Public License", 3) for x in _GNU),
@@ -60,13 +73,18 @@ TEXTS = {
     ),
 }
 
+#: Licences whose texts begin alike, from the shared opening to the clause that only the last one has.
+CLAUSES = ("BSD", "BSD-2-Clause", "BSD-3-Clause")
+#: Characters from one clause to the next within one licence text.
+CLAUSE_GAP = 600
+
 
 def _creative_commons(short: str, long: str) -> tuple[str, ...]:
     names = (f"Creative Commons {long} 4.0", f"Creative Commons {long} 4.0 International", f"Creative Commons {long} 4.0 International License")
     return (f"CC {short} 4.0", f"CC-{short} 4.0 license", f"Creative Commons {short} 4.0", *names)
 
 
-def _gnu(short: str, long: str, version: int) -> tuple[str, ...]:
+def _gnu(short: str, long: str, version: int | str) -> tuple[str, ...]:
     full = f"GNU {long} General Public License"
     ends = (f"version {version}", f"v{version}", f"v{version}.0", f"version {version}.0", f"{version}", f"{version}.0")
     return tuple(f"{name} {end}" for name in (full, f"GNU {short}", short) for end in ends)
@@ -76,11 +94,18 @@ def _gnu(short: str, long: str, version: int) -> tuple[str, ...]:
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0"),
     "MIT": ("MIT License", "MIT licence", "MIT"),
+    "BSD": (),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause", "BSD 2-Clause \"Simplified\" License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause", "BSD 3-Clause \"New\" or \"Revised\" License"),
     "GPL-2.0": _gnu("GPL", "", 2),
     "GPL-3.0": _gnu("GPL", "", 3),
     "LGPL-3.0": _gnu("LGPL", "Lesser", 3),
     "AGPL-3.0": _gnu("AGPL", "Affero", 3),
+    "LGPL-2.1": _gnu("LGPL", "Lesser", "2.1"),
+    "ISC": ("ISC License", "ISC"),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL-1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v2.0", "EPL-2.0"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"),
     "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero 1.0", "Creative Commons CC0 1.0 Universal"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
@@ -91,14 +116,15 @@ NAMES = {
 }
 
 WORDINGS = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}",
-            "This work is licensed under the {}", "This work is licensed under a {}", "SPDX-License-Identifier: {}")
+            "This work is licensed under the {}", "This work is licensed under a {}", "Distributed under the {}",
+            "This software is {} licensed", "SPDX-License-Identifier: {}")
 
 #: Every notice that texts are compared with, under each licence's identifier.
 NOTICES = {licence: (*TEXTS.get(licence, ()), *(w.format(n) for n in names for w in WORDINGS)) for licence, names in NAMES.items()}
 
 #: Words that tell licences and versions apart; numbers do too.
 TELLING = re.compile(
-    r"v?\d+|mit|apache|bsd|mozilla|mpl|l?gpl|agpl|lesser|affero|cc0|zero|by|nc|sa|nd|attribution|noncommercial|sharealike|noderivatives"
+    r"v?\d+|mit|apache|bsd|isc|unlicense|boost|bsl|eclipse|epl|mozilla|mpl|l?gpl|agpl|lesser|affero|cc0|zero|by|nc|sa|nd|attribution|noncommercial|sharealike|noderivatives"
 )
 
 WORD = re.compile(r"[^\W_]+")
@@ -183,6 +209,18 @@ class Templates:
                 last += 1
             out += self._passage(words, places, shared[at : last + 1])
             at = last + 1
+        return self._whole(out)
+
+    @staticmethod
+    def _whole(notices):
+        """The notices, with the clauses of one licence text joined; the last clause names the licence."""
+        out = []
+        for notice in notices:
+            licence, similarity, start, end = notice
+            if out and licence in CLAUSES and out[-1][0] in CLAUSES[: CLAUSES.index(licence)] and start - out[-1][3] <= CLAUSE_GAP:
+                _, before, start, _ = out.pop()
+                notice = licence, min(before, similarity), start, end
+            out.append(notice)
         return out
 
     def _passage(self, words, places, shared):

@@ -12,6 +12,7 @@ combination, of fixed number, pass the driver.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,10 @@ SERVICE_NUMBERS = r"^\(?(?:000|800|888|877|866|900|999)\D"
 PERSONAL_WORDS = r"(?i)\b(?:call|phone|tel|mobile|cell|fax|reach|contact|mail|e-mail|email|write|ssn|social|security|account|me|my|is)\b[^\n]{0,12}$"
 OTHER_WORDS = r"(?i)\b(?:isbn|issn|version|part|order|model|section|serial|page|no|article)\b[^\n]{0,12}$"
 
-LABELERS = ("form", "list", "context")
+#: Labelers, and how reliable each is held to be at first. The words before a number tell more than its form.
+LABELERS = {"form": 0.7, "list": 0.85, "context": 0.9}
+#: Groups that the words before spans fall into, for the classifier.
+WORD_GROUPS = 256
 BEFORE = 30
 
 
@@ -88,57 +92,70 @@ def estimate(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple
     """Probability that a span with these votes is personal, by expectation-maximisation.
 
     ``counts`` has the number of spans per combination of votes. A labeler's
-    reliability is the share of its votes that agree with the truth; it starts
-    at 0.8, worth ten votes, so that few spans cannot overturn it.
+    reliability is the share of its votes that are right, for personal spans
+    and for others apart, so one that always votes the same tells nothing.
+    What it starts with is worth ten votes each, so that few spans cannot
+    overturn it.
     """
-    right, share = [0.8] * len(LABELERS), 0.5
+    first = list(LABELERS.values())
+    right, share = {1: first[:], -1: first[:]}, 0.5
     odds: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
         for votes in counts:
             yes, no = share, 1 - share
-            for vote, r in zip(votes, right):
+            for i, vote in enumerate(votes):
                 if vote:
-                    yes, no = yes * (r if vote > 0 else 1 - r), no * (1 - r if vote > 0 else r)
+                    yes *= right[1][i] if vote > 0 else 1 - right[1][i]
+                    no *= right[-1][i] if vote < 0 else 1 - right[-1][i]
             odds[votes] = yes / (yes + no)
-        total = sum(counts.values())
-        share = (sum(n * odds[v] for v, n in counts.items()) + 5) / (total + 10)
-        for i in range(len(LABELERS)):
-            cast = {v: n for v, n in counts.items() if v[i]}
-            agreed = sum(n * (odds[v] if v[i] > 0 else 1 - odds[v]) for v, n in cast.items())
-            right[i] = (agreed + 8) / (sum(cast.values()) + 10)
+        share = (sum(n * odds[v] for v, n in counts.items()) + 5) / (sum(counts.values()) + 10)
+        for truth, rates in right.items():
+            weight = {v: n * (odds[v] if truth > 0 else 1 - odds[v]) for v, n in counts.items()}
+            for i, start in enumerate(first):
+                cast, agreed = (sum(w for v, w in weight.items() if v[i] in votes) for votes in ((1, -1), (truth,)))
+                rates[i] = (agreed + 10 * start) / (cast + 10)
     return odds
 
 
 def _features(span: Column) -> dict[str, Column]:
     """What the classifier sees of a span; each has a few values."""
-    value = span["value"]
+    value, votes = span["value"], _votes(span)
     shape = F.regexp_replace(F.regexp_replace(value, "[0-9]+", "9"), "[A-Za-z]+", "a")
+    word = F.lower(F.regexp_extract(span["before"], r"(\p{L}+)[^\p{L}]*$", 1))
     return {
         "shape": F.when(value.rlike("(?i)[(\\[]at"), "address").otherwise(shape),
-        "digits": F.length(F.regexp_replace(value, "[^0-9]", "")).cast("string"),
-    } | {name: vote.cast("string") for name, vote in _votes(span).items()}
+        "word": F.pmod(F.xxhash64(word), F.lit(WORD_GROUPS)).cast("string"),
+        "list": votes["list"].cast("string"),
+        "context": votes["context"].cast("string"),
+    }
 
 
 def train(candidates: DataFrame) -> dict[tuple[str, str], float]:
-    """Weights of a naive Bayes classifier, per feature and value, from rows ``span``.
+    """Log odds of a naive Bayes classifier, per feature and value, from rows ``span``.
 
-    Its soft labels are the labelers' combined probabilities.
+    Its soft labels are the labelers' combined probabilities. Under ``("", "")``
+    stand the log odds of the classes themselves.
     """
     votes = _votes(F.col("span"))
     rows = candidates.select(*(v.alias(n) for n, v in votes.items()), F.explode(F.create_map(*(x for n, f in _features(F.col("span")).items() for x in (F.lit(n), f)))).alias("feature", "value"))
     counted = rows.groupBy(*votes, "feature", "value").count().collect()
     by_votes: dict[tuple[int, ...], int] = {}
     for r in counted:
-        if r.feature == "digits":
+        if r.feature == "shape":
             key = tuple(r[n] for n in LABELERS)
             by_votes[key] = by_votes.get(key, 0) + r["count"]
     odds = estimate(by_votes)
+    personal = sum(n * odds[v] for v, n in by_votes.items()) + 1
+    other = sum(by_votes.values()) + 2 - personal
     sums: dict[tuple[str, str], list[float]] = {}
     for r in counted:
-        pair, yes = sums.setdefault((r.feature, r.value), [1.0, 1.0]), odds[tuple(r[n] for n in LABELERS)]
+        pair, yes = sums.setdefault((r.feature, r.value), [0.0, 0.0]), odds[tuple(r[n] for n in LABELERS)]
         pair[0] += r["count"] * yes
         pair[1] += r["count"] * (1 - yes)
-    return {key: yes / (yes + no) - 0.5 for key, (yes, no) in sums.items()}
+    # A value that is rare tells as little as the classes themselves.
+    share = personal / (personal + other)
+    weights = {key: math.log((yes + share) / personal) - math.log((no + 1 - share) / other) for key, (yes, no) in sums.items()}
+    return weights | {("", ""): math.log(personal / other)}
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,9 +183,9 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     weights = train(rows.select(F.explode("contact_").alias("span")))
 
     def personal(span: Column) -> Column:
-        known = F.create_map(*(F.lit(x) for (n, v), w in weights.items() for x in (f"{n}={v}", w))) if weights else None
-        parts = [F.coalesce(known[F.concat(F.lit(f"{n}="), f)], F.lit(0.0)) for n, f in _features(span).items()] if weights else [F.lit(0.0)]
-        return reduce(Column.__add__, parts) > 0
+        known = F.create_map(*(F.lit(x) for (n, v), w in weights.items() for x in (f"{n}={v}", w)))
+        parts = [F.coalesce(known[F.concat(F.lit(f"{n}="), f)], F.lit(0.0)) for n, f in _features(span).items()]
+        return reduce(Column.__add__, parts, F.lit(weights["", ""])) > 0
 
     def named(spans: Column, kind: str) -> Column:
         return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))

@@ -21,6 +21,24 @@ def test_neighbours_and_variants():
     assert SCANNER.scan("the license of the driver was under the seat, version 2 or 3") == []
 
 
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\n",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the distribution.\n",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.\n",
+)
+
+
+@pytest.mark.parametrize("clauses,licence", [(1, "BSD"), (2, "BSD-2-Clause"), (3, "BSD-3-Clause")])
+def test_licences_that_begin_alike(clauses, licence):
+    text = "".join(BSD[:clauses]) + "THIS SOFTWARE IS PROVIDED AS IS."
+    (notice,) = SCANNER.scan(text)
+    assert notice[0] == licence and notice[2] == 0
+
+
 GNU_HEADER = (
     "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published "
     "by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
@@ -40,6 +58,9 @@ GNU_HEADER = (
         ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
         ("MIT", "The license of this small tool: it is released under the MIT License, see the file of the license."),
         ("GPL-2.0", "This package is distributed under the GNU General Public License, version 2."),
+        ("ISC", "Licensed under the ISC License"),
+        ("MIT", "This software is MIT licensed."),
+        ("LGPL-2.1", "Released under the GNU LGPL v2.1"),
         (None, "This work is licensed under CC BY 3.0."),
         (None, "SPDX-License-Identifier: Zlib"),
     ],

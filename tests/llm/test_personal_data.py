@@ -58,5 +58,14 @@ def test_classifier_adds_contacts(spark):
     assert got[0] == [("contact", 11, 23)] and got[5] == [("contact", 9, 38)] and got[9] == []
 
 
+def test_numbers_of_one_shape_are_told_apart(spark):
+    """Orders and service lines have the form of phone numbers; all numbers are made up for the test."""
+    personal = [f"{words} 212-555-01{i:02d} today" for i in range(8) for words in ("call me at", "my phone is", "reach us on")]
+    other = [f"{words}-555-01{i:02d} today" for i in range(8) for words in ("order no 415", "score 800", "part no 312", "see model 646")]
+    got = found(spark, personal + other, contact=True)
+    assert [len(got[i]) for i in range(len(personal))] == [1] * len(personal)
+    assert [len(got[i + len(personal)]) for i in range(len(other))] == [0] * len(other)
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
