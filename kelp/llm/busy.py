@@ -21,9 +21,12 @@ def with_facts(rows: DataFrame, facts: DataFrame, keys: list[str], count: str, t
     """
     names = [c for c in facts.columns if c not in (*keys, count)]
     busy = facts.where(F.col(count) * SHARE > total).select(*keys, F.struct(*names).alias("busy_"))
-    rest = facts.where(F.col(count) * SHARE <= total).select(*keys, F.lit(0).alias("spread_"), F.struct(*names).alias("rest_"))
+    # One key of all columns: else Spark would keep the facts' own partitioning, which puts a busy key in one place.
+    place = F.struct(*keys, F.lit(0).alias("spread_")).alias("place_")
+    rest = facts.where(F.col(count) * SHARE <= total).select(place, F.struct(*names).alias("rest_"))
     settled = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys], F.col("busy_").isNotNull())
     spread = F.when(settled, 1 + F.pmod(F.monotonically_increasing_id(), F.lit(1 << 16))).otherwise(0).cast("int")
-    joined = rows.join(F.broadcast(busy), keys, "left").withColumn("spread_", spread).join(rest, [*keys, "spread_"], "left")
+    placed = rows.join(F.broadcast(busy), keys, "left").withColumn("place_", F.struct(*keys, spread.alias("spread_")))
+    joined = placed.join(rest, "place_", "left")
     found = [F.coalesce(F.col(f"busy_.{c}"), F.col(f"rest_.{c}")).alias(c) for c in names]
     return joined.select(*rows.columns, *found)
