@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from kelp.plans import audits, balances, live, processing, quality, reports, streams, tables, votes, words
+from kelp.plans import audits, balances, carried, live, processing, quality, reports, streams, tables, votes, words
 
-MODULES = (words, votes, balances, tables, processing, quality, streams, live, reports, audits)
+MODULES = (words, votes, balances, carried, tables, processing, quality, streams, live, reports, audits)
 
 
 def jobs() -> dict:

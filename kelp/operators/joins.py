@@ -1,23 +1,18 @@
 """As-of join: enrich each row with the latest matching record at its time.
 
-Spark has no native as-of join. This one is a composition of aggregates,
-equi-joins and windows that never pairs left rows with right rows and spreads
-a hot key over many tasks:
+Spark has no native as-of join. This one is a composition of an aggregate, an
+equi-join and windows. It never pairs left rows with right rows, copies none,
+and spreads a busy key over many tasks:
 
-1. Time is cut into buckets of ``bucket_micros``, and each (key, bucket)
-   cell's left rows into blocks of ``block_size`` consecutive left positions.
-2. Within one (key, bucket, block), the block's left rows and the cell's
-   right rows are merged and ordered by time (right before left at equal
-   time); a running ``max`` of the right rows' ``struct(time, order, value)``
-   gives the best match inside the bucket. A cell's right rows are copied to
-   each of its blocks; the right side (a changelog) is the low-rate side.
-3. Across buckets, one summary row per (key, bucket) carries the best right
-   record of all earlier buckets (a running ``max`` over a window that sees
-   one row per bucket), attached to each block.
-4. The answer is the greater of the two.
+1. Time is cut into short buckets. The left and right rows of one key and
+   bucket are put in order of time (right before left at equal time); a running
+   ``max`` of the right rows' ``struct(time, order, value)`` gives the best
+   match inside the bucket.
+2. One summary row per key and bucket carries the best right record of all
+   earlier buckets.
+3. The answer is the greater of the two.
 
-Each window holds at most one block of left rows plus one cell's right rows,
-or one row per bucket of one key.
+A window holds one key's rows of one bucket, or one row per bucket of one key.
 """
 
 from __future__ import annotations
@@ -25,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
 
 
 def asof_join(
@@ -38,17 +33,13 @@ def asof_join(
     right_order: str,
     right_value: str,
     out_name: str,
-    left_order: str,
-    bucket_micros: int = HOUR_MICROS,
-    block_size: int = 1 << 16,
+    bucket_micros: int = MINUTE_MICROS,
 ) -> DataFrame:
     """Left rows plus ``out_name``: the matching right record's value.
 
     The match for a left row is the right row with an equal key and the
     greatest ``right_time`` not after ``left_time``; ties go to the higher
     ``right_order``. No match gives null. Every left row is kept once.
-    ``left_order`` is a numeric position of the left rows (for example their
-    log ``seq``) used to cut busy cells into blocks.
     """
     left_cols = left.columns
 
@@ -58,7 +49,6 @@ def asof_join(
     lrows = left.select(
         F.col(left_key).alias("_k"),
         bucket(F.col(left_time)).alias("_b"),
-        F.floor(F.col(left_order) / F.lit(block_size)).cast("bigint").alias("_s"),
         F.unix_micros(F.col(left_time)).alias("_t"),
         F.struct(*[F.col(c) for c in left_cols]).alias("_left"),
     )
@@ -75,38 +65,24 @@ def asof_join(
     cand_type = rrows.schema["_cand"].dataType
     left_type = lrows.schema["_left"].dataType
 
-    # The blocks that hold left rows, and the best right record per cell.
-    blocks = lrows.where(F.col("_k").isNotNull()).select("_k", "_b", "_s").distinct()
-    right_cells = rrows.groupBy("_k", "_b").agg(F.max("_cand").alias("_best"))
-    cells = (
-        right_cells.unionByName(
-            blocks.select("_k", "_b").distinct().withColumn("_best", F.lit(None).cast(cand_type))
-        )
-        .groupBy("_k", "_b")
-        .agg(F.max("_best").alias("_best"))
-    )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = cells.select("_k", "_b", F.max("_best").over(earlier).alias("_carry"))
-    block_carry = blocks.join(carried, on=["_k", "_b"], how="inner")
-
-    # Each cell's right rows, copied to every block of the cell.
-    right_in_blocks = rrows.join(blocks, on=["_k", "_b"], how="inner")
     merged = lrows.select(
-        "_k", "_b", "_s", "_t", F.lit(1).alias("_side"), F.lit(None).cast(cand_type).alias("_cand"), "_left"
+        "_k", "_b", "_t", F.lit(1).alias("_side"), F.lit(None).cast(cand_type).alias("_cand"), "_left"
     ).unionByName(
-        right_in_blocks.select(
-            "_k", "_b", "_s", "_t", F.lit(0).alias("_side"), "_cand", F.lit(None).cast(left_type).alias("_left")
-        )
+        rrows.select("_k", "_b", "_t", F.lit(0).alias("_side"), "_cand", F.lit(None).cast(left_type).alias("_left"))
     )
+    buckets = merged.groupBy("_k", "_b").agg(F.max("_cand").alias("_best"))
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("_k", "_b", F.max("_best").over(earlier).alias("_carried"))
+
     within = (
-        Window.partitionBy("_k", "_b", "_s")
+        Window.partitionBy("_k", "_b")
         .orderBy("_t", "_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_bucket = merged.withColumn("_inb", F.max("_cand").over(within)).where(F.col("_side") == 1)
-
-    matched = in_bucket.join(block_carry, on=["_k", "_b", "_s"], how="left")
-    best = F.greatest(F.col("_carry"), F.col("_inb"))
+    in_bucket = merged.withColumn("_inside", F.max("_cand").over(within)).where(F.col("_side") == 1)
+    # Rows without a key find no bucket here, and so no match.
+    matched = in_bucket.join(carried, on=["_k", "_b"], how="left")
+    best = F.greatest(F.col("_carried"), F.col("_inside"))
     return matched.select(
         *[F.col(f"_left.{c}").alias(c) for c in left_cols],
         best.getField("v").alias(out_name),

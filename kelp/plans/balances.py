@@ -5,7 +5,7 @@
 Every job here:
 
 1. skips records with a null key or a null value;
-2. decodes the value (``kelp.functions.transaction_fields``) and quarantines
+2. decodes the value (``kelp.functions.transactions``) and quarantines
    values that are not usable, with the first failing reason;
 3. keeps each send once, the copy with the lowest ``seq``.
 
@@ -296,7 +296,7 @@ SELECT seq, key, producer_id, producer_seq, value,
 FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL
 """
 
-_ACCEPTED = f"""
+ACCEPTED_SQL = f"""
 SELECT seq, key,
   CASE json_type(value, '$."amount"')
     WHEN 'BIGINT' THEN CAST(json_extract(value, '$."amount"') AS BIGINT)
@@ -316,11 +316,11 @@ WHERE copy = 1
 ACCOUNT_BALANCE_SQL = f"""
 SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
        make_timestamp(greatest(max(time_ms), 0) * 1000) AS time
-FROM ({_ACCEPTED}) GROUP BY key
+FROM ({ACCEPTED_SQL}) GROUP BY key
 """
 
 WRITE_EVENTS_SQL = f"""
-SELECT seq, key, amount, make_timestamp(time_ms * 1000) AS time FROM ({_ACCEPTED})
+SELECT seq, key, amount, make_timestamp(time_ms * 1000) AS time FROM ({ACCEPTED_SQL})
 """
 
 REJECTED_TRANSACTIONS_SQL = f"SELECT seq, reason FROM ({DECODED_TRANSACTIONS_SQL}) WHERE reason IS NOT NULL"
@@ -328,18 +328,18 @@ REJECTED_TRANSACTIONS_SQL = f"SELECT seq, reason FROM ({DECODED_TRANSACTIONS_SQL
 RUNNING_BALANCE_UPDATES_SQL = f"""
 SELECT seq, key, count(*) OVER w AS count, CAST(sum(amount) OVER w AS BIGINT) AS balance,
        make_timestamp(greatest(max(time_ms) OVER w, 0) * 1000) AS time
-FROM ({_ACCEPTED}) WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING)
+FROM ({ACCEPTED_SQL}) WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING)
 """
 
 HOURLY_ACCOUNT_TOTALS_SQL = f"""
 SELECT make_timestamp(CAST(floor(time_ms / 3600000) AS BIGINT) * 3600000000) AS window_start, key,
        count(*) AS count, CAST(sum(amount) AS BIGINT) AS amount
-FROM ({_ACCEPTED}) GROUP BY 1, 2
+FROM ({ACCEPTED_SQL}) GROUP BY 1, 2
 """
 
 ACCOUNT_SESSIONS_SQL = f"""
 WITH t AS (SELECT key, seq, amount, time_ms,
-                  lag(time_ms) OVER (PARTITION BY key ORDER BY time_ms, seq) AS prev FROM ({_ACCEPTED})),
+                  lag(time_ms) OVER (PARTITION BY key ORDER BY time_ms, seq) AS prev FROM ({ACCEPTED_SQL})),
      s AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_ms - prev > 1800000 THEN 1 ELSE 0 END)
                      OVER (PARTITION BY key ORDER BY time_ms, seq ROWS UNBOUNDED PRECEDING) AS sid FROM t)
 SELECT key, make_timestamp(min(time_ms) * 1000) AS session_start,
@@ -355,5 +355,5 @@ SELECT key, '{{"count":' || count || ',"balance":' || balance || ',"time":"'
        || 'Z"}}' AS value
 FROM (SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance,
              greatest(max(time_ms), 0) AS time_ms
-      FROM ({_ACCEPTED}) GROUP BY key)
+      FROM ({ACCEPTED_SQL}) GROUP BY key)
 """

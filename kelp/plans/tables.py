@@ -63,7 +63,7 @@ def greatest_ts(df: DataFrame, ts: str = "ts") -> Column:
     return F.timestamp_micros(F.lit(df.agg(F.max(F.unix_micros(ts))).first()[0]).cast("bigint"))
 
 
-def _as_of_column(df: DataFrame, as_of) -> Column:
+def as_of_column(df: DataFrame, as_of) -> Column:
     return greatest_ts(df) if as_of is None else F.lit(as_of).cast("timestamp")
 
 
@@ -96,14 +96,14 @@ def compact_log(
     ``run_compact_log`` writes the result to a new location.
     """
     log = read_changelog(spark, source_dir).select(*LOG_COLUMNS)
-    return cl.compact_log(log, _as_of_column(log, as_of), delete_retention_ms)
+    return cl.compact_log(log, as_of_column(log, as_of), delete_retention_ms)
 
 
 def run_compact_log(spark: SparkSession, source_dir: str, out_path: str, **params) -> None:
     write_table(compact_log(spark, source_dir, **params), out_path)
 
 
-def _topic_config(spark: SparkSession, source_dir: str, table: str):
+def topic_config(spark: SparkSession, source_dir: str, table: str):
     rows = (
         read_log(spark, source_dir, CONFIG_TABLE)
         .where(F.col("source_table") == table)
@@ -121,10 +121,10 @@ def apply_retention(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
     to the log's greatest timestamp. Rows are not deduplicated.
     """
     log = read_log(spark, source_dir, TRANSACTIONS_TABLE)
-    config = _topic_config(spark, source_dir, TRANSACTIONS_TABLE)
+    config = topic_config(spark, source_dir, TRANSACTIONS_TABLE)
     if config is None:
         return log
-    return cl.apply_retention(log, _as_of_column(log, as_of), config["retention_ms"], config["cleanup_policy"])
+    return cl.apply_retention(log, as_of_column(log, as_of), config["retention_ms"], config["cleanup_policy"])
 
 
 def run_apply_retention(spark: SparkSession, source_dir: str, out_path: str, **params) -> None:
@@ -169,7 +169,7 @@ def maintained_logs(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
     for row in sorted(configs, key=lambda r: r["source_table"]):
         table = row["source_table"]
         raw = read_log(spark, source_dir, table).select(*LOG_COLUMNS)
-        kept = maintain_log(raw, row["cleanup_policy"], row["retention_ms"], _as_of_column(raw, as_of))
+        kept = maintain_log(raw, row["cleanup_policy"], row["retention_ms"], as_of_column(raw, as_of))
         yield table, kept.select(F.lit(table).alias("source"), "seq", "key", "value", "ts")
 
 

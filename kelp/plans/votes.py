@@ -261,13 +261,13 @@ def votes_join_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
     preference changelog record for that user with the greatest ``ts`` not
     after the vote's ``ts`` (ties to the higher ``seq``), or null.
     """
-    # The join reads the cleaned votes twice (their blocks and their rows),
+    # The join reads the cleaned votes twice (their buckets and their rows),
     # so they are checkpointed once rather than de-duplicated twice.
     votes = materialize(
         accepted_votes(read_votes(spark, source_dir, ("seq", "value", "ts")), keep=("seq", "ts"))
     )
     changelog = read_log(spark, source_dir, CHANGELOG_TABLE).select("seq", "key", "value", "ts")
-    joined = asof_join(votes, changelog, "user", "key", "ts", "ts", "seq", "value", "stored", left_order="seq")
+    joined = asof_join(votes, changelog, "user", "key", "ts", "ts", "seq", "value", "stored")
     return joined.select("seq", "user", "colour", "stored")
 
 

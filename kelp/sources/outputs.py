@@ -1,6 +1,6 @@
 """Writing logs, updating results and quarantines.
 
-Three sink shapes:
+The sink shapes:
 
 - ``append_log``: append records to an output folder. Re-running over the same
   input adds nothing new, because rows whose key columns are already present
@@ -11,6 +11,8 @@ Three sink shapes:
   ``_COMPLETE`` marker in it; readers take one completed attempt per batch
   id and skip unfinished ones. A batch replayed after a failure therefore
   never counts twice, and nothing is deleted.
+- ``write_version`` / ``latest_version``: several tables that belong together
+  and are replaced together, one run after the other.
 - ``checkpoint_root``: the shared folder for checkpoints and staged tables,
   taken from the session's ``spark.checkpoint.dir``.
 """
@@ -79,13 +81,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_log(df: DataFrame, path: str, key_cols: list[str]) -> None:
     """Append rows to a parquet log folder, skipping rows already there.
 
-    The anti join shuffles the new rows and the folder's key columns by key;
-    only the key columns of the existing log are read.
+    Of the existing log only the key columns are read, and only between the
+    lowest and the highest first key column of the new rows: by their stored
+    ranges Spark passes over all other parts of a log that was written in order.
     """
     spark = df.sparkSession
     new_rows = df
     if _exists(spark, path):
-        present = spark.read.parquet(path).select(*key_cols)
+        df = materialize(df)
+        first = F.col(key_cols[0])
+        low, high = df.agg(F.min(first), F.max(first)).first()
+        present = spark.read.parquet(path).where(first.between(F.lit(low), F.lit(high))).select(*key_cols)
         new_rows = df.join(present, on=key_cols, how="left_anti")
     new_rows.write.mode("append").parquet(path)
 
@@ -175,6 +181,29 @@ def compact_updates(spark: SparkSession, path: str, key_cols: list[str], schema:
     return last
 
 
+def write_version(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
+    """Store tables that belong together as the newest version in ``path``.
+
+    They count once all of them are written; a run that fails before that
+    leaves the version before it in force. One run may write at a time.
+    """
+    number = max(_numbered(spark, path, "version="), default=0) + 1
+    target = os.path.join(path, f"version={number}", f"attempt={uuid.uuid4().hex}")
+    for name, table in tables.items():
+        write_table(table, os.path.join(target, name))
+    marker, fs = _fs(spark, os.path.join(target, COMPLETE_MARKER))
+    fs.create(marker, False).close()
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version in ``path``, which holds one folder per table."""
+    for number in reversed(_numbered(spark, path, "version=")):
+        attempt = _completed_attempt(spark, os.path.join(path, f"version={number}"))
+        if attempt:
+            return attempt
+    return None
+
+
 def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     folder = os.path.join(path, SNAPSHOTS)
     for number in reversed(_numbered(spark, folder, "through=")):

@@ -56,7 +56,8 @@ def test_previous_value_matches_brute_force(spark):
     assert actual == expected
 
 
-def test_asof_join_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_micros", [60_000_000, 3_600_000_000, 10**15])
+def test_asof_join_matches_brute_force(spark, bucket_micros):
     rnd = random.Random(3)
     t0 = dt.datetime(2026, 3, 1)
     left = [(i, rnd.choice("abc"), t0 + dt.timedelta(minutes=rnd.randrange(600))) for i in range(200)]
@@ -69,7 +70,7 @@ def test_asof_join_matches_brute_force(spark):
     rdf = spark.createDataFrame(right, "seq long, key string, value string, ts timestamp")
     got = asof_join(
         ldf, rdf, "user", "key", "ts", "ts", "seq", "value", "stored",
-        left_order="id", bucket_micros=3_600_000_000, block_size=7,
+        bucket_micros=bucket_micros,
     )
     actual = {r.id: r.stored for r in got.collect()}
     expected = {}
