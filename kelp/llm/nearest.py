@@ -23,6 +23,8 @@ from kelp.sources.outputs import materialize
 
 BIN_BITS = 16
 VECTORS_PER_BLOCK = 4096
+#: Queries are copied once to each lane of vector blocks. Large tables fill their lanes with many blocks.
+MOST_LANES, BLOCKS_PER_LANE = 512, 64
 QUERIES_PER_BLOCK = 512
 
 
@@ -31,9 +33,12 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
 
     def block(width, part):
         data = np.array([v for _, v in part], dtype=np.int64).reshape(len(part), width)
+        # The smallest type that holds every component.
+        kind = next(t for t in ("i2", "i4", "i8") if not data.size or (np.iinfo(t).min <= data.min() and data.max() <= np.iinfo(t).max))
         norm = float(np.sqrt((data.astype(float) ** 2).sum(axis=1)).max())
         ids = np.array([i for i, _ in part], dtype=np.int64)
-        return pd.DataFrame({"width": [width], "ids": [ids.tobytes()], "data": [data.tobytes()], "norm": [norm]})
+        data = data.astype(kind).tobytes()
+        return pd.DataFrame({"width": [width], "ids": [ids.tobytes()], "kind": [kind], "data": [data], "norm": [norm]})
 
     def pack(batches):
         held: dict[int, list] = {}
@@ -46,7 +51,7 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
         for width, part in held.items():
             yield block(width, part)
 
-    packed = rows.mapInPandas(pack, "width int, ids binary, data binary, norm double")
+    packed = rows.mapInPandas(pack, "width int, ids binary, kind string, data binary, norm double")
     return packed.withColumn("block", F.monotonically_increasing_id())
 
 
@@ -59,12 +64,12 @@ def _scored(batches):
     for batch in batches:
         for row in batch.itertuples():
             queries, vectors = (np.frombuffer(x, dtype=np.int64) for x in (row.query_ids, row.ids))
-            left = np.frombuffer(row.query_data, dtype=np.int64).reshape(len(queries), row.width)
-            right = np.frombuffer(row.data, dtype=np.int64).reshape(len(vectors), row.width)
+            left = np.frombuffer(row.query_data, dtype=row.query_kind).reshape(len(queries), row.width)
+            right = np.frombuffer(row.data, dtype=row.kind).reshape(len(vectors), row.width)
             if row.query_norm * row.norm < 2**52:
                 scores = (left.astype(float) @ right.astype(float).T).astype(np.int64)
             else:
-                scores = left @ right.T
+                scores = left.astype(np.int64) @ right.astype(np.int64).T
             scores[queries[:, None] == vectors[None, :]] = np.iinfo(np.int64).min
             yield row.query_block, queries, _lows(queries, row.ranges), vectors, scores
 
@@ -137,20 +142,23 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     ``vector_col`` holds whole numbers; the score is their inner product (below 2**61), so
     results are exact. Equal scores go to the smaller identifier. Rows whose
     identifier or vector is null, or with a null component, take no part, and
-    vectors are compared with those of their own length. Identifiers are
-    expected to be unique. With fewer than ``k`` others, all are returned.
+    vectors are compared with those of their own length. Of rows that share an
+    identifier the smallest vector counts, as a query if one of the rows asks.
+    With fewer than ``k`` others, all are returned.
     """
     vector = F.col(vector_col).cast("array<long>")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks"))
     rows = rows.where("id is not null and vector is not null and not exists(vector, x -> x is null)")
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks"))
     blocks = materialize(_blocks(rows, VECTORS_PER_BLOCK))
     asked = materialize(_blocks(rows.where("asks"), QUERIES_PER_BLOCK))
     size = blocks.agg(F.count("*"), F.max("norm")).first()
-    lanes = max(1, size[0])
+    lanes = max(1, min(size[0], MOST_LANES), size[0] // BLOCKS_PER_LANE)
     queries = asked.select(
         "width",
         F.col("block").alias("query_block"),
         F.col("ids").alias("query_ids"),
+        F.col("kind").alias("query_kind"),
         F.col("data").alias("query_data"),
         F.col("norm").alias("query_norm"),
     )

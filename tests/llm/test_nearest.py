@@ -31,6 +31,17 @@ def test_brute_force(spark, monkeypatch, top, count):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 6)
 
 
+@pytest.mark.parametrize("most,per_lane", [(1, 2), (3, 1)])
+def test_repeated_identifiers_and_few_lanes(spark, monkeypatch, most, per_lane):
+    monkeypatch.setattr(nearest, "VECTORS_PER_BLOCK", 10)
+    monkeypatch.setattr(nearest, "MOST_LANES", most)
+    monkeypatch.setattr(nearest, "BLOCKS_PER_LANE", per_lane)
+    rows = [(i, [i % 5, 2**17 * (i % 3)]) for i in range(60)]
+    frame = spark.createDataFrame(rows + rows[:30] + [(3, [9, 9])] * 5, "vec_id long, vector array<long>")
+    got = nearest.top_k(frame, F.col("vec_id") % 7 == 0, k=6)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 6)
+
+
 def test_empty(spark):
     frame = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert nearest.top_k(frame, F.lit(True), k=3).count() == 0
