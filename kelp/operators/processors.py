@@ -151,7 +151,9 @@ def fold_with_state(
         rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
         current, out = fold.fold(current, rows)
         state.update(current)
-        yield pd.DataFrame(out, columns=out_columns)
+        # Spark would turn an empty frame into a row of nulls.
+        if len(out):
+            yield pd.DataFrame(out, columns=out_columns)
 
     return df.groupBy(key).applyInPandasWithState(
         apply, out_schema, fold.state_schema, "append", "NoTimeout"

@@ -25,10 +25,10 @@ from kelp.functions.votes import ALLOWED_COLOURS
 from kelp.operators.processors import KeyedFold, fold_with_state
 from kelp.plans.balances import decode_transactions
 from kelp.plans.votes import accepted_votes
-from kelp.sources.logs import read_log, read_log_stream
-from kelp.sources.outputs import append_log, fresh_dir
+from kelp.sources.logs import read_log_stream
+from kelp.sources.outputs import fresh_dir
 from kelp.streaming import jobs
-from kelp.streaming.copies import drop_copies
+from kelp.streaming.copies import drop_copies, split_late
 from kelp.streaming.state import users_per_colour_stream
 
 
@@ -166,27 +166,7 @@ def published_balances(spark: SparkSession, sink: str) -> DataFrame:
     return jobs.read_updated(spark, sink, ["key"], jobs.BALANCE_SCHEMA)
 
 
-def redelivery_dedup_stream(stream: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Transaction records with retried sends removed, state bounded by a watermark.
-
-    A retried send carries its first send's timestamp, so its copies fall
-    within the watermark delay of each other; state for a send is dropped
-    once the watermark passes it. Records arriving later than ``delay``
-    behind the latest timestamp do not pass; ``late_sends`` finds them.
-    """
-    return (
-        stream.withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["producer_id", "producer_seq"])
-        .select("seq", "key", "value", "ts", "producer_id", "producer_seq")
-    )
-
-
-def late_sends(log: DataFrame, passed: DataFrame) -> DataFrame:
-    """Records of ``log`` whose send has no row in ``passed``, with the reason ``late``."""
-    sends = passed.select("producer_id", "producer_seq")
-    same = log["producer_id"].eqNullSafe(sends["producer_id"]) & log["producer_seq"].eqNullSafe(sends["producer_seq"])
-    late = log.join(sends, same, "left_anti")
-    return late.select("seq", "key", "value", "ts", "producer_id", "producer_seq", F.lit("late").alias("reason"))
+SENDS_SCHEMA = "seq long, key string, value string, ts timestamp, producer_id long, producer_seq long"
 
 
 def redelivery_dedup_within_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,29 +177,36 @@ def redelivery_dedup_within_watermark(spark: SparkSession, source_dir: str) -> D
     """
     root = fresh_dir(spark, "redeliveries")
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    run_redelivery_dedup_stream(spark, source_dir, out, checkpoint, os.path.join(root, "late"))
-    return spark.read.schema(SENDS_SCHEMA).parquet(out)
-
-
-SENDS_SCHEMA = "seq long, key string, value string, ts timestamp, producer_id long, producer_seq long"
+    run_redelivery_dedup_stream(spark, source_dir, out, checkpoint)
+    return sends(spark, out)
 
 
 def run_redelivery_dedup_stream(
-    spark: SparkSession, source_dir: str, out: str, checkpoint: str, quarantine: str, delay: str = "3 days"
+    spark: SparkSession, source_dir: str, out: str, checkpoint: str, delay: str = "3 days"
 ) -> None:
-    """Append one record per send to ``out``; sends that came too late go to ``quarantine``."""
+    """Append one record per send to ``out``, those that came too late apart from the others.
+
+    A retried send carries its first send's timestamp, so its copies fall
+    within the watermark delay of each other. ``sends`` reads the result.
+    """
     stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger=1)
+    columns = ["seq", "key", "value", "ts", "producer_id", "producer_seq"]
     query = (
-        redelivery_dedup_stream(stream, delay)
+        split_late(stream.withWatermark("ts", delay), columns)
         .writeStream.format("parquet")
+        .partitionBy("late")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(out)
     )
     query.awaitTermination()
-    late = late_sends(read_log(spark, source_dir, "bank_transactions"), spark.read.schema(SENDS_SCHEMA).parquet(out))
-    append_log(late, quarantine, ["seq"])
+
+
+def sends(spark: SparkSession, out: str, late: bool = False) -> DataFrame:
+    """What ``run_redelivery_dedup_stream`` has written: the sends in time, or the late ones."""
+    written = spark.read.schema(SENDS_SCHEMA + ", late boolean").parquet(out)
+    return written.where(F.col("late") == late).drop("late")
 
 
 STAGED_SCHEMA = "seq long, key string, value string, ts timestamp"

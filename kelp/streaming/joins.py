@@ -102,6 +102,8 @@ def _followed(group, frames, state):
             out.append((int(seq), colours.get(seq), *((change[1], change[2], change[0] - vote[0]) if change else (None,) * 3)))
             vote[1] = change and change[1]
     state.update((json.dumps({"votes": votes, "changes": ordered}),))
+    if not out:
+        return
     made = pd.DataFrame(out, columns=["seq", "colour", "change_seq", "stored", "delay"])
     yield made.assign(user=group[0]).astype({"change_seq": "Int64", "delay": "Int64"})[["seq", "user", "colour", "change_seq", "stored", "delay"]]
 

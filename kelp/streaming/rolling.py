@@ -51,6 +51,8 @@ def _windows(group, frames, state):
     after = windows()
     state.update((hours.tobytes(),))
     changed = np.flatnonzero((after != before).any(axis=1))
+    if not len(changed):
+        return
     made = pd.DataFrame(after[changed], columns=SUMS)
     made.insert(0, "window_end", changed + block * HOURS + 1)
     made.insert(0, "key", key)

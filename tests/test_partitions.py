@@ -4,7 +4,7 @@ import datetime as dt
 
 from kelp.plans import streams, votes, words
 from kelp.sources.logs import from_kafka_records
-from kelp.streaming import jobs
+from kelp.streaming import copies, jobs
 
 KAFKA = "key binary, value binary, partition int, offset long, timestamp timestamp"
 
@@ -37,12 +37,39 @@ def test_copies_in_later_batches_are_dropped(spark, tmp_path):
     assert [tuple(r) for r in got.collect()] == [("again", 1)]
 
 
-def test_late_sends_reach_the_quarantine(spark, tmp_path):
-    src, out, checkpoint, late = (str(tmp_path / n) for n in ("src", "out", "checkpoint", "late"))
+def test_late_sends_are_set_apart(spark, tmp_path):
+    src, out, checkpoint = (str(tmp_path / n) for n in ("src", "out", "checkpoint"))
     schema = "seq long, log_partition int, key string, value string, ts timestamp, producer_id long, producer_seq long"
-    for seq, day in enumerate([1, 20, 21, 2]):
-        row = (seq, 0, "k", "{}", dt.datetime(2026, 3, day), 1, seq)
+    # The last one is a copy of a send that is remembered.
+    for seq, (day, send) in enumerate([(1, 0), (20, 1), (21, 2), (2, 3), (20, 1)]):
+        row = (seq, 0, "k", "{}", dt.datetime(2026, 3, day), 1, send)
         spark.createDataFrame([row], schema).write.mode("append").parquet(f"{src}/bank_transactions.parquet")
-        streams.run_redelivery_dedup_stream(spark, src, out, checkpoint, late)
-    assert sorted(r.seq for r in spark.read.parquet(out).collect()) == [0, 1, 2]
-    assert [(r.seq, r.reason) for r in spark.read.parquet(late).collect()] == [(3, "late")]
+        streams.run_redelivery_dedup_stream(spark, src, out, checkpoint)
+    assert sorted((r.seq, r.ts.day) for r in streams.sends(spark, out).collect()) == [(0, 1), (1, 20), (2, 21)]
+    assert [r.seq for r in streams.sends(spark, out, late=True).collect()] == [3]
+
+
+def test_blocks_of_sends_are_forgotten_behind_the_watermark(spark, tmp_path):
+    src, out, checkpoint = (str(tmp_path / n) for n in ("src", "out", "checkpoint"))
+    schema = "seq long, ts timestamp, producer_id long, producer_seq long"
+    far = copies.POSITIONS_PER_BLOCK * copies.LANES
+    for seq, (day, send) in enumerate([(1, 0), (20, far), (21, 2 * far), (22, 3 * far), (1, 0)]):
+        row = (seq, dt.datetime(2026, 3, day), 1, send)
+        spark.createDataFrame([row], schema).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src).withWatermark("ts", "3 days")
+        query = copies.split_late(stream, ["seq"]).writeStream.format("parquet").trigger(availableNow=True)
+        query.option("checkpointLocation", checkpoint).start(out).awaitTermination()
+    written = spark.read.schema("seq long, late boolean").parquet(out)
+    # The first send's copy is no longer known, so it is marked instead of dropped.
+    assert sorted(map(tuple, written.collect())) == [(0, False), (1, False), (2, False), (3, False), (4, True)]
+
+
+def test_a_batch_of_copies_adds_no_row(spark, tmp_path):
+    src, out, checkpoint = (str(tmp_path / n) for n in ("src", "out", "checkpoint"))
+    schema = "seq long, log_partition int, value string"
+    for _ in range(2):
+        spark.createDataFrame([(7, 0, "a")], schema).write.mode("append").parquet(src)
+        once = copies.drop_copies(spark.readStream.schema(schema).parquet(src), ["seq", "value"])
+        query = once.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        query.start(out).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(7, "a")]
