@@ -8,10 +8,9 @@ per batch into a pandas frame. Timestamps and headers are ordinary fields of
 the record, so a processor may rewrite them.
 
 A ``KeyedFold`` reads and writes state per key. On a stream it runs in
-``applyInPandasWithState``: Spark groups each micro-batch by key, restores the
-key's state from the state store, and the fold sees that key's new records in
-``seq`` order. A key's rows are bounded by the micro-batch size, which the
-source bounds (``maxFilesPerTrigger``), not by the key's total volume.
+``applyInPandasWithState``, many keys in one call (``kelp.operators.lanes``):
+the fold sees each key's new records in ``seq`` order and the state that
+earlier batches left for the key.
 """
 
 from __future__ import annotations
@@ -22,6 +21,12 @@ from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kelp.operators.lanes import lane
+
+#: Rows that a fold turns into Python objects at a time.
+ROWS_AT_ONCE = 10_000
 
 
 @dataclass
@@ -121,15 +126,6 @@ class KeyedFold:
     def step(self, state: tuple, row: dict) -> tuple[tuple, tuple | None]:
         raise NotImplementedError
 
-    def fold(self, state: tuple, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame | list[tuple]]:
-        """The state after ``rows`` and their output; override it to work on whole columns."""
-        out = []
-        for row in rows.to_dict("records"):
-            state, emitted = self.step(state, row)
-            if emitted is not None:
-                out.append(emitted)
-        return state, out
-
 
 def fold_with_state(
     df: DataFrame,
@@ -141,20 +137,28 @@ def fold_with_state(
 ) -> DataFrame:
     """Run ``fold`` per key on a streaming DataFrame, keeping its state.
 
-    Each micro-batch's rows of a key are sorted by ``order`` and folded from
-    the state left by earlier batches; the new state is saved for the next.
+    Each micro-batch's rows are folded in the order of ``order``, from the
+    states left by earlier batches; the new states are saved for the next.
     Output rows are appended, one per ``step`` that returns a row.
     """
 
-    def apply(key_tuple, frames, state):
-        current = state.get if state.exists else fold.initial()
+    def apply(_, frames, state):
+        states = {key: tuple(held) for key, held in state.get[0]} if state.exists else {}
         rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        current, out = fold.fold(current, rows)
-        state.update(current)
-        # Spark would turn an empty frame into a row of nulls.
-        if len(out):
-            yield pd.DataFrame(out, columns=out_columns)
-
-    return df.groupBy(key).applyInPandasWithState(
-        apply, out_schema, fold.state_schema, "append", "NoTimeout"
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            out = []
+            for row in rows.iloc[start : start + ROWS_AT_ONCE].to_dict("records"):
+                name = row.pop("_name")
+                before = states[name] if name in states else fold.initial()
+                states[name], emitted = fold.step(before, row)
+                if emitted is not None:
+                    out.append(emitted)
+            # Spark would turn an empty frame into a row of nulls.
+            if out:
+                yield pd.DataFrame(out, columns=out_columns)
+        state.update((list(states.items()),))
+
+    named = df.withColumn("_name", F.col(key).cast("string")).withColumn("_lane", lane(key))
+    return named.groupBy("_lane").applyInPandasWithState(
+        apply, out_schema, f"states array<struct<name string, state struct<{fold.state_schema}>>>", "append", "NoTimeout"
     )

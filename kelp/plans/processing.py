@@ -23,10 +23,10 @@ from kelp.operators.processors import (
     fold_with_state,
     run_processor,
 )
-from kelp.plans.balances import decode_transactions
 from kelp.plans.words import read_lines
 from kelp.sources.logs import read_log_stream
 from kelp.sources.outputs import fresh_dir
+from kelp.streaming import jobs
 
 
 # Jobs of this module runnable as ``job(spark, source_dir)``.
@@ -105,35 +105,17 @@ FOLD_COLUMNS = ["seq", "key", "amount", "balance", "lowest", "overdrafts"]
 FOLD_SCHEMA = "seq long, key string, amount long, balance long, lowest long, overdrafts long"
 
 
-def fold_transactions_stream(stream: DataFrame) -> DataFrame:
-    """The overdraft fold over a stream of raw transaction records.
-
-    Retried sends are removed by a streaming ``dropDuplicates`` on the send
-    id, which keeps the first copy to arrive (the lowest ``seq`` when the
-    log is read in order).
-    """
-    accepted = decode_transactions(stream).where(F.col("reason").isNull())
-    once = accepted.dropDuplicates(["producer_id", "producer_seq"]).select("seq", "key", "amount")
-    return fold_with_state(once, "key", "seq", OverdraftFold(), FOLD_SCHEMA, FOLD_COLUMNS)
-
-
 def process_with_state(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the overdraft fold as a stream over the transaction log.
 
-    The state (per account) lives in the checkpoint; each micro-batch
-    continues from it. Columns ``seq, key, amount, balance, lowest,
+    Accepted transactions are first logged, each send once. The state (per
+    account) lives in the checkpoint; each micro-batch continues from it. Columns ``seq, key, amount, balance, lowest,
     overdrafts``, one row per accepted transaction.
     """
     work = work_dir or fresh_dir(spark, "fold")
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger=1)
-    query = (
-        fold_transactions_stream(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    query.awaitTermination()
+    stream = read_log_stream(spark, source_dir, "bank_transactions")
+    sends = jobs.accepted_sends(stream, os.path.join(work, "sends"), os.path.join(checkpoint, "sends"))
+    folded = fold_with_state(sends.select("seq", "key", "amount"), "key", "seq", OverdraftFold(), FOLD_SCHEMA, FOLD_COLUMNS)
+    jobs.append(folded, out, os.path.join(checkpoint, "fold"))
     return spark.read.schema(FOLD_SCHEMA).parquet(out)

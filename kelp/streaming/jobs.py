@@ -158,16 +158,26 @@ def transaction_rejects(stream: DataFrame) -> DataFrame:
     return decode_transactions(stream).where(F.col("reason").isNotNull()).select("seq", "reason")
 
 
+def append(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append a stream's rows to a parquet log (exactly once) and stop."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start(path).awaitTermination()
+
+
 def run_quarantine(rejects: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream's rejects to a parquet quarantine (exactly once) and stop."""
-    query = (
-        rejects.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(path)
-    )
-    query.awaitTermination()
+    append(rejects, path, checkpoint)
+
+
+def accepted_sends(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
+    """Append usable transactions to ``log``, each send once, and read that as a stream.
+
+    Columns ``seq, key, amount, time``. A step with keyed Python state of its own
+    can follow, as Spark allows one in a query.
+    """
+    usable = decode_transactions(stream).where(F.col("reason").isNull())
+    append(drop_resent(usable, ["seq", "key", "amount", "time"]), log, checkpoint)
+    return stream.sparkSession.readStream.schema("seq long, key string, amount long, time timestamp").parquet(log)
 
 
 def publish(
