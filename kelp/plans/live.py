@@ -11,14 +11,12 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kelp.plans.balances import decode_transactions
 from kelp.plans.votes import vote_rejects
 from kelp.sources.logs import read_log_stream
 from kelp.sources.outputs import fresh_dir
 from kelp.streaming import jobs, joins, preferences, rolling
-from kelp.streaming.copies import drop_copies, drop_resent
+from kelp.streaming.copies import drop_copies
 
 # Jobs of this module runnable as ``job(spark, source_dir)``.
 JOBS = (
@@ -29,12 +27,6 @@ JOBS = (
 )
 
 
-def _append(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream to a parquet log, exactly once, and stop."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start(path).awaitTermination()
-
-
 def run_preference_updates_stream(
     spark: SparkSession,
     source_dir: str,
@@ -52,7 +44,7 @@ def run_preference_updates_stream(
     preferences.publish_changes(votes, sink, checkpoint, after_write)
     if quarantine:
         rejects = drop_copies(vote_rejects(votes, keep=("log_partition", "seq")), ["seq", "reason"])
-        _append(rejects, quarantine, checkpoint + "-quarantine")
+        jobs.append(rejects, quarantine, checkpoint + "-quarantine")
 
 
 def current_preference_updates_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,12 +114,10 @@ def run_rolling_totals_stream(
     With ``quarantine``, unusable records are appended there with a reason.
     """
     stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger)
-    usable = decode_transactions(stream).where(F.col("reason").isNull())
-    _append(drop_resent(usable, ["key", "amount", "time"]), accepted, os.path.join(checkpoint, "accepted"))
-    once = spark.readStream.schema("key string, amount long, time timestamp").parquet(accepted)
+    once = jobs.accepted_sends(stream, accepted, os.path.join(checkpoint, "accepted"))
     jobs.run_to_end(rolling.rolling_totals(once), sink, os.path.join(checkpoint, "totals"), "append")
     if quarantine:
-        _append(jobs.transaction_rejects(stream), quarantine, os.path.join(checkpoint, "quarantine"))
+        jobs.append(jobs.transaction_rejects(stream), quarantine, os.path.join(checkpoint, "quarantine"))
 
 
 def rolling_account_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:

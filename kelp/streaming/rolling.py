@@ -1,8 +1,9 @@
 """Totals over the last 24 hours for every hour, from a stream of transactions.
 
-Transactions are summed up per hour. The windows that end within one block of 24
-hours need the hours of that block and the one before, so an hour's sums go to
-two blocks, and none is copied to the 24 windows that it counts in.
+Transactions are summed up per hour. The windows that end within one week need
+the hours of that week and the last day before it, so an hour's sums go to two
+weeks at most, and none is copied to the 24 windows that it counts in. The
+sums of many accounts are kept together (``kelp.operators.lanes``).
 """
 
 from __future__ import annotations
@@ -13,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kelp.operators.lanes import lane, pack, unpack
 from kelp.streaming.jobs import read_updated
 
 HOURS = 24
+#: Hours in whose windows a state's sums count.
+BLOCK = 7 * HOURS
+#: Accounts whose windows are made at a time.
+ACCOUNTS = 200
 SUMS = ["count", "paid_in", "paid_out"]
 
 ROLLING_SCHEMA = T.StructType(
@@ -35,28 +41,34 @@ def _sums_per_chunk(chunks):
 
 
 def _windows(group, frames, state):
-    """The windows of one account that end in one block of hours and have changed."""
-    key, block = group
-    hours = np.zeros((2 * HOURS, len(SUMS)), dtype=np.int64)
-    if state.exists:
-        hours = np.frombuffer(state.get[0], dtype=np.int64).reshape(hours.shape).copy()
-
-    def windows():
-        running = np.cumsum(hours, axis=0)
-        return running[HOURS:] - running[:HOURS]
-
-    before = windows()
-    for rows in frames:
-        np.add.at(hours, rows["hour"].to_numpy() - (block - 1) * HOURS, rows[SUMS].to_numpy())
-    after = windows()
-    state.update((hours.tobytes(),))
-    changed = np.flatnonzero((after != before).any(axis=1))
-    if not len(changed):
-        return
-    made = pd.DataFrame(after[changed], columns=SUMS)
-    made.insert(0, "window_end", changed + block * HOURS + 1)
-    made.insert(0, "key", key)
-    yield made
+    """The windows of one lane's accounts that end in one block of hours and have changed."""
+    first = group[1] * BLOCK - HOURS
+    new = pd.concat(list(frames), ignore_index=True)[["key", "hour", *SUMS]]
+    held = unpack(state.get[0]) if state.exists else new.iloc[:0]
+    sums = pd.concat([held, new]).groupby(["key", "hour"], as_index=False)[SUMS].sum()
+    state.update((pack(sums),))
+    accounts = pd.Index(new["key"].unique())
+
+    def placed(rows):
+        places = accounts.get_indexer(rows["key"])
+        order = np.argsort(places, kind="stable")
+        return places[order], rows["hour"].to_numpy()[order] - first, rows[SUMS].to_numpy()[order]
+
+    def windows(rows, start):
+        places, hours, values = rows
+        part = slice(*np.searchsorted(places, [start, start + ACCOUNTS]))
+        table = np.zeros((ACCOUNTS, HOURS + BLOCK, len(SUMS)), dtype=np.int64)
+        table[places[part] - start, hours[part]] = values[part]
+        running = np.cumsum(table, axis=1)
+        return running[:, HOURS:] - running[:, :-HOURS]
+
+    before, after = placed(held), placed(sums)
+    for start in range(0, len(accounts), ACCOUNTS):
+        now = windows(after, start)
+        account, hour = np.nonzero((now != windows(before, start)).any(axis=2))
+        if len(account):
+            made = pd.DataFrame(now[account, hour], columns=SUMS)
+            yield made.assign(key=accounts.to_numpy()[start + account], window_end=first + HOURS + hour + 1)[["key", "window_end", *SUMS]]
 
 
 def rolling_totals(transactions: DataFrame) -> DataFrame:
@@ -65,10 +77,10 @@ def rolling_totals(transactions: DataFrame) -> DataFrame:
     given = transactions.select("key", "amount", hour.alias("hour"))
     sums = given.mapInPandas(_sums_per_chunk, "key string, hour long, count long, paid_in long, paid_out long")
     # An hour counts in the windows that end 1 to 24 hours after it begins.
-    blocks = F.array_distinct(F.array(F.floor(F.col("hour") / HOURS), F.floor((F.col("hour") + HOURS - 1) / HOURS)))
-    placed = sums.withColumn("block", F.explode(blocks.cast("array<long>")))
-    changed = placed.groupBy("key", "block").applyInPandasWithState(
-        _windows, "key string, window_end long, count long, paid_in long, paid_out long", "hours binary", "append", "NoTimeout"
+    blocks = F.array_distinct(F.array(F.floor(F.col("hour") / BLOCK), F.floor((F.col("hour") + HOURS - 1) / BLOCK)))
+    placed = sums.withColumn("block", F.explode(blocks.cast("array<long>"))).withColumn("lane", lane("key"))
+    changed = placed.groupBy("lane", "block").applyInPandasWithState(
+        _windows, "key string, window_end long, count long, paid_in long, paid_out long", "sums binary", "append", "NoTimeout"
     )
     return changed.withColumn("window_end", F.timestamp_seconds(F.col("window_end") * 3600))
 

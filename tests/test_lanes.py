@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kelp.operators.lanes import LANES
 from kelp.operators.processors import fold_with_state
 from kelp.plans import processing
+from kelp.streaming import rolling
 
 KEYS = 3 * LANES
 
@@ -35,3 +36,7 @@ def log(spark, tmp_path):
 def test_folds_of_many_keys_share_states(log, tmp_path):
     folded = fold_with_state(log, "key", "seq", processing.OverdraftFold(), processing.FOLD_SCHEMA, processing.FOLD_COLUMNS)
     assert states(folded, tmp_path / "checkpoint") <= LANES
+
+
+def test_rolling_totals_of_many_accounts_share_states(log, tmp_path):
+    assert states(rolling.rolling_totals(log), tmp_path / "checkpoint") <= LANES
