@@ -15,8 +15,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -313,40 +311,22 @@ class RunningBalanceFold(KeyedFold):
         new = (count + 1, balance + int(row["amount"]), max(latest, time_ms))
         return new, (row["seq"], row["key"], new[0], new[1], new[2])
 
-    def fold(self, state, rows):
-        count, balance, latest = state
-        out = pd.DataFrame(
-            {
-                "seq": rows["seq"],
-                "key": rows["key"],
-                "count": count + np.arange(1, len(rows) + 1),
-                "balance": balance + rows["amount"].cumsum(),
-                "time_ms": rows["time_ms"].cummax().clip(lower=latest),
-            }
-        )
-        return tuple(out.iloc[-1][["count", "balance", "time_ms"]].astype(int).tolist()), out
-
 
 RUNNING_BALANCE_COLUMNS = ["seq", "key", "count", "balance", "time_ms"]
 RUNNING_BALANCE_SCHEMA = "seq long, key string, count long, balance long, time_ms long"
 
 
-def running_balances(stream: DataFrame) -> DataFrame:
-    """One updated balance per accepted transaction, from a transaction stream.
+def running_balances(sends: DataFrame) -> DataFrame:
+    """One updated balance per transaction, from a stream of ``seq, key, amount, time``.
 
     Keyed state per account carries count, balance and latest time (epoch
     milliseconds, starting at 0 so it never falls before 1970) across
     micro-batches; within a batch an account's records are applied in
-    ``seq`` order. Retried sends are removed first (the first copy to arrive
-    is kept); Spark allows no second keyed Python state before the fold. Equal to the batch ``running_balance_updates`` when the log
-    arrives in ``seq`` order.
+    ``seq`` order.
     """
-    accepted = decode_transactions(stream).where(F.col("reason").isNull())
-    once = accepted.dropDuplicates(["producer_id", "producer_seq"]).select(
-        "seq", "key", "amount", F.unix_millis("time").alias("time_ms")
-    )
+    given = sends.select("seq", "key", "amount", F.unix_millis("time").alias("time_ms"))
     folded = fold_with_state(
-        once, "key", "seq", RunningBalanceFold(), RUNNING_BALANCE_SCHEMA, RUNNING_BALANCE_COLUMNS
+        given, "key", "seq", RunningBalanceFold(), RUNNING_BALANCE_SCHEMA, RUNNING_BALANCE_COLUMNS
     )
     return folded.select(
         "seq", "key", "count", "balance", F.timestamp_millis(F.col("time_ms")).alias("time")
@@ -360,17 +340,14 @@ def run_running_balance_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append one updated balance per accepted transaction to ``out`` (exactly once)."""
+    """Append one updated balance per accepted transaction to ``out`` (exactly once).
+
+    Equal to the batch ``running_balance_updates`` when the log arrives in
+    ``seq`` order.
+    """
     stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger)
-    query = (
-        running_balances(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    query.awaitTermination()
+    sends = jobs.accepted_sends(stream, os.path.join(checkpoint, "log"), os.path.join(checkpoint, "sends"))
+    jobs.append(running_balances(sends), out, os.path.join(checkpoint, "balances"))
 
 
 def running_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -381,7 +358,7 @@ def running_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     root = fresh_dir(spark, "running-balances")
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    run_running_balance_stream(spark, source_dir, out, checkpoint, max_files_per_trigger=1)
+    run_running_balance_stream(spark, source_dir, out, checkpoint)
     return spark.read.schema("seq long, key string, count long, balance long, time timestamp").parquet(out)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kelp.operators.lanes import LANES
 from kelp.operators.processors import fold_with_state
-from kelp.plans import processing
+from kelp.plans import processing, streams
 from kelp.streaming import rolling
 
 KEYS = 3 * LANES
@@ -40,3 +40,7 @@ def test_folds_of_many_keys_share_states(log, tmp_path):
 
 def test_rolling_totals_of_many_accounts_share_states(log, tmp_path):
     assert states(rolling.rolling_totals(log), tmp_path / "checkpoint") <= LANES
+
+
+def test_running_balances_of_many_accounts_share_states(log, tmp_path):
+    assert states(streams.running_balances(log), tmp_path / "checkpoint") <= LANES
