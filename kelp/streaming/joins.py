@@ -9,14 +9,13 @@ being late.
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kelp.operators.lanes import lane, pack, unpack
 from kelp.plans.votes import kept_votes
 from kelp.streaming.jobs import read_appended, read_updated
 
@@ -27,6 +26,9 @@ AGREEMENT_SCHEMA = T.StructType(
 )
 
 HOUR = 3_600_000_000
+DAY = 24 * HOUR
+#: Groups among which the users of one day are divided.
+LANES_A_DAY = 64
 
 FOLLOWUP_SCHEMA = T.StructType(
     [
@@ -79,50 +81,55 @@ def published_agreement(spark: SparkSession, sink: str) -> DataFrame:
     return read_updated(spark, sink, ["voted", "stored"], AGREEMENT_SCHEMA).where("users > 0")
 
 
-def _followed(group, frames, state):
-    """The votes of one user and hour whose first change within an hour is new or has changed.
+def _followed(_, frames, state):
+    """The votes of one lane and day whose first change within an hour is new or has changed.
 
-    The state holds the votes as ``seq: [time, change]`` and the changes as ``[time, seq, value]``.
+    The state holds the votes with the change found so far, and the changes.
     """
-    held = json.loads(state.get[0]) if state.exists else {"votes": {}, "changes": []}
-    votes, changes, colours = held["votes"], {tuple(c) for c in held["changes"]}, {}
-    for rows in frames:
-        for side, seq, at, value in rows[["side", "seq", "at", "value"]].itertuples(index=False, name=None):
-            if side == VOTED:
-                colours[str(seq)] = value
-                votes.setdefault(str(seq), [int(at), None])
-            else:
-                changes.add((int(at), int(seq), None if pd.isna(value) else value))
-    ordered = sorted(changes, key=lambda c: c[:2])
-    times, out = [c[0] for c in ordered], []
-    for seq, vote in votes.items():
-        place = bisect_left(times, vote[0])
-        change = ordered[place] if place < len(ordered) and times[place] <= vote[0] + HOUR else None
-        if seq in colours or (change and change[1] != vote[1]):
-            out.append((int(seq), colours.get(seq), *((change[1], change[2], change[0] - vote[0]) if change else (None,) * 3)))
-            vote[1] = change and change[1]
-    state.update((json.dumps({"votes": votes, "changes": ordered}),))
-    if not out:
-        return
-    made = pd.DataFrame(out, columns=["seq", "colour", "change_seq", "stored", "delay"])
-    yield made.assign(user=group[0]).astype({"change_seq": "Int64", "delay": "Int64"})[["seq", "user", "colour", "change_seq", "stored", "delay"]]
+    rows = pd.concat(list(frames), ignore_index=True)
+    votes = rows.loc[rows["side"] == VOTED, ["seq", "user", "at", "value"]].drop_duplicates("seq")
+    votes = votes.assign(fresh=True, followed=False, change=0)
+    changes = rows.loc[rows["side"] == STORED, ["user", "at", "seq", "value"]]
+    if state.exists:
+        known, before = map(unpack, state.get)
+        votes = pd.concat([known.assign(fresh=False), votes[~votes["seq"].isin(known["seq"])]])
+        changes = pd.concat([before, changes])
+    votes = votes.sort_values("at", ignore_index=True)
+    changes = changes.drop_duplicates().sort_values(["at", "seq"], ignore_index=True)
+    place = np.full(len(votes), -1)
+    if len(votes) and len(changes):
+        places = changes[["user", "at"]].assign(place=changes.index)
+        found = pd.merge_asof(votes[["user", "at"]], places, on="at", by="user", direction="forward", tolerance=HOUR)
+        place = found["place"].fillna(-1).astype(int).to_numpy()
+    followed = place >= 0
+    first = changes.reindex(place[followed])
+    change = np.zeros(len(votes), dtype=np.int64)
+    change[followed] = first["seq"]
+    told = votes["fresh"] | (followed & (~votes["followed"] | (change != votes["change"])))
+    made = votes[["seq", "user"]].assign(colour=votes["value"], change_seq=pd.array(change, dtype="Int64"), stored=None, delay=pd.array(change, dtype="Int64"))
+    made.loc[followed, "stored"] = first["value"].to_numpy()
+    made.loc[followed, "delay"] = first["at"].to_numpy() - votes.loc[followed, "at"].to_numpy()
+    made.loc[~followed, ["change_seq", "delay"]] = pd.NA
+    state.update((pack(votes.drop(columns="fresh").assign(followed=followed, change=change)), pack(changes)))
+    if told.any():
+        yield made[told]
 
 
 def vote_followups(votes: DataFrame, changelog: DataFrame) -> DataFrame:
     """Each kept vote, and the first change of the user's stored colour within an hour, as far as it is known.
 
-    A change can follow votes of its own hour and of the one before, so votes
-    are kept in their hour and in the next; no state grows beyond a user's
-    records of two hours. Rows are corrected by later ones; see ``published_followups``.
+    Users share lanes (``kelp.operators.lanes``), whose records are kept day by
+    day. A change can follow votes of the hour before, so a vote of a day's last
+    hour is kept in the next day too. Rows are corrected by later ones; see
+    ``published_followups``.
     """
     at = F.unix_micros("ts")
-    hour = F.floor(at / F.lit(HOUR)).cast("long")
+    day, later = (F.floor((at + wait) / F.lit(DAY)).cast("long") for wait in (0, HOUR))
     kept = kept_votes(votes, keep=("seq", "ts"))
-    voted = kept.select("user", F.lit(VOTED).alias("side"), "seq", at.alias("at"), F.col("colour").alias("value"), F.explode(F.array(hour, hour + 1)).alias("hour"))
-    stored = changelog.select(F.col("key").alias("user"), F.lit(STORED).alias("side"), "seq", at.alias("at"), "value", hour.alias("hour"))
-    return voted.unionByName(stored).groupBy("user", "hour").applyInPandasWithState(
-        _followed, FOLLOWUP_SCHEMA, "held string", "append", "NoTimeout"
-    )
+    voted = kept.select("user", F.lit(VOTED).alias("side"), "seq", at.alias("at"), F.col("colour").alias("value"), F.explode(F.array_distinct(F.array(day, later))).alias("day"))
+    stored = changelog.select(F.col("key").alias("user"), F.lit(STORED).alias("side"), "seq", at.alias("at"), "value", day.alias("day"))
+    dealt = voted.unionByName(stored).withColumn("lane", F.pmod(lane("user"), F.lit(LANES_A_DAY)))
+    return dealt.groupBy("lane", "day").applyInPandasWithState(_followed, FOLLOWUP_SCHEMA, "votes binary, changes binary", "append", "NoTimeout")
 
 
 def published_followups(spark: SparkSession, sink: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kelp.operators.lanes import LANES
 from kelp.operators.processors import fold_with_state
 from kelp.plans import processing, streams
-from kelp.streaming import rolling
+from kelp.streaming import joins, rolling
 
 KEYS = 3 * LANES
 
@@ -44,3 +44,7 @@ def test_rolling_totals_of_many_accounts_share_states(log, tmp_path):
 
 def test_running_balances_of_many_accounts_share_states(log, tmp_path):
     assert states(streams.running_balances(log), tmp_path / "checkpoint") <= LANES
+
+
+def test_followups_of_many_users_share_states(log, tmp_path):
+    assert states(joins.vote_followups(log, log), tmp_path / "checkpoint") <= LANES
