@@ -9,13 +9,15 @@ being late.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kelp.operators.lanes import lane, pack, unpack
+from kelp.operators.lanes import lane, newest, pack, unpack
 from kelp.plans.votes import kept_votes
 from kelp.streaming.jobs import read_appended, read_updated
 
@@ -45,21 +47,27 @@ FOLLOWUP_SCHEMA = T.StructType(
 def _latest_per_chunk(chunks):
     """Each chunk's latest record per user and side, so a busy user sends few rows on."""
     for rows in chunks:
-        yield rows.sort_values("seq").drop_duplicates(["user", "side"], keep="last")
+        yield newest([rows], ["user", "side"])
 
 
 def _moves(_, frames, state):
-    """A user's move from one pair of values to another, as -1 and +1; users with neither are in no pair."""
-    old = state.get if state.exists else (None, None, None, None)
-    seqs, values = [old[0], old[1]], [old[2], old[3]]
-    for rows in frames:
-        for side, seq, value in rows[["side", "seq", "value"]].itertuples(index=False, name=None):
-            if seqs[side] is None or seq > seqs[side]:
-                seqs[side], values[side] = int(seq), None if pd.isna(value) else value
-    state.update((*seqs, *values))
-    if values != [old[2], old[3]]:
-        moves = [(*old[2:], -1), (*values, 1)]
-        yield pd.DataFrame([m for m in moves if m[:2] != (None, None)], columns=["voted", "stored", "delta"])
+    """How many users of a lane joined or left each pair of values; users with neither are in no pair."""
+    new = pd.concat(list(frames), ignore_index=True)
+    held = unpack(state.get[0]) if state.exists else new.iloc[:0]
+    latest = newest([held, new], ["user", "side"])
+    state.update((pack(latest),))
+    users = new["user"].unique()
+
+    def pairs(rows):
+        sides = [rows[rows["side"] == side].set_index("user")["value"] for side in (VOTED, STORED)]
+        values = [side.astype(object).reindex(users) for side in sides]
+        return Counter(zip(*[side.where(side.notna(), None) for side in values]))
+
+    moved = pairs(latest)
+    moved.subtract(pairs(held))
+    moves = [(*pair, users) for pair, users in moved.items() if users and pair != (None, None)]
+    if moves:
+        yield pd.DataFrame(moves, columns=["voted", "stored", "delta"])
 
 
 def agreement_counts(votes: DataFrame, changelog: DataFrame) -> DataFrame:
@@ -70,8 +78,8 @@ def agreement_counts(votes: DataFrame, changelog: DataFrame) -> DataFrame:
     voted = kept_votes(votes).select("user", F.lit(VOTED).alias("side"), "seq", F.col("colour").alias("value"))
     stored = changelog.select(F.col("key").alias("user"), F.lit(STORED).alias("side"), "seq", "value")
     sides = voted.unionByName(stored).mapInPandas(_latest_per_chunk, "user string, side int, seq long, value string")
-    moves = sides.groupBy("user").applyInPandasWithState(
-        _moves, "voted string, stored string, delta long", "voted_seq long, stored_seq long, voted string, stored string", "append", "NoTimeout"
+    moves = sides.withColumn("lane", lane("user")).groupBy("lane").applyInPandasWithState(
+        _moves, "voted string, stored string, delta long", "latest binary", "append", "NoTimeout"
     )
     return moves.groupBy("voted", "stored").agg(F.sum("delta").alias("users"))
 

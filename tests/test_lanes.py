@@ -48,3 +48,7 @@ def test_running_balances_of_many_accounts_share_states(log, tmp_path):
 
 def test_followups_of_many_users_share_states(log, tmp_path):
     assert states(joins.vote_followups(log, log), tmp_path / "checkpoint") <= LANES
+
+
+def test_agreement_of_many_users_shares_states(log, tmp_path):
+    assert states(joins.agreement_counts(log, log), tmp_path / "checkpoint", "update") <= LANES
