@@ -13,12 +13,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kelp.functions.votes import ALLOWED_COLOURS
+from kelp.operators.lanes import lane, newest, pack, unpack
 from kelp.operators.ordered import previous_value
 from kelp.plans.votes import kept_votes, preference_changes
 from kelp.sources.outputs import completed_batch, materialize, write_batch_updates
@@ -34,28 +36,32 @@ CHANGES_SCHEMA = T.StructType(
 TOTALS_SCHEMA = "colour string, count long"
 
 
-def _with_last_vote(user, frames, state):
-    """A user's new votes, chunk by chunk, after their last vote so far, which is marked."""
-    seq, colour = before = state.get if state.exists else (None, None)
-    if seq is not None:
-        yield pd.DataFrame([(seq, user[0], colour, True)], columns=["seq", "user", "colour", "carried"])
+def _with_last_vote(_, frames, state):
+    """A lane's new votes, chunk by chunk, and the last vote so far of their users, which is marked."""
+    columns = ["seq", "user", "colour"]
+    held = unpack(state.get[0]) if state.exists else pd.DataFrame({"seq": pd.Series(dtype="int64"), "user": [], "colour": []})
+    users, latest, passed = pd.Index(held["user"]), [held], np.zeros(len(held), dtype=bool)
     for votes in frames:
         # Votes arrive in order, so an earlier one is a copy.
-        new = votes if before[0] is None else votes[votes["seq"] > before[0]]
-        if len(new):
-            latest = new.loc[new["seq"].idxmax()]
-            if seq is None or latest["seq"] > seq:
-                seq, colour = int(latest["seq"]), latest["colour"]
-            yield new.assign(carried=False)
-    if seq is not None:
-        state.update((seq, colour))
+        place = users.get_indexer(votes["user"])
+        known = place >= 0
+        new = ~known
+        new[known] = votes["seq"].to_numpy()[known] > held["seq"].to_numpy()[place[known]]
+        if new.any():
+            before = np.unique(place[new & known])
+            before = before[~passed[before]]
+            passed[before] = True
+            fresh = votes.loc[new, columns]
+            latest.append(newest([fresh], ["user"]))
+            yield pd.concat([held.iloc[before].assign(carried=True), fresh.assign(carried=False)])
+    state.update((pack(newest(latest, ["user"])[columns]),))
 
 
 def votes_with_last(stream: DataFrame, allowed=ALLOWED_COLOURS) -> DataFrame:
     """``seq, user, colour, carried``: kept votes of a stream, and for each user the one before the batch."""
-    kept = kept_votes(stream, allowed).select("seq", "user", "colour")
-    return kept.groupBy("user").applyInPandasWithState(
-        _with_last_vote, "seq long, user string, colour string, carried boolean", "seq long, colour string", "append", "NoTimeout"
+    kept = kept_votes(stream, allowed).select("seq", "user", "colour", lane("user").alias("lane"))
+    return kept.groupBy("lane").applyInPandasWithState(
+        _with_last_vote, "seq long, user string, colour string, carried boolean", "latest binary", "append", "NoTimeout"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kelp.operators.lanes import LANES
 from kelp.operators.processors import fold_with_state
 from kelp.plans import processing, streams
-from kelp.streaming import joins, rolling
+from kelp.streaming import joins, preferences, rolling
 
 KEYS = 3 * LANES
 
@@ -38,17 +38,21 @@ def test_folds_of_many_keys_share_states(log, tmp_path):
     assert states(folded, tmp_path / "checkpoint") <= LANES
 
 
-def test_rolling_totals_of_many_accounts_share_states(log, tmp_path):
-    assert states(rolling.rolling_totals(log), tmp_path / "checkpoint") <= LANES
-
-
 def test_running_balances_of_many_accounts_share_states(log, tmp_path):
     assert states(streams.running_balances(log), tmp_path / "checkpoint") <= LANES
 
 
+def test_rolling_totals_of_many_accounts_share_states(log, tmp_path):
+    assert states(rolling.rolling_totals(log), tmp_path / "checkpoint") <= LANES
+
+
 def test_followups_of_many_users_share_states(log, tmp_path):
     assert states(joins.vote_followups(log, log), tmp_path / "checkpoint") <= LANES
 
 
 def test_agreement_of_many_users_shares_states(log, tmp_path):
     assert states(joins.agreement_counts(log, log), tmp_path / "checkpoint", "update") <= LANES
+
+
+def test_last_votes_of_many_users_share_states(log, tmp_path):
+    assert states(preferences.votes_with_last(log), tmp_path / "checkpoint") <= LANES
