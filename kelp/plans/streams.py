@@ -187,7 +187,7 @@ def run_redelivery_dedup_stream(
     A retried send carries its first send's timestamp, so its copies fall
     within the watermark delay of each other. ``sends`` reads the result.
     """
-    stream = read_log_stream(spark, source_dir, "bank_transactions", max_files_per_trigger=1)
+    stream = read_log_stream(spark, source_dir, "bank_transactions", max_bytes_per_trigger=256 * 1024**2)
     columns = ["seq", "key", "value", "ts", "producer_id", "producer_seq"]
     query = (
         split_late(stream.withWatermark("ts", delay), columns)

@@ -1,6 +1,7 @@
 """Logs whose positions restart in every partition."""
 
 import datetime as dt
+import os
 
 from kelp.plans import streams, votes, words
 from kelp.sources.logs import from_kafka_records
@@ -73,3 +74,13 @@ def test_a_batch_of_copies_adds_no_row(spark, tmp_path):
         query = once.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
         query.start(out).awaitTermination()
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(7, "a")]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    src = str(tmp_path / "src")
+    schema = "seq long, log_partition int, key string, value string, ts timestamp, producer_id long, producer_seq long"
+    rows = [(i, 0, "k", "{}", dt.datetime(2026, 3, 1), 1, i) for i in range(4)]
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{src}/bank_transactions.parquet")
+    streams.run_redelivery_dedup_stream(spark, src, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert streams.sends(spark, str(tmp_path / "out")).count() == 4
+    assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]
