@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from kelp.functions.votes import ALLOWED_COLOURS
 from kelp.operators.processors import KeyedFold, fold_with_state
-from kelp.plans.balances import decode_transactions
 from kelp.plans.votes import accepted_votes
 from kelp.sources.logs import read_log_stream
 from kelp.sources.outputs import fresh_dir
