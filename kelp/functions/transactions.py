@@ -81,13 +81,11 @@ def whole_number(text: Column) -> Column:
         return F.regexp_extract(text, "^([+-]?)([0-9]*)\\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\\z", i)
 
     exponent = F.coalesce(group(4).try_cast("int"), F.when(group(4) == "", 0).when(group(4).startswith("-"), -(10**6)).otherwise(10**6))
-    digits = F.concat(group(2), group(3))
-    zeros = F.length(F.regexp_extract(digits, "^0*", 0))
-    point = F.length(group(2)) + F.greatest(F.least(exponent, F.lit(10**6)), F.lit(-(10**6))) - zeros
-    shown = F.regexp_replace(digits, "^0+", "")
-    whole = F.rpad(F.substring(shown, F.lit(1), F.greatest(point, F.lit(0))), F.least(F.greatest(point, F.lit(0)), F.lit(_MOST_DIGITS)), "0")
-    value = F.when((point <= 0) | (shown == ""), F.lit(0).cast("bigint")).otherwise(F.concat(group(1), whole).try_cast("bigint"))
-    return F.when(text.rlike(NUMBER_PATTERN), value)
+    digits = F.regexp_replace(F.concat(group(2), group(3)), "^0+", "")
+    # Digits before the point; none are left of a number below one.
+    point = F.length(digits) - F.length(group(3)) + F.greatest(F.least(exponent, F.lit(10**6)), F.lit(-(10**6)))
+    whole = F.rpad(digits, F.greatest(F.least(point, F.lit(_MOST_DIGITS)), F.lit(0)), "0")
+    return F.when(text.rlike(NUMBER_PATTERN), F.concat(group(1), F.lit("0"), whole).try_cast("bigint"))
 
 
 def parse_json_documents(df: DataFrame, value_col: str = "value") -> DataFrame:

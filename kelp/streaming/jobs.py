@@ -83,10 +83,19 @@ def flagged(stream: DataFrame, marker: str = "important") -> DataFrame:
     return drop_copies(flag_records(stream, marker), ["seq", "key", "value"])
 
 
+def usable_sends(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the usable transactions of a stream, each send once.
+
+    Decoding takes most of the time, and a few large files would leave it to as
+    many tasks. So the records are first dealt out evenly.
+    """
+    dealt = stream.repartition("producer_id", "producer_seq")
+    return drop_resent(decode_transactions(dealt).where(F.col("reason").isNull()), columns)
+
+
 def balances(stream: DataFrame) -> DataFrame:
     """Streaming balances per account from raw transaction records."""
-    accepted = decode_transactions(stream).where(F.col("reason").isNull())
-    once = drop_resent(accepted, ["key", "amount", "time"])
+    once = usable_sends(stream, ["key", "amount", "time"])
     return once.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("amount").cast("bigint").alias("balance"),
@@ -123,8 +132,7 @@ def hourly_totals(stream: DataFrame) -> DataFrame:
     still counts in its own hour (the window's state is kept), which is what
     the batch ``hourly_account_totals`` computes.
     """
-    accepted = decode_transactions(stream).where(F.col("reason").isNull())
-    once = drop_resent(accepted, ["key", "amount", "time"])
+    once = usable_sends(stream, ["key", "amount", "time"])
     return once.groupBy(F.window("time", "1 hour").start.alias("window_start"), "key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("amount")
     )
@@ -175,8 +183,7 @@ def accepted_sends(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
     Columns ``seq, key, amount, time``. A step with keyed Python state of its own
     can follow, as Spark allows one in a query.
     """
-    usable = decode_transactions(stream).where(F.col("reason").isNull())
-    append(drop_resent(usable, ["seq", "key", "amount", "time"]), log, checkpoint)
+    append(usable_sends(stream, ["seq", "key", "amount", "time"]), log, checkpoint)
     return stream.sparkSession.readStream.schema("seq long, key string, amount long, time timestamp").parquet(log)
 
 

@@ -247,3 +247,11 @@ def test_latest_by_key_stream_equals_batch_in_any_order(spark, odd_dir, work):
         spark_rows(tables.latest_by_key(spark, odd_dir)),
         "latest by key stream",
     )
+
+
+def test_transactions_are_dealt_out_before_they_are_decoded(spark, odd_dir):
+    from kelp.streaming import jobs
+
+    balances_of_log = jobs.balances(read_log(spark, odd_dir, "bank_transactions"))
+    plan = balances_of_log._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("parseJson") < plan.index("RepartitionByExpression")

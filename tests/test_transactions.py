@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
 from kelp.functions.transactions import decode_transaction_values, parse_json_documents
 from kelp.plans import balances
+from kelp.sources.logs import read_log
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -166,3 +168,12 @@ def test_text_after_a_document_is_not_json(spark, value, well_formed):
 def test_amounts_are_read_as_plain_numbers(spark, amount, expected):
     value = f'{{"amount":{amount},"time":"2026-01-01T00:00:00Z"}}'
     assert decode_transaction_values(spark.createDataFrame([(value,)], "value string")).first().amount == expected
+
+
+def test_decoding_is_small_enough_to_be_compiled(spark, odd_dir):
+    # The JVM only interprets methods of more than 8000 bytes, which is many times slower.
+    decoded = balances.decode_transactions(read_log(spark, odd_dir, "bank_transactions"))
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    code = debug.codegenString(decoded._jdf.queryExecution().executedPlan())
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
