@@ -41,7 +41,11 @@ def _sums_per_chunk(chunks):
 
 
 def _windows(group, frames, state):
-    """The windows of one lane's accounts that end in one block of hours and have changed."""
+    """The windows of one lane's accounts that end in one block of hours and have changed.
+
+    Few hours of most accounts have transactions, so one row stands for all
+    windows from ``first`` to ``last`` if they follow each other and are equal.
+    """
     first = group[1] * BLOCK - HOURS
     new = pd.concat(list(frames), ignore_index=True)[["key", "hour", *SUMS]]
     held = unpack(state.get[0]) if state.exists else new.iloc[:0]
@@ -57,7 +61,7 @@ def _windows(group, frames, state):
     def windows(rows, start):
         places, hours, values = rows
         part = slice(*np.searchsorted(places, [start, start + ACCOUNTS]))
-        table = np.zeros((ACCOUNTS, HOURS + BLOCK, len(SUMS)), dtype=np.int64)
+        table = np.zeros((min(ACCOUNTS, len(accounts) - start), HOURS + BLOCK, len(SUMS)), dtype=np.int64)
         table[places[part] - start, hours[part]] = values[part]
         running = np.cumsum(table, axis=1)
         return running[:, HOURS:] - running[:, :-HOURS]
@@ -65,10 +69,17 @@ def _windows(group, frames, state):
     before, after = placed(held), placed(sums)
     for start in range(0, len(accounts), ACCOUNTS):
         now = windows(after, start)
-        account, hour = np.nonzero((now != windows(before, start)).any(axis=2))
+        # Each transaction raises the count of the windows that it comes into.
+        changed = now[:, :, 0] != windows(before, start)[:, :, 0]
+        begins = np.ones(changed.shape, dtype=bool)
+        begins[:, 1:] = (changed[:, 1:] != changed[:, :-1]) | (now[:, 1:] != now[:, :-1]).any(axis=2)
+        place = np.flatnonzero(begins)
+        length = np.diff(place, append=begins.size)[changed[begins]]
+        account, hour = np.nonzero(begins & changed)
         if len(account):
+            end = first + HOURS + hour + 1
             made = pd.DataFrame(now[account, hour], columns=SUMS)
-            yield made.assign(key=accounts.to_numpy()[start + account], window_end=first + HOURS + hour + 1)[["key", "window_end", *SUMS]]
+            yield made.assign(key=accounts.to_numpy()[start + account], first=end, last=end + length - 1)[["key", "first", "last", *SUMS]]
 
 
 def rolling_totals(transactions: DataFrame) -> DataFrame:
@@ -80,9 +91,10 @@ def rolling_totals(transactions: DataFrame) -> DataFrame:
     blocks = F.array_distinct(F.array(F.floor(F.col("hour") / BLOCK), F.floor((F.col("hour") + HOURS - 1) / BLOCK)))
     placed = sums.withColumn("block", F.explode(blocks.cast("array<long>"))).withColumn("lane", lane("key"))
     changed = placed.groupBy("lane", "block").applyInPandasWithState(
-        _windows, "key string, window_end long, count long, paid_in long, paid_out long", "sums binary", "append", "NoTimeout"
+        _windows, "key string, first long, last long, count long, paid_in long, paid_out long", "sums binary", "append", "NoTimeout"
     )
-    return changed.withColumn("window_end", F.timestamp_seconds(F.col("window_end") * 3600))
+    windows = changed.select("key", F.explode(F.sequence("first", "last")).alias("window_end"), *SUMS)
+    return windows.withColumn("window_end", F.timestamp_seconds(F.col("window_end") * 3600))
 
 
 def published_rolling_totals(spark: SparkSession, sink: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -105,3 +106,24 @@ def test_rolling_totals_across_cuts(spark, odd_dir, work):
     expected = [(*place, *total) for place, total in windows.items()]
     assert_same_rows(spark_rows(rolling.published_rolling_totals(spark, sink)), expected, "rolling totals")
     assert spark.read.parquet(rejects).where(F.col("reason").isNull()).count() == 0
+
+
+class Memory:
+    """The state of one call, as Spark would hand it over."""
+
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_equal_windows_in_a_row_are_one_row():
+    state = Memory()
+
+    def runs(hours):
+        new = pd.DataFrame({"key": "a", "hour": hours, "count": 1, "paid_in": 5, "paid_out": 0})
+        return [tuple(r) for made in rolling._windows((0, 0), [new], state) for r in made.itertuples(index=False)]
+
+    assert runs([10]) == [("a", 11, 34, 1, 5, 0)]
+    # The windows from 11 to 12 stay as they are, and those after the block belong to the next one.
+    assert runs([12, 160]) == [("a", 13, 34, 2, 10, 0), ("a", 35, 36, 1, 5, 0), ("a", 161, 168, 1, 5, 0)]
