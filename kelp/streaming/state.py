current_preference_stream: keep the colours of many users in one state

Symptom: counting users per colour on a stream took almost all of its CPU time in Python, and the time grew with the number of users.
Evidence: on 1 million votes the step with keyed state took 107 s of task time, of which 2 s JVM CPU, as it made one Python call and one small table for every user.
Fix: users share 256 states, each a table of current colours, and a call emits its decreases and increases per colour; each chunk sends on only the latest vote per user and one vote for each colour named.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 331 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 36 MB; at 6 GB of input CPU 6729 -> 544 s, shuffle 0.43 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 38 -> 51 MB; with hot keys, at 1 GB of input CPU 1391 -> 360 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 36 MB.

@@ -10,7 +10,9 @@ one only named by a superseded vote, still reports 0). A built-in streaming
 ``sum`` of the deltas per colour gives the counts.
 
 Votes may arrive out of ``seq`` order across micro-batches: a vote older than
-the state's ``seq`` never replaces the current colour.
+the state's ``seq`` never replaces the current colour. The colours of many
+users are kept together (``kelp.operators.lanes``), and their deltas are added
+up before they are emitted.
 """
 
 from __future__ import annotations
@@ -19,42 +21,44 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kelp.operators.lanes import lane, newest, pack, unpack
+
 DELTA_SCHEMA = "colour string, delta long"
-STATE_SCHEMA = "colour string, seq long"
+CURRENT = ["user", "colour", "seq"]
 
 
-def _apply_votes(user, frames, state):
-    old_colour, old_seq = state.get if state.exists else (None, None)
-    colour, seq, named = old_colour, old_seq, set()
+def _apply_votes(_, frames, state):
+    """How many of a lane's users leave and join each colour, and 0 for each colour named."""
+    latest, named = [], set()
     for votes in frames:
         named.update(votes["colour"])
-        latest = votes.loc[votes["seq"].idxmax()]
-        if seq is None or latest["seq"] > seq:
-            colour, seq = latest["colour"], int(latest["seq"])
-    deltas = [(c, 0) for c in sorted(named)]
-    if seq != old_seq:
-        if old_colour is not None:
-            deltas.append((old_colour, -1))
-        deltas.append((colour, 1))
-        state.update((colour, seq))
-    yield pd.DataFrame(deltas, columns=["colour", "delta"])
+        latest.append(newest([votes[CURRENT]], ["user"]))
+    held = unpack(state.get[0]) if state.exists else latest[0].iloc[:0]
+    current = newest([held, *latest], ["user"])
+    state.update((pack(current),))
+    # Rows are numbered from the held ones on, so later numbers are new votes.
+    joined = current[current.index >= len(held)]
+    left = held[held["user"].isin(joined["user"])]
+    deltas = pd.concat([pd.Series(0, index=sorted(named)), -left["colour"].value_counts(), joined["colour"].value_counts()])
+    yield pd.DataFrame({"colour": deltas.index, "delta": deltas.to_numpy()})
 
 
 def _latest_per_chunk(chunks):
-    """Each chunk's latest vote per user and colour, so a busy user sends few rows on."""
+    """Each chunk's latest vote per user, so a busy user sends few rows on, and a vote for each colour named."""
     for votes in chunks:
-        yield votes.sort_values("seq").drop_duplicates(["user", "colour"], keep="last")
+        votes = votes.sort_values("seq", ascending=False, kind="stable")
+        yield votes[~votes["user"].duplicated() | ~votes["colour"].duplicated()]
 
 
 def colour_deltas(kept: DataFrame) -> DataFrame:
     """Signed per-colour deltas from a stream of kept ``(seq, user, colour)`` votes.
 
     Per micro-batch each user's rows are reduced to their highest-``seq``
-    vote, so one user's state changes once per batch.
+    vote, so a user leaves and joins a colour once per batch at most.
     """
     latest = kept.select("user", "colour", "seq").mapInPandas(_latest_per_chunk, "user string, colour string, seq long")
-    return latest.groupBy("user").applyInPandasWithState(
-        _apply_votes, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+    return latest.withColumn("lane", lane("user")).groupBy("lane").applyInPandasWithState(
+        _apply_votes, DELTA_SCHEMA, "latest binary", "append", "NoTimeout"
     )
 
 

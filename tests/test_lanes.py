@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kelp.operators.lanes import LANES
 from kelp.operators.processors import fold_with_state
 from kelp.plans import processing, streams
-from kelp.streaming import joins, preferences, rolling
+from kelp.streaming import jobs, joins, preferences, rolling
 
 KEYS = 3 * LANES
 
@@ -56,3 +56,7 @@ def test_agreement_of_many_users_shares_states(log, tmp_path):
 
 def test_last_votes_of_many_users_share_states(log, tmp_path):
     assert states(preferences.votes_with_last(log), tmp_path / "checkpoint") <= LANES
+
+
+def test_colours_of_many_users_share_states(log, tmp_path):
+    assert states(jobs.preference_counts(log), tmp_path / "checkpoint", "update") <= LANES

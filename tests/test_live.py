@@ -15,7 +15,7 @@ from kelp.plans.balances import accepted_transactions
 from kelp.plans.votes import kept_votes
 from kelp.sources.logs import read_log
 from kelp.sources.outputs import compact_updates
-from kelp.streaming import joins, preferences, rolling
+from kelp.streaming import joins, preferences, rolling, state
 from test_streaming import stage, work
 
 HOUR = dt.timedelta(hours=1)
@@ -118,12 +118,27 @@ class Memory:
 
 
 def test_equal_windows_in_a_row_are_one_row():
-    state = Memory()
+    memory = Memory()
 
     def runs(hours):
         new = pd.DataFrame({"key": "a", "hour": hours, "count": 1, "paid_in": 5, "paid_out": 0})
-        return [tuple(r) for made in rolling._windows((0, 0), [new], state) for r in made.itertuples(index=False)]
+        return [tuple(r) for made in rolling._windows((0, 0), [new], memory) for r in made.itertuples(index=False)]
 
     assert runs([10]) == [("a", 11, 34, 1, 5, 0)]
     # The windows from 11 to 12 stay as they are, and those after the block belong to the next one.
     assert runs([12, 160]) == [("a", 13, 34, 2, 10, 0), ("a", 35, 36, 1, 5, 0), ("a", 161, 168, 1, 5, 0)]
+
+
+def test_users_leave_and_join_colours_together():
+    memory = Memory()
+
+    def counts(*votes):
+        """The counts that a batch changes; its votes are made up."""
+        frames = state._latest_per_chunk([pd.DataFrame(votes, columns=["user", "colour", "seq"])])
+        (deltas,) = state._apply_votes((0,), frames, memory)
+        return deltas.groupby("colour")["delta"].sum().to_dict()
+
+    assert counts(("ann", "red", 5), ("bob", "red", 6), ("ann", "blue", 2)) == {"red": 2, "blue": 0}
+    # Ann's vote is older than the one held, and Bob's second one is a copy.
+    assert counts(("ann", "green", 4), ("bob", "blue", 7), ("bob", "blue", 7)) == {"red": -1, "blue": 1, "green": 0}
+    assert counts(("bob", "blue", 7)) == {"blue": 0}
