@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,11 @@ POSITIONS_PER_BLOCK = 4096
 LANES = 64
 
 
+def block_of(position: str) -> Column:
+    """The block of a position; rows without one share a block."""
+    return F.floor(F.coalesce(F.col(position), F.lit(-1)) / POSITIONS_PER_BLOCK).cast("long")
+
+
 def drop_copies(
     stream: DataFrame,
     columns: list[str],
@@ -42,7 +47,7 @@ def drop_copies(
     rows = stream.select(
         *passed,
         F.col(part).alias("_part"),
-        F.floor(place / POSITIONS_PER_BLOCK).cast("long").alias("_block"),
+        block_of(position).alias("_block"),
         F.pmod(place, F.lit(POSITIONS_PER_BLOCK)).cast("int").alias("_place"),
         order.cast("long").alias("_order"),
     )

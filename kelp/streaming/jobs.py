@@ -33,7 +33,7 @@ from kelp.operators.records import flag_records
 from kelp.plans.balances import decode_transactions, epoch_floor
 from kelp.plans.votes import accepted_votes
 from kelp.sources.outputs import completed_batches, read_latest_updates, write_batch_updates
-from kelp.streaming.copies import drop_copies, drop_resent
+from kelp.streaming.copies import block_of, drop_copies, drop_resent
 from kelp.streaming.state import users_per_colour_stream
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -87,9 +87,10 @@ def usable_sends(stream: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of the usable transactions of a stream, each send once.
 
     Decoding takes most of the time, and a few large files would leave it to as
-    many tasks. So the records are first dealt out evenly.
+    many tasks. So the records are first dealt out, by the blocks in which
+    copies are looked for, so that they need not be shuffled again for that.
     """
-    dealt = stream.repartition("producer_id", "producer_seq")
+    dealt = stream.repartition("producer_id", block_of("producer_seq"))
     return drop_resent(decode_transactions(dealt).where(F.col("reason").isNull()), columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
 from kelp.plans import balances, streams, votes, words
-from kelp.sources.logs import read_log
+from kelp.sources.logs import read_log, read_log_stream
 
 
 def stage(spark, source_dir, name, folder, cuts, reverse=False):
@@ -255,3 +255,14 @@ def test_transactions_are_dealt_out_before_they_are_decoded(spark, odd_dir):
     balances_of_log = jobs.balances(read_log(spark, odd_dir, "bank_transactions"))
     plan = balances_of_log._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("parseJson") < plan.index("RepartitionByExpression")
+
+
+def test_transactions_are_shuffled_once_to_find_their_copies(spark, odd_dir, work):
+    from kelp.streaming import jobs
+
+    (checkpoint,) = work("checkpoint")
+    sends = jobs.usable_sends(read_log_stream(spark, odd_dir, "bank_transactions"), ["seq"])
+    writer = sends.writeStream.format("noop").option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count("Exchange") == 1
